@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def canonical_name_py(raw: str | None) -> str | None:
@@ -31,7 +32,7 @@ def canonical_name_py(raw: str | None) -> str | None:
     return text or None
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fold(names: pd.Series) -> pd.Series:
     def one(value):
         if value is None or (isinstance(value, float) and pd.isna(value)):
