@@ -198,7 +198,7 @@ def lap_consistency(spark: SparkSession, source_dir: str, min_laps: int = 3) ->
         F.avg("lap_time_ms").alias("mean_ms"),
         F.stddev_samp("lap_time_ms").alias("stddev_ms"),
     )
-    return agg.where(F.col("laps") >= min_laps).withColumn("cv", F.col("stddev_ms") / F.col("mean_ms"))
+    return agg.where(F.col("laps") >= min_laps).withColumn("cv", F.try_divide(F.col("stddev_ms"), F.col("mean_ms")))
 
 
 LAP_CONSISTENCY_SQL = f"""
