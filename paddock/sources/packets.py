@@ -66,3 +66,22 @@ def read_inferred(spark: SparkSession, path: str, base_path: str | None = None)
     if base_path:
         reader = reader.option("basePath", base_path)
     return reader.parquet(path)
+
+
+def stream_packets(spark: SparkSession, source_dir: str, stream: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one raw packet stream as a stream of landing files, with its declared schema.
+
+    A stream held in a single ``<stream>.parquet`` file next to other streams
+    is picked out of its folder with a file-name filter; a folder per stream
+    is watched as a whole.
+    """
+    import os
+
+    schema = RAW_SCHEMAS[stream]
+    path = table_path(source_dir, stream)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
