@@ -1,0 +1,31 @@
+"""Attaching per-key attributes (such as a session's track) to large row sets.
+
+A per-session table grows with the number of sessions, so it is broadcast
+only after its size has been checked. Beyond the limit the join shuffles
+both sides; a very large session then forms one oversized partition on the
+large side, which AQE's skew-join handling splits into several tasks, with
+the matching small-side partition replicated to each.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a per-key table that may be broadcast (a few tens of MB at most).
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def attach(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join a per-key table onto rows, broadcasting it only below a checked row count."""
+    n = per_key.count()
+    side = F.broadcast(per_key) if n <= max_broadcast_rows else per_key
+    return rows.join(side, list(key), how)
