@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import materialize
+
 # Chunk widths: packets arrive at a bounded rate, so these bound a chunk's rows.
 FRAME_CHUNK = 1 << 15
 SECONDS_CHUNK = 600.0
@@ -49,13 +51,18 @@ def with_previous(
     values: Sequence[str],
     chunk: Column,
     out: str = "prev",
+    reuse_input: bool = True,
 ) -> DataFrame:
     """Add ``out``: a struct of ``values`` from the previous row in ``order`` within ``part``.
 
     NULL for each partition's first row. ``order`` should be a total order
-    (ascending, NULLs first) and ``chunk`` must not decrease along it.
+    (ascending, NULLs first) and ``chunk`` must not decrease along it. The
+    input is read twice (rows and chunk summaries); with ``reuse_input`` it is
+    materialised once first.
     """
     base = df.withColumn("__chunk", chunk)
+    if reuse_input:
+        base = materialize(base)
     row = F.struct(*[F.col(v) for v in values])
     w = Window.partitionBy(*part, "__chunk").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     lagged = base.withColumn("__lag", F.lag(row).over(w))
@@ -75,13 +82,17 @@ def forward_fill(
     value: Column,
     chunk: Column,
     out: str,
+    reuse_input: bool = True,
 ) -> DataFrame:
     """Add ``out``: the last non-NULL ``value`` at or before each row in ``order`` within ``part``.
 
     ``value`` may be a struct, so a carried record keeps its own NULL fields.
+    The input is read twice; with ``reuse_input`` it is materialised once first.
     """
     order_cols = _cols(order)
     base = df.withColumn("__chunk", chunk).withColumn("__val", value)
+    if reuse_input:
+        base = materialize(base)
     w = (
         Window.partitionBy(*part, "__chunk")
         .orderBy(*[c.asc_nulls_first() for c in order_cols])

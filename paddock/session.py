@@ -70,6 +70,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return a frame reading it.
+
+    Used where a plan reads the same expensive input twice: both reads then
+    scan the checkpoint instead of recomputing its shuffles, and the lineage
+    is cut, so a lost executor never forces a recomputation from the raw data.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
