@@ -66,3 +66,15 @@ def with_canonical_names(df: DataFrame, name_col: str = "name", out_col: str = "
         .select("__raw", canonical_name("__raw").alias(out_col))
     )
     return df.join(names, df[name_col] == names["__raw"], "left").drop("__raw")
+
+
+def canonical_name_sql(col: str) -> str:
+    """The canonical-name rule as a DuckDB expression over ``col``, for SQL statements of results.
+
+    DuckDB offers NFC normalisation but not full case folding; ``lower`` is
+    used in its place, which agrees with case folding for names without
+    characters such as 'ß' whose folded form differs from the lower-case one.
+    """
+    return (
+        f"NULLIF(lower(nfc_normalize(trim(regexp_replace(replace({col}, chr(0), ''), '\\s+', ' ', 'g')))), '')"
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.dates import VALID_DAY_SQL, event_date
-from paddock.plans.sessions import session_attributes, session_drivers
+from paddock.plans.sessions import SESSION_ATTRIBUTES_SQL, SESSION_DRIVERS_SQL, session_attributes, session_drivers
 from paddock.sources.packets import read_packets
 
 
@@ -323,3 +323,28 @@ SELECT CAST(CASE GROUPING(track_id, session_type, weather) WHEN 0 THEN 0 WHEN 1
        track_id, session_type, weather, COUNT(*) AS laps, COUNT(*) FILTER (WHERE invalid = FALSE) AS valid_laps
 FROM j GROUP BY ROLLUP (track_id, session_type, weather)
 """
+
+
+def _personal_best_sql(extra_filter: str = "TRUE") -> str:
+    return f"""
+WITH l AS ({COMPLETED_LAPS_SQL}), dr AS ({SESSION_DRIVERS_SQL}), a AS ({SESSION_ATTRIBUTES_SQL}),
+c AS (SELECT l.*, dr.driver, a.track_id FROM l JOIN dr USING (sessionUID) JOIN a USING (sessionUID)
+      WHERE l.invalid = FALSE AND l.lap_time_ms IS NOT NULL AND dr.driver IS NOT NULL AND a.track_id IS NOT NULL
+        AND {extra_filter})
+SELECT driver, track_id, lap_time_ms AS best_lap_ms, sessionUID, lap_number,
+       COUNT(*) OVER (PARTITION BY driver, track_id) AS laps
+FROM c QUALIFY row_number() OVER (PARTITION BY driver, track_id
+                                  ORDER BY lap_time_ms, event_date NULLS LAST, sessionUID, lap_number) = 1
+"""
+
+
+PERSONAL_BEST_PER_DRIVER_TRACK_SQL = _personal_best_sql()
+
+PERSONAL_BEST_MERGE_DAILY_SQL = _personal_best_sql("l.event_date IS NOT NULL")
+
+TRACK_LEADERBOARD_TOP10_SQL = f"""
+WITH pb AS ({PERSONAL_BEST_PER_DRIVER_TRACK_SQL}),
+r AS (SELECT track_id, CAST(row_number() OVER (PARTITION BY track_id ORDER BY best_lap_ms, driver) AS INTEGER) AS rank,
+             driver, best_lap_ms FROM pb)
+SELECT * FROM r WHERE rank <= 10
+"""

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.dates import event_date
-from paddock.plans.compaction import DEFAULT_AS_OF, DEFAULT_START, SESSION, read_compacted, run_incremental
+from paddock.plans.compaction import (
+    COMPACT_SESSION_DAILY_SQL,
+    DEFAULT_AS_OF,
+    DEFAULT_START,
+    SESSION,
+    read_compacted,
+    run_incremental,
+)
 from paddock.plans.laps import _laps_with_driver_track
 from paddock.schemas import SESSION_COLUMNS
 from paddock.session import checkpoint_root, join_path, new_run_dir
@@ -111,3 +118,16 @@ def session_dimension_merge(
     merge_by_day(spark, table, daily, "__day", merge_session_dimension, days_per_merge)
     return table.latest(spark).select("sessionUID", *DIM_VALUES, "first_seen_date", "last_seen_date")
 
+
+
+def _session_dimension_sql() -> str:
+    values = ", ".join(DIM_VALUES)
+    return f"""
+WITH s AS ({COMPACT_SESSION_DAILY_SQL}), x AS (SELECT *, make_date(year, month, day) AS d FROM s)
+SELECT sessionUID, {values}, MIN(d) OVER (PARTITION BY sessionUID) AS first_seen_date,
+       MAX(d) OVER (PARTITION BY sessionUID) AS last_seen_date
+FROM x QUALIFY row_number() OVER (PARTITION BY sessionUID ORDER BY d DESC) = 1
+"""
+
+
+SESSION_DIMENSION_MERGE_SQL = _session_dimension_sql()

@@ -214,3 +214,17 @@ def telemetry_motion_frame_join(spark: SparkSession, source_dir: str) -> DataFra
         "sessionUID", "frameIdentifier", "worldPositionX", "worldPositionZ", "gForceLateral", "gForceLongitudinal"
     )
     return tel.join(mot, ["sessionUID", "frameIdentifier"])
+
+
+TELEMETRY_MOTION_FRAME_JOIN_SQL = f"""
+WITH t AS (
+  SELECT * FROM car_telemetry WHERE sessionUID IS NOT NULL AND frameIdentifier IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sessionUID, frameIdentifier ORDER BY ingestTime DESC NULLS LAST,
+    sessionTime DESC NULLS LAST, speed DESC NULLS LAST, throttle DESC NULLS LAST, brake DESC NULLS LAST,
+    steer DESC NULLS LAST, gear DESC NULLS LAST, engineRPM DESC NULLS LAST, clutch DESC NULLS LAST,
+    drs DESC NULLS LAST, year DESC NULLS LAST, month DESC NULLS LAST, day DESC NULLS LAST) = 1),
+m AS ({_CLEAN_MOTION_SQL})
+SELECT t.sessionUID, t.frameIdentifier, t.speed, t.throttle, t.brake, m.worldPositionX, m.worldPositionZ,
+       m.gForceLateral, m.gForceLongitudinal
+FROM t JOIN m USING (sessionUID, frameIdentifier)
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.dates import VALID_DAY_SQL, event_date
-from paddock.functions.names import canonical_name, with_canonical_names
+from paddock.functions.names import canonical_name, canonical_name_sql, with_canonical_names
 from paddock.operators.ordered import time_chunk, with_previous
 from paddock.schemas import STREAMS
 from paddock.sources.packets import read_packets
@@ -285,3 +285,78 @@ def team_stints(per_day: DataFrame) -> DataFrame:
         "driver", "team_id", "valid_from", "valid_to",
         (F.col("valid_from") == F.max("valid_from").over(latest)).alias("is_current"),
     )
+
+
+# --- the same results stated in SQL (DuckDB) ---------------------------------
+
+_CANON = canonical_name_sql("name")
+
+DRIVER_NAMES_CANONICAL_SQL = f"""
+SELECT name AS raw_name, {_CANON} AS canonical_name, COUNT(*) AS rows
+FROM participants WHERE name IS NOT NULL GROUP BY name
+"""
+
+SESSION_DRIVERS_SQL = f"""
+SELECT sessionUID, driver FROM (
+  SELECT sessionUID, sessionTime, frameIdentifier, {_CANON} AS driver FROM participants
+  WHERE sessionUID IS NOT NULL AND name IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY sessionUID ORDER BY sessionTime, frameIdentifier, driver NULLS FIRST) = 1
+"""
+
+SESSION_ATTRIBUTES_SQL = """
+SELECT sessionUID, MAX(trackId) AS track_id, MAX(sessionType) AS session_type, MAX(weather) AS weather
+FROM session_packets WHERE sessionUID IS NOT NULL GROUP BY sessionUID
+"""
+
+SESSION_CATALOG_SQL = f"""
+WITH r AS (
+  SELECT sessionUID, {VALID_DAY_SQL} AS d, 'telemetry' AS s FROM car_telemetry
+  UNION ALL SELECT sessionUID, {VALID_DAY_SQL}, 'lap' FROM lap_data
+  UNION ALL SELECT sessionUID, {VALID_DAY_SQL}, 'motion' FROM car_motion
+  UNION ALL SELECT sessionUID, {VALID_DAY_SQL}, 'setup' FROM car_setups
+  UNION ALL SELECT sessionUID, {VALID_DAY_SQL}, 'session' FROM session_packets
+  UNION ALL SELECT sessionUID, {VALID_DAY_SQL}, 'participant' FROM participants),
+c AS (SELECT sessionUID, MIN(d) AS first_event_date, MAX(d) AS last_event_date,
+        {', '.join(f"COUNT(*) FILTER (WHERE s = '{k}') AS {k}_rows" for k in ('telemetry', 'lap', 'motion', 'setup', 'session', 'participant'))}
+      FROM r WHERE sessionUID IS NOT NULL GROUP BY sessionUID),
+a AS ({SESSION_ATTRIBUTES_SQL}), v AS ({SESSION_DRIVERS_SQL})
+SELECT c.sessionUID, first_event_date, last_event_date, a.session_type, a.track_id, v.driver,
+       telemetry_rows, lap_rows, motion_rows, setup_rows, session_rows, participant_rows
+FROM c LEFT JOIN a USING (sessionUID) LEFT JOIN v USING (sessionUID)
+"""
+
+_DRIVER_DAYS_SQL = f"""
+SELECT DISTINCT driver, d FROM (SELECT {_CANON} AS driver, {VALID_DAY_SQL} AS d FROM participants WHERE name IS NOT NULL)
+WHERE driver IS NOT NULL AND d IS NOT NULL
+"""
+
+DRIVER_ACTIVITY_DAILY_SQL = f"""
+WITH drv AS (SELECT d, COUNT(*) AS n FROM ({_DRIVER_DAYS_SQL}) GROUP BY d),
+ses AS (SELECT {VALID_DAY_SQL} AS d, COUNT(DISTINCT sessionUID) AS n FROM session_packets GROUP BY 1),
+tel AS (SELECT {VALID_DAY_SQL} AS d, COUNT(*) AS n FROM car_telemetry GROUP BY 1),
+days AS (SELECT {VALID_DAY_SQL} AS d FROM participants UNION SELECT {VALID_DAY_SQL} FROM session_packets
+         UNION SELECT {VALID_DAY_SQL} FROM car_telemetry)
+SELECT days.d AS event_date, COALESCE(drv.n, 0) AS drivers, COALESCE(ses.n, 0) AS sessions,
+       COALESCE(tel.n, 0) AS telemetry_rows
+FROM days LEFT JOIN drv USING (d) LEFT JOIN ses USING (d) LEFT JOIN tel USING (d) WHERE days.d IS NOT NULL
+"""
+
+ROLLING_ACTIVE_DRIVERS_7D_SQL = f"""
+WITH v AS ({_DRIVER_DAYS_SQL}),
+cal AS (SELECT CAST(unnest(range(MIN(d), MAX(d) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS event_date FROM v)
+SELECT cal.event_date,
+       (SELECT COUNT(DISTINCT driver) FROM v WHERE v.d BETWEEN cal.event_date - 6 AND cal.event_date) AS active_drivers
+FROM cal
+"""
+
+DRIVER_TEAM_HISTORY_SQL = f"""
+WITH p AS (SELECT {_CANON} AS driver, teamId, {VALID_DAY_SQL} AS d FROM participants
+           WHERE name IS NOT NULL AND teamId IS NOT NULL),
+dt AS (SELECT driver, d, teamId, COUNT(*) AS n FROM p WHERE driver IS NOT NULL AND d IS NOT NULL GROUP BY ALL),
+day_team AS (SELECT driver, d, teamId FROM dt QUALIFY row_number() OVER (PARTITION BY driver, d ORDER BY n DESC, teamId) = 1),
+m AS (SELECT *, CASE WHEN lag(teamId) OVER (PARTITION BY driver ORDER BY d) IS DISTINCT FROM teamId THEN 1 ELSE 0 END AS new
+      FROM day_team),
+s AS (SELECT *, SUM(new) OVER (PARTITION BY driver ORDER BY d ROWS UNBOUNDED PRECEDING) AS stint FROM m),
+g AS (SELECT driver, stint, teamId AS team_id, MIN(d) AS valid_from, MAX(d) AS valid_to FROM s GROUP BY driver, stint, teamId)
+SELECT driver, team_id, valid_from, valid_to, valid_from = MAX(valid_from) OVER (PARTITION BY driver) AS is_current FROM g
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.ordered import time_chunk, with_previous
-from paddock.plans.laps import best_lap_per_session
+from paddock.plans.laps import BEST_LAP_PER_SESSION_SQL, best_lap_per_session
 from paddock.plans.sessions import session_attributes
 from paddock.schemas import SETUP_VALUES
 from paddock.sources.packets import read_packets
@@ -119,3 +119,32 @@ def setup_vs_lap_time(spark: SparkSession, source_dir: str) -> DataFrame:
         F.avg("lap_time_ms").alias("mean_best_lap_ms"),
         F.min("lap_time_ms").alias("min_best_lap_ms"),
     )
+
+
+_SHOWN = ", ".join(SHOWN_SETUP)
+
+SETUP_FOR_BEST_LAP_SQL = f"""
+WITH b AS ({BEST_LAP_PER_SESSION_SQL}),
+st AS (SELECT sessionUID, currentLapNum AS lap_number, MIN(frameIdentifier) AS start_frame FROM lap_data
+       WHERE sessionUID IS NOT NULL GROUP BY 1, 2),
+bs AS (SELECT b.sessionUID, b.lap_number, b.lap_time_ms, st.start_frame FROM b JOIN st USING (sessionUID, lap_number)),
+s AS (SELECT * FROM car_setups WHERE sessionUID IS NOT NULL AND sessionUID IN (SELECT sessionUID FROM bs)),
+before AS (SELECT s.sessionUID, {', '.join(f's.{c}' for c in SHOWN_SETUP)} FROM s JOIN bs USING (sessionUID)
+           WHERE s.frameIdentifier <= bs.start_frame
+           QUALIFY row_number() OVER (PARTITION BY s.sessionUID ORDER BY s.frameIdentifier DESC, s.ingestTime DESC,
+             {', '.join(f's.{c} DESC NULLS LAST' for c in SHOWN_SETUP)}) = 1),
+first AS (SELECT sessionUID, {_SHOWN} FROM s
+          QUALIFY row_number() OVER (PARTITION BY sessionUID ORDER BY frameIdentifier, ingestTime DESC,
+            {', '.join(f'{c} NULLS FIRST' for c in SHOWN_SETUP)}) = 1)
+SELECT bs.sessionUID, bs.lap_number, bs.lap_time_ms,
+       {', '.join(f'CASE WHEN before.sessionUID IS NOT NULL THEN before.{c} ELSE first.{c} END AS {c}' for c in SHOWN_SETUP)}
+FROM bs JOIN first USING (sessionUID) LEFT JOIN before USING (sessionUID)
+"""
+
+SETUP_VS_LAP_TIME_SQL = f"""
+WITH r AS ({SETUP_FOR_BEST_LAP_SQL}),
+t AS (SELECT sessionUID, MAX(trackId) AS track_id FROM session_packets WHERE sessionUID IS NOT NULL GROUP BY 1)
+SELECT t.track_id, frontWing, rearWing, COUNT(*) AS sessions, AVG(lap_time_ms) AS mean_best_lap_ms,
+       MIN(lap_time_ms) AS min_best_lap_ms
+FROM r JOIN t USING (sessionUID) WHERE t.track_id IS NOT NULL GROUP BY 1, 2, 3
+"""
