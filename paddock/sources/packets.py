@@ -49,12 +49,18 @@ def read_packets(
     reader = spark.read
     if base_path:
         reader = reader.option("basePath", base_path)
-    if validate:
+    if validate and (path, base_path) not in _VALIDATED:
         found = reader.parquet(path).schema
         check_columns(schema, found, stream)
+        _VALIDATED.add((path, base_path))
     return reader.schema(schema).parquet(path)
 
 
+# Paths whose files were already checked against their declared schema in this
+# process; inferring a schema lists every file, which is costly on large datasets.
+_VALIDATED: set[tuple[str, str | None]] = set()
+
+
 def read_streams(spark: SparkSession, source_dir: str, streams: Iterable[str], **kw) -> dict[str, DataFrame]:
     """Read several packet streams as separate frames (no union: their schemas differ)."""
     return {s: read_packets(spark, source_dir, s, **kw) for s in streams}

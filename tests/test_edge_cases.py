@@ -254,3 +254,14 @@ def test_canonical_names(spark):
 
 def test_setup_values_are_the_twenty_two_payload_columns():
     assert len(SETUP_VALUES) == 22
+
+
+def test_missing_declared_column_fails_loudly(spark, workdir):
+    from paddock.sources.packets import MissingColumnsError, read_packets
+
+    folder = os.path.join(workdir, "src")
+    raw(spark, "car_telemetry", _telemetry_rows([dt.date(2024, 9, 19)]), TEL_COLS).drop("engineRPM").write.parquet(
+        os.path.join(folder, "car_telemetry.parquet")
+    )
+    with pytest.raises(MissingColumnsError, match="engineRPM"):
+        read_packets(spark, folder, "car_telemetry")
