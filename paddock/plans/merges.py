@@ -7,10 +7,9 @@ days are batched, and merging a day twice changes nothing.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.dates import event_date
@@ -23,6 +22,7 @@ from paddock.plans.compaction import (
     run_incremental,
 )
 from paddock.plans.laps import _laps_with_driver_track
+from paddock.plans.sessions import driver_day_teams, team_stints
 from paddock.schemas import SESSION_COLUMNS
 from paddock.session import checkpoint_root, join_path, new_run_dir
 from paddock.sinks.snapshots import SnapshotTable
@@ -71,11 +71,13 @@ def merge_by_day(
     pending = updates if last is None else updates.where(F.col(day_col) > F.lit(last))
     pending = pending.checkpoint(eager=True)
     days = sorted(r[0] for r in pending.select(day_col).distinct().collect())
+    marker = last
     for i in range(0, len(days), days_per_merge):
         batch = days[i : i + days_per_merge]
-        current = table.latest(spark)
+        current = table.latest(spark, marker)
         merged = merge(current, pending.where(F.col(day_col).isin([F.lit(d) for d in batch])))
         table.commit(merged, batch[-1])
+        marker = batch[-1]
 
 
 def personal_best_merge_daily(spark: SparkSession, source_dir: str, days_per_merge: int = 1) -> DataFrame:
@@ -131,3 +133,52 @@ FROM x QUALIFY row_number() OVER (PARTITION BY sessionUID ORDER BY d DESC) = 1
 
 
 SESSION_DIMENSION_MERGE_SQL = _session_dimension_sql()
+
+
+TEAM_HISTORY_COLUMNS = ("driver", "team_id", "valid_from", "valid_to", "is_current")
+
+
+def merge_team_history(current: DataFrame | None, day_teams: DataFrame) -> DataFrame:
+    """Merge (driver, event_date, team_id) rows of days after the history's end into the history.
+
+    A driver's open stint is extended while the team stays the same and closed
+    when it changes; a new stint opens. Only each driver's open stint takes part
+    in the recomputation; closed stints are carried over unchanged.
+    """
+    if current is None:
+        return team_stints(day_teams).select(*TEAM_HISTORY_COLUMNS)
+    open_stints = current.where(F.col("is_current"))
+    closed = current.where(~F.col("is_current"))
+    # The open stint enters as its last day, so consecutive equal teams join it.
+    anchor = open_stints.select("driver", F.col("valid_to").alias("event_date"), "team_id", F.col("valid_from").alias("since"))
+    rows = anchor.unionByName(day_teams.withColumn("since", F.lit(None).cast("date")))
+    stints = team_stints_with_start(rows)
+    return closed.select(*TEAM_HISTORY_COLUMNS).unionByName(stints).transform(_mark_current)
+
+
+def team_stints_with_start(rows: DataFrame) -> DataFrame:
+    """Stints of (driver, event_date, team_id, since) rows; a stint keeps the earliest ``since`` it holds."""
+    w = Window.partitionBy("driver").orderBy("event_date")
+    new = (F.lag("team_id").over(w).isNull()) | (F.lag("team_id").over(w) != F.col("team_id"))
+    marked = rows.withColumn("new", new.cast("int"))
+    marked = marked.withColumn("stint", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    grouped = marked.groupBy("driver", "stint", "team_id").agg(
+        F.coalesce(F.min("since"), F.min("event_date")).alias("valid_from"), F.max("event_date").alias("valid_to")
+    )
+    return grouped.select("driver", "team_id", "valid_from", "valid_to", F.lit(False).alias("is_current"))
+
+
+def _mark_current(history: DataFrame) -> DataFrame:
+    latest = F.max("valid_from").over(Window.partitionBy("driver"))
+    return history.withColumn("is_current", F.col("valid_from") == latest).select(*TEAM_HISTORY_COLUMNS)
+
+
+def driver_team_history_merge(spark: SparkSession, source_dir: str, days_per_merge: int = 7) -> DataFrame:
+    """Build the team history by merging participant days into it in ascending batches."""
+    per_day = driver_day_teams(spark, source_dir)
+    table = SnapshotTable(join_path(new_run_dir(spark, "team-history"), "team_history"))
+    merge_by_day(spark, table, per_day, "event_date", merge_team_history, days_per_merge)
+    out = table.latest(spark)
+    if out is None:
+        return spark.createDataFrame([], "driver string, team_id int, valid_from date, valid_to date, is_current boolean")
+    return out.select(*TEAM_HISTORY_COLUMNS)

@@ -261,14 +261,18 @@ def driver_team_history(spark: SparkSession, source_dir: str) -> DataFrame:
     The day's team is the most frequent teamId that day (ties to the
     smallest). The window runs over one row per driver and day.
     """
+    return team_stints(driver_day_teams(spark, source_dir))
+
+
+def driver_day_teams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per canonical driver and valid day: the most frequent teamId that day, ties to the smallest."""
     people = read_packets(spark, source_dir, "participants").select("name", "teamId", event_date().alias("event_date"))
     people = people.where(F.col("name").isNotNull() & F.col("teamId").isNotNull() & F.col("event_date").isNotNull())
     named = with_canonical_names(people, "name", "driver").where(F.col("driver").isNotNull())
     per_team = named.groupBy("driver", "event_date", "teamId").agg(F.count(F.lit(1)).alias("n"))
-    per_day = per_team.groupBy("driver", "event_date").agg(
+    return per_team.groupBy("driver", "event_date").agg(
         F.max(F.struct("n", (-F.col("teamId")).alias("neg"))).alias("top")
     ).select("driver", "event_date", (-F.col("top.neg")).alias("team_id"))
-    return team_stints(per_day)
 
 
 def team_stints(per_day: DataFrame) -> DataFrame:

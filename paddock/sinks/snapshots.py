@@ -42,9 +42,10 @@ class SnapshotTable:
             return None
         return df.agg(F.max(MARKER).alias("m")).first()["m"]
 
-    def latest(self, spark: SparkSession) -> DataFrame | None:
-        """Rows of the latest snapshot (partition pruned to one folder)."""
-        marker = self.last_marker(spark)
+    def latest(self, spark: SparkSession, marker=None) -> DataFrame | None:
+        """Rows of the latest snapshot, or of ``marker``'s when the caller knows it (one folder read)."""
+        if marker is None:
+            marker = self.last_marker(spark)
         if marker is None:
             return None
         return self._read(spark).where(F.col(MARKER) == F.lit(marker)).drop(MARKER)
