@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType
 
 
 def canonical_name_py(raw: str | None) -> str | None:
-    """The canonical form of one name, in plain Python (reference for tests)."""
+    """The canonical form of one name in plain Python, to check the Spark expression against."""
     if raw is None:
         return None
     text = " ".join(raw.replace("\x00", "").split())

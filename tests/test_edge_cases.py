@@ -32,23 +32,19 @@ def raw(spark, stream, rows, cols):
     return df.select(*[F.col(c) if c in cols else F.lit(None).cast(types[c]).alias(c) for c in types])
 
 
-def day_cols(y, m, d):
-    return {"year": y, "month": m, "day": d}
-
-
-def test_e1_day_filter(spark):
+def test_day_filter_needs_all_three_parts(spark):
     rows = [(2024, 9, 19), (2024, 9, 20), (2024, 10, 19), (2023, 9, 19), (2024, 9, None)]
     df = spark.createDataFrame(rows, "year int, month int, day int")
     assert df.where(day_equals(dt.date(2024, 9, 19))).collect() == [(2024, 9, 19)]
 
 
-def test_e2_string_date_parts(spark):
+def test_text_date_parts_match_the_day(spark):
     df = spark.createDataFrame([("2024", "09", "19")], "year string, month string, day string")
     assert df.where(day_equals(dt.date(2024, 9, 19))).count() == 1
     assert df.select(date_from_parts()).first()[0] == dt.date(2024, 9, 19)
 
 
-def test_e3_flatten(spark):
+def test_flatten_pads_short_and_ignores_extra_elements(spark):
     rows = [([1.0, 2.0, 3.0, 4.0],), ([1.0, 2.0],), ([1.0, 2.0, 3.0, 4.0, 5.0],), ([],), (None,)]
     df = spark.createDataFrame(rows, "a array<double>")
     out = df.select(*flatten_array("a", FlattenRule("a", ("RL", "RR", "FL", "FR")))).collect()
@@ -63,24 +59,24 @@ def _setups(spark, rows):
     return raw(spark, "car_setups", rows, cols)
 
 
-def test_e4_setup_returning_to_earlier_value_is_a_distinct(spark):
+def test_setup_returning_to_earlier_value_is_a_distinct(spark):
     df = _setups(spark, [(5, 1, 1.0, 1, 5, 20.0, 2024, 9, 19), (5, 1, 2.0, 2, 5, 20.0, 2024, 9, 19),
                          (5, 1, 3.0, 3, 6, 20.0, 2024, 9, 19), (5, 1, 4.0, 4, 5, 20.0, 2024, 9, 19)])
     out = C.car_setup_transform({"car_setups": df}).orderBy("sessionTime").select("sessionTime").collect()
     assert [r[0] for r in out] == [1.0, 3.0]
 
 
-def test_e5_setup_tie_keeps_least_frame(spark):
+def test_setup_tie_keeps_least_frame(spark):
     df = _setups(spark, [(5, 1, 1.0, 9, 5, 20.0, 2024, 9, 19), (5, 1, 1.0, 8, 5, 20.0, 2024, 9, 19)])
     assert C.car_setup_transform({"car_setups": df}).select("frameIdentifier").collect() == [(8,)]
 
 
-def test_e6_same_setup_on_two_days(spark):
+def test_same_setup_on_two_days_gives_two_rows(spark):
     df = _setups(spark, [(5, 1, 1.0, 1, 5, 20.0, 2024, 9, 19), (5, 1, 2.0, 2, 5, 20.0, 2024, 9, 20)])
     assert C.car_setup_transform({"car_setups": df}).count() == 2
 
 
-def test_e7_float_keys(spark):
+def test_float_keys_treat_signed_zero_and_nan_as_equal(spark):
     loads = [0.0, -0.0, float("nan"), float("nan"), None, None]
     df = _setups(spark, [(5, 1, float(i), i, 5, v, 2024, 9, 19) for i, v in enumerate(loads)])
     assert C.car_setup_transform({"car_setups": df}).count() == 3
@@ -97,7 +93,7 @@ def _people(spark, rows):
     return raw(spark, "participants", rows, cols)
 
 
-def test_e8_columnwise_max_and_e9_first_keeps_null(spark):
+def test_columnwise_max_and_first_participant_keeps_null(spark):
     s = _sessions(spark, [(1, 1, 1.0, 1, 30, 25, 2024, 9, 19), (1, 1, 2.0, 2, 35, 20, 2024, 9, 19),
                           (1, 1, 3.0, 3, None, 22, 2024, 9, 19)])
     p = _people(spark, [(4, 1, 1.0, 1, None, 3, 2024, 9, 19), (4, 1, 2.0, 2, "b", 4, 2024, 9, 19)])
@@ -106,7 +102,7 @@ def test_e8_columnwise_max_and_e9_first_keeps_null(spark):
     assert (row["name"], row["teamId"]) == (None, 3)
 
 
-def test_e10_inner_join_drops_unmatched_and_null(spark):
+def test_inner_join_drops_unmatched_and_null_sessions(spark):
     s = _sessions(spark, [(1, 1, 1.0, 1, 30, 25, 2024, 9, 19), (1, 2, 1.0, 1, 30, 25, 2024, 9, 19),
                           (1, None, 1.0, 1, 30, 25, 2024, 9, 19)])
     p = _people(spark, [(4, 1, 1.0, 1, "a", 3, 2024, 9, 19), (4, 3, 1.0, 1, "c", 3, 2024, 9, 19),
@@ -115,14 +111,14 @@ def test_e10_inner_join_drops_unmatched_and_null(spark):
     assert out == [(1,)]
 
 
-def test_e11_session_over_midnight_keeps_days_apart(spark):
+def test_session_over_midnight_keeps_days_apart(spark):
     s = _sessions(spark, [(1, 1, 1.0, 1, 30, 25, 2024, 9, 19), (1, 1, 9.0, 9, 40, 35, 2024, 9, 20)])
     p = _people(spark, [(4, 1, 1.0, 1, "a", 3, 2024, 9, 19)])
     out = C.session_transform({"session_packets": s, "participants": p}).collect()
     assert len(out) == 1 and out[0]["day"] == 19 and out[0]["trackTemperature"] == 30
 
 
-def test_e14_bad_date_parts(spark):
+def test_impossible_or_null_date_parts_give_null(spark):
     df = spark.createDataFrame([(2024, 2, 30), (2024, None, 5), (2024, 9, 31), (2024, 9, 0)], "y int, m int, d int")
     assert [r[0] for r in df.select(date_from_parts("y", "m", "d")).collect()] == [None] * 4
 
@@ -154,14 +150,14 @@ def workdir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def test_e12_resume_after_last_stored_day(spark, workdir):
+def test_resume_after_last_stored_day(spark, workdir):
     target = Target(path=os.path.join(workdir, "t"))
     days = [dt.date(2024, 9, 30), dt.date(2024, 10, 1)]
     C.append_days(raw(spark, "car_telemetry", _telemetry_rows(days), TEL_COLS).select(*C.TELEMETRY_COLUMNS), target)
     assert C.resume_day(spark, target) == dt.date(2024, 10, 2)
 
 
-def test_e13_first_run_when_missing_or_empty(spark, workdir):
+def test_first_run_when_target_missing_or_empty(spark, workdir):
     missing = Target(path=os.path.join(workdir, "none"))
     assert C.resume_day(spark, missing) == C.DEFAULT_START
     empty = Target(path=os.path.join(workdir, "empty"))
@@ -169,7 +165,7 @@ def test_e13_first_run_when_missing_or_empty(spark, workdir):
     assert C.resume_day(spark, empty) == C.DEFAULT_START
 
 
-def test_e15_to_e17_up_to_date_late_rows_and_trailing_empty_day(spark, workdir):
+def test_up_to_date_target_late_rows_and_trailing_empty_day(spark, workdir):
     src = os.path.join(workdir, "src")
     days = [dt.date(2024, 9, 19), dt.date(2024, 9, 20)]
     _write_source(spark, _telemetry_rows(days), src)
@@ -177,9 +173,9 @@ def test_e15_to_e17_up_to_date_late_rows_and_trailing_empty_day(spark, workdir):
     first = C.run_incremental(spark, C.TELEMETRY, src, target, as_of=dt.date(2024, 9, 22))
     assert first.committed == [(dt.date(2024, 9, 19), dt.date(2024, 9, 21))]
     assert last_stored_day(spark, target) == dt.date(2024, 9, 20)
-    # E15: the target already ends on the day before as_of: nothing to do.
+    # The target already ends on the day before as_of: nothing to do.
     assert C.run_incremental(spark, C.TELEMETRY, src, target, as_of=dt.date(2024, 9, 21)).committed == []
-    # E16 and E17: late rows for day 19 arrive, and day 21 (empty at the last run) now has rows.
+    # Late rows for day 19 arrive, and day 21 (empty at the last run) now has rows.
     late = _telemetry_rows([dt.date(2024, 9, 19)], session=2) + _telemetry_rows([dt.date(2024, 9, 21)], session=3)
     _write_source(spark, _telemetry_rows(days) + late, src)
     C.run_incremental(spark, C.TELEMETRY, src, target, as_of=dt.date(2024, 9, 22))
@@ -188,7 +184,7 @@ def test_e15_to_e17_up_to_date_late_rows_and_trailing_empty_day(spark, workdir):
     assert stored.where("day = 21 AND sessionUID = 3").count() == 3
 
 
-def test_e18_compaction_writes_ordered_day_files(spark, workdir):
+def test_compaction_writes_ordered_day_files(spark, workdir):
     src = os.path.join(workdir, "src")
     days = [dt.date(2024, 9, 19), dt.date(2024, 9, 20), dt.date(2024, 9, 21)]
     rows = _telemetry_rows(days, per_day=40)
