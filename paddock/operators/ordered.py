@@ -137,3 +137,31 @@ def asof_join(
         out,
     )
     return filled.where(F.col("__kind") == 1).drop("__ev", "__kind")
+
+
+def number_within(
+    df: DataFrame,
+    part: Sequence[str],
+    order: Sequence[str],
+    chunk: Column,
+    out: str = "n",
+    reuse_input: bool = True,
+) -> DataFrame:
+    """Add ``out``: the 1-based place of each row in ``order`` within ``part``, without a per-part window.
+
+    Rows are numbered within (part, chunk), and each chunk is offset by the
+    number of rows in the chunks before it, taken from one small row per chunk.
+    ``order`` must be a total order and ``chunk`` must not decrease along it.
+    """
+    base = df.withColumn("__chunk", chunk)
+    if reuse_input:
+        base = materialize(base)
+    w = Window.partitionBy(*part, "__chunk").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    local = base.withColumn("__local", F.row_number().over(w))
+    sizes = base.groupBy(*part, "__chunk").agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.partitionBy(*part).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*part, "__chunk", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
+    joined = local.join(offsets, [*part, "__chunk"])
+    return joined.withColumn(out, (F.col("__offset") + F.col("__local")).cast("int")).drop(
+        "__chunk", "__local", "__offset"
+    )

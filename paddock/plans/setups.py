@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.ordered import time_chunk, with_previous
+from paddock.operators.ordered import number_within, time_chunk, with_previous
 from paddock.plans.laps import BEST_LAP_PER_SESSION_SQL, best_lap_per_session
 from paddock.plans.sessions import session_attributes
 from paddock.schemas import SETUP_VALUES
@@ -16,9 +16,9 @@ def setup_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each packet whose setup differs from the previous packet's, per session.
 
     The first packet counts as a change with all 22 values changed. Values are
-    compared NULL-safe (NaN equals NaN). The comparison with the previous
-    packet runs per chunk of session time; only the changes, a few per
-    session, are numbered with a per-session window.
+    compared NULL-safe (NaN equals NaN). Both the comparison with the previous
+    packet and the numbering of changes run per chunk of session time, so a
+    session whose setup changes at every packet is still spread over tasks.
     """
     setups = read_packets(spark, source_dir, "car_setups").where(F.col("sessionUID").isNotNull())
     order = ["sessionTime", "frameIdentifier", "ingestTime", *SETUP_VALUES]
@@ -28,11 +28,8 @@ def setup_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     changed = F.when(F.col("prev").isNull(), F.lit(len(SETUP_VALUES))).otherwise(diffs)
     changes = prev.withColumn("changed_values", changed.cast("int")).where(F.col("changed_values") > 0)
-    w = Window.partitionBy("sessionUID").orderBy(*order)
-    return changes.select(
-        "sessionUID", F.row_number().over(w).cast("int").alias("change_number"), "sessionTime", "frameIdentifier",
-        "changed_values",
-    )
+    numbered = number_within(changes, ["sessionUID"], order, time_chunk(), "change_number")
+    return numbered.select("sessionUID", "change_number", "sessionTime", "frameIdentifier", "changed_values")
 
 
 SETUP_CHANGE_HISTORY_SQL = f"""

@@ -261,3 +261,15 @@ def test_missing_declared_column_fails_loudly(spark, workdir):
     )
     with pytest.raises(MissingColumnsError, match="engineRPM"):
         read_packets(spark, folder, "car_telemetry")
+
+
+def test_number_within_chunks_matches_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    from paddock.operators.ordered import number_within
+
+    rows = [(s, float(t)) for s in (1, 2) for t in range(0, 5000, 7)] + [(3, 5.0)]
+    df = spark.createDataFrame(rows, "s int, t double")
+    got = number_within(df, ["s"], ["t"], F.floor(F.col("t") / 600), "n")
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("s").orderBy("t")))
+    assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == want.count()
