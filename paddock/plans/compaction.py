@@ -424,3 +424,46 @@ UNION ALL SELECT 'motion', {VALID_DAY_SQL}, COUNT(*) FROM car_motion WHERE {_PEN
 UNION ALL SELECT 'car_setup', make_date(year, month, day), COUNT(*) FROM ({COMPACT_CAR_SETUP_DAILY_SQL}) GROUP BY 2
 UNION ALL SELECT 'session', make_date(year, month, day), COUNT(*) FROM ({COMPACT_SESSION_DAILY_SQL}) GROUP BY 2
 """
+
+
+def file_layout(spark: SparkSession, target: Target) -> DataFrame:
+    """Per written file of a compacted table: its day, rows, session-time span and order check.
+
+    Rows are read with their file and position (``_metadata``); the order
+    check compares each row with the one before it in the same file, so the
+    window is bounded by the file size the writer produces.
+    """
+    from pyspark.sql import Window
+
+    df = read_target(spark, target)
+    if df is None:
+        return spark.createDataFrame(
+            [], "event_date date, file_name string, rows bigint, first_session_time double, "
+            "last_session_time double, days bigint, out_of_order_rows bigint, sorted boolean"
+        )
+    rows = df.select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index"),
+        "sessionTime", event_date().alias("event_date"),
+    )
+    w = Window.partitionBy("file_path").orderBy("row_index")
+    marked = rows.withColumn("back", F.col("sessionTime") < F.lag("sessionTime").over(w))
+    per_file = marked.groupBy("file_path").agg(
+        F.min("event_date").alias("event_date"),
+        F.count(F.lit(1)).alias("rows"),
+        F.min_by("sessionTime", "row_index").alias("first_session_time"),
+        F.max_by("sessionTime", "row_index").alias("last_session_time"),
+        F.countDistinct("event_date").alias("days"),
+        F.count(F.when(F.col("back"), F.lit(1))).alias("out_of_order_rows"),
+    )
+    return per_file.select(
+        "event_date", F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name"), "rows",
+        "first_session_time", "last_session_time", "days", "out_of_order_rows",
+        (F.col("out_of_order_rows") == 0).alias("sorted"),
+    )
+
+
+def compacted_file_layout(spark, source_dir, as_of=DEFAULT_AS_OF, default_start=DEFAULT_START) -> DataFrame:
+    """Compact telemetry, then report every written file: one day each, rows in session-time order."""
+    target = Target(path=join_path(new_run_dir(spark, "file-layout"), TELEMETRY.name))
+    run_incremental(spark, TELEMETRY, source_dir, target, as_of, default_start)
+    return file_layout(spark, target)

@@ -273,3 +273,13 @@ def test_number_within_chunks_matches_a_plain_window(spark):
     got = number_within(df, ["s"], ["t"], F.floor(F.col("t") / 600), "n")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("s").orderBy("t")))
     assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == want.count()
+
+
+def test_compacted_files_each_hold_one_day_in_order(spark, sf001):
+    layout = C.compacted_file_layout(spark, sf001).toPandas()
+    compacted = spark.read.parquet(f"{sf001}/car_telemetry.parquet").where(
+        day_range(C.DEFAULT_START, C.DEFAULT_AS_OF - dt.timedelta(days=1))
+    ).count()
+    assert layout.rows.sum() == compacted
+    assert (layout.days == 1).all() and layout.sorted.all()
+    assert (layout.first_session_time <= layout.last_session_time).all()
