@@ -96,10 +96,28 @@ def join_path(base: str, *parts: str) -> str:
 
 
 def table_path(source_dir: str, table: str) -> str:
-    """Location of one raw packet table inside a source folder."""
-    if source_dir.endswith(".parquet"):
-        return source_dir
-    candidate = join_path(source_dir, f"{table}.parquet")
-    if "://" in source_dir or os.path.exists(candidate):
-        return candidate
-    return join_path(source_dir, table)
+    """Location of one raw packet table inside a source folder.
+
+    Accepted layouts, tried in order for local folders: ``<table>.parquet``
+    (file or folder), a ``<table>`` folder, and a ``packetId=<id>`` folder as
+    written by a sink connector partitioning by packet type. Remote URIs use
+    ``<table>.parquet``.
+    """
+    from paddock.schemas import PACKET_IDS
+
+    candidates = [
+        join_path(source_dir, f"{table}.parquet"),
+        join_path(source_dir, table),
+        join_path(source_dir, f"packetId={PACKET_IDS[table]}") if table in PACKET_IDS else None,
+    ]
+    if "://" not in source_dir or source_dir.startswith("file:"):
+        local = source_dir[len("file:"):] if source_dir.startswith("file:") else source_dir
+        for cand in candidates:
+            if cand and os.path.exists(cand.replace(source_dir, local, 1)):
+                return cand
+    return candidates[0]
+
+
+def is_packet_type_folder(path: str) -> bool:
+    """True for a ``packetId=<id>`` folder, whose packet id lives only in the folder name."""
+    return path.rstrip("/").rsplit("/", 1)[-1].startswith("packetId=")

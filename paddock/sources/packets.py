@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paddock.schemas import RAW_SCHEMAS
-from paddock.session import table_path
+from paddock.session import is_packet_type_folder, table_path
 
 
 class MissingColumnsError(ValueError):
@@ -46,6 +46,9 @@ def read_packets(
     """
     schema = RAW_SCHEMAS[stream]
     path = table_path(source_dir, stream)
+    if base_path is None and is_packet_type_folder(path):
+        # Keep packetId, which then exists only as the folder name.
+        base_path = source_dir
     reader = spark.read
     if base_path:
         reader = reader.option("basePath", base_path)
@@ -53,7 +56,8 @@ def read_packets(
         found = reader.parquet(path).schema
         check_columns(schema, found, stream)
         _VALIDATED.add((path, base_path))
-    return reader.schema(schema).parquet(path)
+    # Partition columns (from folder names) are read last; restore the declared order.
+    return reader.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 # Paths whose files were already checked against their declared schema in this

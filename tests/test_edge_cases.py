@@ -283,3 +283,15 @@ def test_compacted_files_each_hold_one_day_in_order(spark, sf001):
     assert layout.rows.sum() == compacted
     assert (layout.days == 1).all() and layout.sorted.all()
     assert (layout.first_session_time <= layout.last_session_time).all()
+
+
+def test_packet_type_folders_keep_the_packet_id(spark, workdir, sf0001):
+    from paddock.sources.packets import read_packets
+
+    src = os.path.join(workdir, "topics")
+    tel = spark.read.parquet(f"{sf0001}/car_telemetry.parquet")
+    # The sink connector's layout: one packetId=N folder per type, packetId only in the folder name.
+    tel.drop("packetId").write.parquet(os.path.join(src, "packetId=6"))
+    back = read_packets(spark, src, "car_telemetry")
+    assert back.columns == [f.name for f in RAW_SCHEMAS["car_telemetry"].fields]
+    assert back.where(F.col("packetId") != 6).count() == 0 and back.count() == tel.count()
