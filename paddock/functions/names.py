@@ -56,16 +56,18 @@ def canonical_name(c: str | Column) -> Column:
 def with_canonical_names(df: DataFrame, name_col: str = "name", out_col: str = "driver") -> DataFrame:
     """Add the canonical name, computing it once per distinct raw name.
 
-    The distinct names are joined back on the raw value; AQE turns the join
-    into a broadcast only when the measured name table is small.
+    The distinct names are joined back on the raw value, broadcast only after
+    their number has been checked (see :func:`paddock.operators.joins.attach`).
     """
+    from paddock.operators.joins import attach
+
     names = (
-        df.select(F.col(name_col).alias("__raw"))
-        .where(F.col("__raw").isNotNull())
+        df.select(F.col(name_col))
+        .where(F.col(name_col).isNotNull())
         .distinct()
-        .select("__raw", canonical_name("__raw").alias(out_col))
+        .select(name_col, canonical_name(name_col).alias(out_col))
     )
-    return df.join(names, df[name_col] == names["__raw"], "left").drop("__raw")
+    return attach(df, names, [name_col], "left")
 
 
 def canonical_name_sql(col: str) -> str:

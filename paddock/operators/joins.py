@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.session import materialize
+
 # Rows of a per-key table that may be broadcast (a few tens of MB at most).
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -25,7 +27,12 @@ def attach(
     how: str = "inner",
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Join a per-key table onto rows, broadcasting it only below a checked row count."""
-    n = per_key.count()
-    side = F.broadcast(per_key) if n <= max_broadcast_rows else per_key
+    """Join a per-key table onto rows, broadcasting it only below a checked row count.
+
+    The per-key table is materialised once, so counting it and joining it do
+    not compute it twice.
+    """
+    small = materialize(per_key)
+    n = small.count()
+    side = F.broadcast(small) if n <= max_broadcast_rows else small
     return rows.join(side, list(key), how)

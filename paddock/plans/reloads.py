@@ -153,15 +153,18 @@ def reload_and_append(
     as_of: dt.date,
     since: dt.datetime | None,
     default_start: dt.date = DEFAULT_START,
+    last_stored: dt.date | None = None,
 ) -> list[dt.date]:
     """One run that rebuilds stored days with rows arrived since ``since`` and appends new days.
 
     ``frames`` are the raw rows visible to this run. The days to write are
     found with one aggregate (their number is bounded by the calendar) and
     written in one dynamic-overwrite job: changed stored days are replaced,
-    new days are added. Returns the days written.
+    new days are added. Returns the days written. ``last_stored`` may pass the
+    target's last stored day when the caller already knows it (a loop of runs
+    in one process); otherwise it is read from the target.
     """
-    last = last_stored_day(spark, target)
+    last = last_stored if last_stored is not None else last_stored_day(spark, target)
     end = as_of - dt.timedelta(days=1)
     start = last + dt.timedelta(days=1) if last is not None else default_start
     pieces = []
@@ -199,10 +202,13 @@ def reload_late_days(
     target = Target(path=join_path(new_run_dir(spark, "reload-late"), "telemetry"))
     raw = read_streams(spark, source_dir, TELEMETRY.streams)
     previous: dt.datetime | None = None
+    last: dt.date | None = None
     for run in nightly_runs(parse_day(first_run), parse_day(last_run)):
         cutoff = dt.datetime.combine(run, dt.time())
         visible = {name: df.where(F.col("ingestTime") < ntz_literal(cutoff)) for name, df in raw.items()}
-        reload_and_append(spark, TELEMETRY, visible, target, run, previous, default_start)
+        written = reload_and_append(spark, TELEMETRY, visible, target, run, previous, default_start, last)
+        if written:
+            last = max(written) if last is None else max(last, max(written))
         previous = cutoff
     like = load_days(spark, TELEMETRY, source_dir, default_start, default_start, raw).limit(0)
     return read_compacted(spark, target, TELEMETRY.columns, like)
