@@ -57,11 +57,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     warehouse is used and registered as the checkpoint folder, so that
     ``DataFrame.checkpoint()`` and written scratch tables share one place.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session: the server owns the checkpoint folder.
+        sc = None
+    if sc is None:
+        if configured:
+            return configured
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_paddock_checkpoints"
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_paddock_checkpoints"
