@@ -60,6 +60,7 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], valu
 
 
 def drop_null_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows whose key columns are all non-NULL."""
     cond = None
     for c in key:
         test = F.col(c).isNotNull()

@@ -212,6 +212,7 @@ def run_incremental(
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame with the given schema."""
     return spark.createDataFrame([], schema)
 
 

@@ -31,6 +31,7 @@ def latest_motion(motion: DataFrame) -> DataFrame:
 
 
 def clean_motion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One motion row per (session, frame) from the raw table; see :func:`latest_motion`."""
     return latest_motion(read_packets(spark, source_dir, "car_motion"))
 
 

@@ -40,6 +40,7 @@ def latest_frames(telemetry: DataFrame) -> DataFrame:
 
 
 def clean_telemetry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One telemetry row per (session, frame) from the raw table; see :func:`latest_frames`."""
     return latest_frames(read_packets(spark, source_dir, "car_telemetry"))
 
 
