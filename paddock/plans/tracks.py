@@ -184,11 +184,24 @@ def racing_line_reference(
         .agg(F.avg("worldPositionX").alias("px"), F.avg("worldPositionZ").alias("pz"))
         .checkpoint(eager=True)
     )
+    return refine_line(points, max_iterations, tolerance_m)
+
+
+def refine_line(points: DataFrame, max_iterations: int = 10, tolerance_m: float = 0.5) -> DataFrame:
+    """Iteratively re-weighted mean line over lap points (track_id, sessionUID, lap, distance_m, px, pz).
+
+    Starts from the plain mean per (track, distance bin); each iteration
+    weights every lap by 1 / (1 + (d / median d)^2), d being the lap's mean
+    distance to the current line, and stops once no point moves more than
+    ``tolerance_m`` (or after ``max_iterations``; 0 returns the plain mean).
+    """
+    checkpoint_root(points.sparkSession)
     key = ["track_id", "distance_m"]
     line = points.groupBy(*key).agg(F.avg("px").alias("x"), F.avg("pz").alias("z"), F.count(F.lit(1)).alias("laps"))
     line = line.checkpoint(eager=True)
     iterations = 0
-    for iterations in range(1, max_iterations + 1):
+    for step in range(1, max_iterations + 1):
+        iterations = step
         # The line holds one row per track and distance bin: bounded by track length, safe to broadcast.
         near = points.join(F.broadcast(line.select(*key, "x", "z")), key)
         dist = near.withColumn("d", F.sqrt((F.col("px") - F.col("x")) ** 2 + (F.col("pz") - F.col("z")) ** 2))

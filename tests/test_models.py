@@ -80,8 +80,43 @@ def test_corners_lie_where_braking_starts(spark, sf001):
     assert out.groupby("track_id").corner.apply(lambda s: sorted(s) == list(range(1, len(s) + 1))).all()
 
 
-def test_racing_line_first_pass_is_the_mean_of_laps(spark, sf001):
-    one = T.racing_line_reference(spark, sf001, max_iterations=1, tolerance_m=1e9).toPandas()
-    assert len(one) > 0
-    assert (one.iterations == 1).all()
-    assert one[["x", "z"]].notna().all().all()
+def test_racing_line_runs_on_the_tables(spark, sf001):
+    line = T.racing_line_reference(spark, sf001).toPandas()
+    assert len(line) > 0 and line[["x", "z"]].notna().all().all()
+    assert (line.iterations >= 1).all() and (line.laps >= 1).all()
+
+
+def _points(spark, laps):
+    rows = [(1, 7, lap, float(b * 10), x + b, z) for lap, (x, z) in enumerate(laps) for b in range(20)]
+    return spark.createDataFrame(rows, "track_id int, sessionUID long, lap int, distance_m double, px double, pz double")
+
+
+def test_refine_line_without_iterations_is_the_plain_mean(spark):
+    points = _points(spark, [(0.0, 0.0), (2.0, 0.0), (4.0, 6.0)])
+    line = T.refine_line(points, max_iterations=0).toPandas().sort_values("distance_m")
+    pdf = points.toPandas().groupby("distance_m")[["px", "pz"]].mean().sort_index()
+    assert np.allclose(line.x.to_numpy(), pdf.px.to_numpy()) and np.allclose(line.z.to_numpy(), pdf.pz.to_numpy())
+
+
+def test_refine_line_down_weights_an_outlier_lap_and_converges(spark):
+    laps = [(0.0, 0.0), (0.2, 0.0), (-0.2, 0.0), (0.0, 0.1), (40.0, 40.0)]
+    points = _points(spark, laps)
+    plain = T.refine_line(points, max_iterations=0).toPandas()
+    refined = T.refine_line(points, max_iterations=25, tolerance_m=0.01).toPandas()
+    assert (refined.iterations < 25).all()
+    assert (refined.z.abs() < plain.z.abs()).all()
+
+
+def test_cell_clustering_joins_touching_cells_only(spark):
+    import pandas as pd
+
+    # Two blobs of occupied cells, far apart; weights are zone counts.
+    cells = pd.DataFrame(
+        [(3, 0, 0, 2, 0.0, 0.0), (3, 1, 0, 2, 50.0, 0.0), (3, 1, 1, 1, 25.0, 25.0), (3, 9, 9, 4, 900.0, 900.0)],
+        columns=["track_id", "cx", "cz", "n", "sx", "sz"],
+    )
+    out = T._cluster_cells(cells)
+    assert list(out.corner) == [1, 2]
+    big, small = out.iloc[0], out.iloc[1]
+    assert (big.zones, big.cells) == (5, 3) and np.isclose(big.x, 75.0 / 5) and np.isclose(big.z, 25.0 / 5)
+    assert (small.zones, small.cells) == (4, 1) and np.isclose(small.x, 225.0)
