@@ -295,3 +295,25 @@ def test_packet_type_folders_keep_the_packet_id(spark, workdir, sf0001):
     back = read_packets(spark, src, "car_telemetry")
     assert back.columns == [f.name for f in RAW_SCHEMAS["car_telemetry"].fields]
     assert back.where(F.col("packetId") != 6).count() == 0 and back.count() == tel.count()
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd):
+    from paddock.plans import days as D
+    from paddock.plans import laps as L
+    from paddock.plans import telemetry as Tm
+
+    jobs = [
+        lambda: C.load_days(spark, C.MOTION, odd, C.DEFAULT_START, C.DEFAULT_AS_OF),
+        lambda: D.event_dates_from_parts(spark, odd),
+        lambda: L.completed_laps(spark, odd),
+        lambda: Tm.driving_style_summary(spark, odd),
+    ]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        results = {}
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            results[mode] = [sorted(map(repr, job().collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert results["true"] == results["false"]
