@@ -317,3 +317,19 @@ def test_results_do_not_depend_on_ansi_mode(spark, odd):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert results["true"] == results["false"]
+
+
+def test_one_failing_compaction_keeps_the_others_commits(spark, workdir, sf0001):
+    def broken(frames):
+        raise RuntimeError("transform failed")
+
+    failing = C.Compaction("broken", ("lap_data",), broken, C.LAPS_COLUMNS)
+    targets = {
+        "telemetry": Target(path=os.path.join(workdir, "telemetry")),
+        "broken": Target(path=os.path.join(workdir, "broken")),
+    }
+    with pytest.raises(C.CompactionFailed) as err:
+        C.run_all(spark, sf0001, targets, specs=(C.TELEMETRY, failing))
+    assert set(err.value.errors) == {"broken"}
+    assert err.value.results["telemetry"].committed
+    assert spark.read.parquet(targets["telemetry"].path).count() > 0
