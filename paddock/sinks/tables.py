@@ -74,10 +74,35 @@ def last_stored_day(spark: SparkSession, target: Target) -> dt.date | None:
     df = read_target(spark, target)
     if df is None:
         return None
+    if target.table is not None:
+        listed = _last_listed_partition(spark, target.table)
+        if listed is not None:
+            return listed
     row = df.select(F.max(event_date()).alias("last_date")).first()
     return row["last_date"] if row else None
 
 
+def _last_listed_partition(spark: SparkSession, table: str) -> dt.date | None:
+    """Greatest day among a catalog table's listed partitions (metadata only), if it lists them.
+
+    ``SHOW PARTITIONS`` answers from the catalog without reading data files.
+    Tables whose catalog does not list partitions fall back to the aggregate.
+    """
+    try:
+        parts = spark.sql(f"SHOW PARTITIONS {table}")
+    except AnalysisException:
+        return None
+    spec = parts.select(F.col(parts.columns[0]).alias("p"))
+    day = F.regexp_extract("p", r"year=(-?\d+)/month=(-?\d+)/day=(-?\d+)", 0)
+    parsed = spec.where(day != "").select(
+        F.regexp_extract("p", r"year=(-?\d+)", 1).cast("int").alias("year"),
+        F.regexp_extract("p", r"month=(-?\d+)", 1).cast("int").alias("month"),
+        F.regexp_extract("p", r"day=(-?\d+)", 1).cast("int").alias("day"),
+    )
+    row = parsed.select(F.max(event_date()).alias("d"), F.count(F.lit(1)).alias("n")).first()
+    return row["d"] if row and row["n"] else None
+
+
 def _prepare(df: DataFrame, sort_within: Sequence[str]) -> DataFrame:
     out = df.hint("rebalance", *DATE_COLS)
     return out.sortWithinPartitions(*DATE_COLS, *sort_within)

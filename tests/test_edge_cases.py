@@ -333,3 +333,17 @@ def test_one_failing_compaction_keeps_the_others_commits(spark, workdir, sf0001)
     assert set(err.value.errors) == {"broken"}
     assert err.value.results["telemetry"].committed
     assert spark.read.parquet(targets["telemetry"].path).count() > 0
+
+
+def test_catalog_target_resumes_from_listed_partitions(spark, workdir, sf0001):
+    import uuid
+
+    name = f"telemetry_{uuid.uuid4().hex[:8]}"
+    target = Target(table=name)
+    C.run_incremental(spark, C.TELEMETRY, sf0001, target, as_of=dt.date(2024, 10, 1))
+    assert last_stored_day(spark, target) == spark.table(name).select(
+        F.max(date_from_parts())
+    ).first()[0]
+    first = spark.table(name).count()
+    C.run_incremental(spark, C.TELEMETRY, sf0001, target, as_of=dt.date(2024, 10, 1))
+    assert spark.table(name).count() == first
