@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.dates import VALID_DAY_SQL, event_date
+from paddock.functions.dates import VALID_DAY_SQL, event_date, midnight
 from paddock.schemas import PACKET_IDS, STREAMS
 from paddock.session import join_path, new_run_dir
 from paddock.sources.packets import read_packets
@@ -123,3 +123,32 @@ def sample_telemetry_per_session(spark: SparkSession, source_dir: str, fraction:
     lowest = scored.groupBy("sessionUID").agg(F.min(F.struct("u", *cols)).alias("m"))
     extra = lowest.where(F.col("m.u") >= fraction).select(*[F.col(f"m.{c}").alias(c) for c in cols])
     return sampled.unionByName(extra)
+
+
+def arrival_latency_per_day(spark: SparkSession, source_dir: str, accuracy: int = 10000) -> DataFrame:
+    """How long after each event day ended its packets arrived, per stream and valid day.
+
+    Delay is measured in hours from the midnight that ends the event day
+    (negative for packets that arrived during the day). The median and 99th
+    percentile come from mergeable quantile sketches (rank error at most
+    1/accuracy of the day's rows); the count and maximum are exact. This
+    tells how long to wait before compacting a day and how far back reloads
+    must reach.
+    """
+    parts = []
+    for stream in STREAMS:
+        df = read_packets(spark, source_dir, stream).select(event_date().alias("event_date"), "ingestTime")
+        parts.append(df.where(F.col("event_date").isNotNull()).select(F.lit(stream).alias("table_name"), "*"))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    delay = F.timestamp_diff("MICROSECOND", midnight(F.date_add("event_date", 1)), F.col("ingestTime")) / 3.6e9
+    agg = rows.withColumn("delay", delay).groupBy("table_name", "event_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx("delay", [0.5, 0.99], accuracy).alias("q"),
+        F.max("delay").alias("max_delay_hours"),
+    )
+    return agg.select(
+        "table_name", "event_date", "rows", F.col("q")[0].alias("p50_delay_hours"),
+        F.col("q")[1].alias("p99_delay_hours"), "max_delay_hours",
+    )

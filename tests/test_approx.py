@@ -86,3 +86,25 @@ def test_approx_distinct_sessions_and_drivers_per_day(spark, sf001):
                 assert est == exact
             else:
                 assert abs(est - exact) <= 0.05 * exact
+
+
+def test_arrival_latency_within_rank_error(spark, sf001):
+    from paddock.functions.dates import VALID_DAY_SQL
+    from paddock.plans import quality as Q
+
+    got = Q.arrival_latency_per_day(spark, sf001).collect()
+    con = duck_connection(sf001)
+    union = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, {VALID_DAY_SQL} AS d, ingestTime FROM {t}"
+        for t in ("car_telemetry", "lap_data", "car_motion", "car_setups", "session_packets", "participants")
+    )
+    exact = con.sql(
+        f"""SELECT table_name, d, list_sort(list(epoch_us(ingestTime - CAST(d + 1 AS TIMESTAMP)) / 3.6e9))
+            FROM ({union}) WHERE d IS NOT NULL GROUP BY 1, 2"""
+    ).fetchall()
+    delays = {(t, d): v for t, d, v in exact}
+    assert {(r["table_name"], r["event_date"]) for r in got} == set(delays)
+    for r in got:
+        v = delays[(r["table_name"], r["event_date"])]
+        assert r["rows"] == len(v) and abs(r["max_delay_hours"] - v[-1]) < 1e-9
+        assert _rank_ok(v, r["p50_delay_hours"], 0.5) and _rank_ok(v, r["p99_delay_hours"], 0.99)
