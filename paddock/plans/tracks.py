@@ -18,7 +18,7 @@ from paddock.operators.ordered import asof_join
 from paddock.plans.motion import clean_motion
 from paddock.plans.sessions import session_attributes
 from paddock.plans.telemetry import braking_zones, clean_telemetry
-from paddock.session import checkpoint_root
+from paddock.session import checkpoint_root, materialize
 from paddock.sources.packets import read_packets
 
 ANOMALY_FEATURES = ("throttle", "brake", "engineRPM", "gear", "gForceLateral", "gForceLongitudinal")
@@ -143,15 +143,15 @@ def corner_detection_clustering(
     return dense.groupBy("track_id").applyInPandas(_cluster_cells, CORNER_SCHEMA)
 
 
-RACING_LINE_COLUMNS = ("track_id", "distance_m", "x", "z", "laps", "iterations")
+RACING_LINE_COLUMNS = ("track_id", "distance_m", "x", "z", "laps", "iterations", "converged")
 
 
 def racing_line_reference(
     spark: SparkSession,
     source_dir: str,
     bin_m: float = 10.0,
-    max_iterations: int = 10,
-    tolerance_m: float = 0.5,
+    max_iterations: int = 50,
+    tolerance_m: float = 1.0,
 ) -> DataFrame:
     """Each track's reference line: positions averaged over laps aligned by lap distance, refined until stable.
 
@@ -187,27 +187,36 @@ def racing_line_reference(
     return refine_line(points, max_iterations, tolerance_m)
 
 
-def refine_line(points: DataFrame, max_iterations: int = 10, tolerance_m: float = 0.5) -> DataFrame:
+def refine_line(points: DataFrame, max_iterations: int = 50, tolerance_m: float = 1.0) -> DataFrame:
     """Iteratively re-weighted mean line over lap points (track_id, sessionUID, lap, distance_m, px, pz).
 
     Starts from the plain mean per (track, distance bin); each iteration
-    weights every lap by 1 / (1 + (d / median d)^2), d being the lap's mean
-    distance to the current line, and stops once no point moves more than
+    weights every lap by 1 / (1 + (d / s)^2), d being the lap's mean distance
+    to the current line and s the track's median of d against the plain mean
+    (fixed, so the iteration settles), and stops once no point moves more than
     ``tolerance_m`` (or after ``max_iterations``; 0 returns the plain mean).
     """
     checkpoint_root(points.sparkSession)
     key = ["track_id", "distance_m"]
     line = points.groupBy(*key).agg(F.avg("px").alias("x"), F.avg("pz").alias("z"), F.count(F.lit(1)).alias("laps"))
     line = line.checkpoint(eager=True)
+
+    def lap_distances(current: DataFrame) -> DataFrame:
+        # The line holds one row per track and distance bin: bounded by track length, safe to broadcast.
+        near = points.join(F.broadcast(current.select(*key, "x", "z")), key)
+        dist = near.withColumn("d", F.sqrt((F.col("px") - F.col("x")) ** 2 + (F.col("pz") - F.col("z")) ** 2))
+        return dist.groupBy("track_id", "sessionUID", "lap").agg(F.avg("d").alias("lap_d"))
+
+    # The scale is fixed from the plain mean line, so the re-weighting settles.
+    scale = materialize(
+        lap_distances(line).groupBy("track_id").agg(F.percentile_approx("lap_d", 0.5).alias("med"))
+    )
     iterations = 0
+    converged = max_iterations == 0
     for step in range(1, max_iterations + 1):
         iterations = step
-        # The line holds one row per track and distance bin: bounded by track length, safe to broadcast.
-        near = points.join(F.broadcast(line.select(*key, "x", "z")), key)
-        dist = near.withColumn("d", F.sqrt((F.col("px") - F.col("x")) ** 2 + (F.col("pz") - F.col("z")) ** 2))
-        per_lap = dist.groupBy("track_id", "sessionUID", "lap").agg(F.avg("d").alias("lap_d"))
-        scale = per_lap.groupBy("track_id").agg(F.percentile_approx("lap_d", 0.5).alias("med"))
-        weights = per_lap.join(scale, "track_id").select(
+        per_lap = lap_distances(line)
+        weights = per_lap.join(F.broadcast(scale), "track_id").select(
             "track_id", "sessionUID", "lap",
             (1.0 / (1.0 + F.pow(F.try_divide(F.col("lap_d"), F.col("med")), 2))).alias("w"),
         )
@@ -222,5 +231,6 @@ def refine_line(points: DataFrame, max_iterations: int = 10, tolerance_m: float
         ).first()["m"]
         line = new_line
         if moved is None or moved < tolerance_m:
+            converged = True
             break
-    return line.select(*key, "x", "z", "laps", F.lit(iterations).alias("iterations"))
+    return line.select(*key, "x", "z", "laps", F.lit(iterations).alias("iterations"), F.lit(converged).alias("converged"))

@@ -83,7 +83,7 @@ def test_corners_lie_where_braking_starts(spark, sf001):
 def test_racing_line_runs_on_the_tables(spark, sf001):
     line = T.racing_line_reference(spark, sf001).toPandas()
     assert len(line) > 0 and line[["x", "z"]].notna().all().all()
-    assert (line.iterations >= 1).all() and (line.laps >= 1).all()
+    assert (line.iterations >= 1).all() and (line.laps >= 1).all() and line.converged.all()
 
 
 def _points(spark, laps):
@@ -103,7 +103,7 @@ def test_refine_line_down_weights_an_outlier_lap_and_converges(spark):
     points = _points(spark, laps)
     plain = T.refine_line(points, max_iterations=0).toPandas()
     refined = T.refine_line(points, max_iterations=25, tolerance_m=0.01).toPandas()
-    assert (refined.iterations < 25).all()
+    assert (refined.iterations < 25).all() and refined.converged.all()
     assert (refined.z.abs() < plain.z.abs()).all()
 
 
