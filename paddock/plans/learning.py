@@ -178,15 +178,11 @@ def driver_style_clustering(spark: SparkSession, source_dir: str, k: int = 4, se
     return model.transform(rows).select("sessionUID", *STYLE_FEATURES, "style", vector_to_array("features").alias("scaled"))
 
 
-def pit_window_forecast(spark: SparkSession, source_dir: str, num_trees: int = 40, seed: int = 17) -> DataFrame:
-    """Learn stint lengths before a pit stop per track, and forecast the pit lap of open stints.
+STINT_FEATURES = ("total_laps", "stint_number", "first_lap", "fuelLoad")
 
-    Training examples are completed stints that ended in the pit (their
-    length in laps), with track, race length, stint number, starting lap and
-    fuel load at the stint start. Every session's last stint that has not
-    ended in the pit gets a forecast pit lap: its first lap plus the
-    predicted length, never earlier than the laps already driven.
-    """
+
+def stint_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stints with their track, race length and fuel load at the stint's first lap (one row per stint)."""
     stints = stints_and_pit_stops(spark, source_dir)
     attrs = read_packets(spark, source_dir, "session_packets").where(F.col("sessionUID").isNotNull()).groupBy(
         "sessionUID"
@@ -197,16 +193,29 @@ def pit_window_forecast(spark: SparkSession, source_dir: str, num_trees: int = 4
     rows = stints.join(attrs, "sessionUID").join(setups, ["sessionUID", "first_lap"], "left").where(
         F.col("track_id").isNotNull()
     )
-    feats = ["total_laps", "stint_number", "first_lap", "fuelLoad"]
-    rows = _fill(rows, feats)
-    rows = rows.withColumn("label", F.col("laps").cast("double"))
+    return _fill(rows, STINT_FEATURES).withColumn("label", F.col("laps").cast("double"))
+
+
+def fit_stint_model(train: DataFrame, num_trees: int = 40, seed: int = 17):
+    """A forest predicting a stint's length in laps from track, race length, stint number, start and fuel."""
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=["track_id"], outputCols=["track_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=[*feats, "track_vec"], outputCol="features", handleInvalid="keep"),
+        VectorAssembler(inputCols=[*STINT_FEATURES, "track_vec"], outputCol="features", handleInvalid="keep"),
         RandomForestRegressor(numTrees=num_trees, maxDepth=6, seed=seed, labelCol="label"),
     ])
-    train = rows.where(F.col("ends_in_pit") & ~held_out())
-    model = pipeline.fit(train)
+    return pipeline.fit(train)
+
+
+def pit_window_forecast(spark: SparkSession, source_dir: str, num_trees: int = 40, seed: int = 17) -> DataFrame:
+    """Learn stint lengths before a pit stop per track, and forecast the pit lap of open stints.
+
+    Training examples are the stints of training sessions that ended in the
+    pit. Every session's last stint that has not ended in the pit gets a
+    forecast pit lap: its first lap plus the predicted length, never earlier
+    than the lap after the laps already driven.
+    """
+    rows = stint_rows(spark, source_dir)
+    model = fit_stint_model(rows.where(F.col("ends_in_pit") & ~held_out()), num_trees, seed)
     w = F.max("stint_number").over(Window.partitionBy("sessionUID"))
     open_stints = rows.withColumn("last_stint", F.col("stint_number") == w).where(
         F.col("last_stint") & ~F.col("ends_in_pit")

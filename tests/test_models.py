@@ -120,3 +120,20 @@ def test_cell_clustering_joins_touching_cells_only(spark):
     big, small = out.iloc[0], out.iloc[1]
     assert (big.zones, big.cells) == (5, 3) and np.isclose(big.x, 75.0 / 5) and np.isclose(big.z, 25.0 / 5)
     assert (small.zones, small.cells) == (4, 1) and np.isclose(small.x, 225.0)
+
+
+def test_stint_model_beats_the_mean_on_held_out_sessions(spark):
+    import os
+
+    # sf0.01 holds too few finished stints to learn from; sf0.1 has about a hundred.
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = L.stint_rows(spark, src).where("ends_in_pit")
+    train, test = rows.where(~L.held_out()), rows.where(L.held_out())
+    model = L.fit_stint_model(train)
+    mean = train.agg(F.avg("label")).first()[0]
+    scored = model.transform(test).agg(
+        F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("model"),
+        F.avg(F.abs(F.lit(mean) - F.col("label"))).alias("mean"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    assert scored["n"] >= 10 and scored["model"] < scored["mean"]
