@@ -203,6 +203,8 @@ def run_incremental(
     span = pending_range(spark, target, as_of, default_start)
     if span is None:
         return result
+    # One listing of the raw files serves every commit batch of this run.
+    frames = frames if frames is not None else read_streams(spark, source_dir, spec.streams)
     for lo, hi in day_batches(span[0], span[1], days_per_commit):
         append_days(load_days(spark, spec, source_dir, lo, hi, frames), target, spec.sort_within)
         result.committed.append((lo, hi))
