@@ -245,6 +245,7 @@ def run_all(
     default_start: dt.date | str = DEFAULT_START,
     specs: Sequence[Compaction] = ALL_COMPACTIONS,
     parallel: bool = True,
+    days_per_commit: int | None = None,
 ) -> dict[str, RunResult]:
     """Run several compactions for one ``as_of``, each resuming on its own target.
 
@@ -256,7 +257,7 @@ def run_all(
     errors: dict[str, BaseException] = {}
 
     def one(spec: Compaction) -> RunResult:
-        return run_incremental(spark, spec, source_dir, targets[spec.name], as_of, default_start)
+        return run_incremental(spark, spec, source_dir, targets[spec.name], as_of, default_start, days_per_commit)
 
     if parallel:
         with ThreadPoolExecutor(max_workers=len(specs)) as pool:

@@ -347,3 +347,18 @@ def test_catalog_target_resumes_from_listed_partitions(spark, workdir, sf0001):
     first = spark.table(name).count()
     C.run_incremental(spark, C.TELEMETRY, sf0001, target, as_of=dt.date(2024, 10, 1))
     assert spark.table(name).count() == first
+
+
+def test_command_line_compacts_and_resumes(spark, workdir, sf0001, capsys):
+    from paddock.__main__ import main
+
+    args = ["compact", "--source", sf0001, "--target-root", os.path.join(workdir, "out"),
+            "--as-of", "2024-11-08", "--days-per-commit", "10"]
+    assert main(args, spark=spark) == 0
+    printed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert {p[0] for p in printed} == {"telemetry", "laps", "motion", "car_setup", "session"}
+    stored = spark.read.parquet(os.path.join(workdir, "out", "telemetry")).count()
+    assert stored == sum(int(p[2]) for p in printed if p[0] == "telemetry")
+    # A second run on the same day finds nothing to load.
+    assert main(args, spark=spark) == 0
+    assert capsys.readouterr().out == ""
