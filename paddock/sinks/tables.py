@@ -114,13 +114,21 @@ def append_days(
     sort_within: Sequence[str] = (),
     partition_cols: Sequence[str] = DATE_COLS,
 ) -> None:
-    """Append rows to the target, partitioned by day, creating it if needed."""
+    """Append rows to the target, partitioned by day, creating it if needed.
+
+    An existing catalog table keeps its own format and layout: rows are
+    inserted in its stored column order (partition columns may come last).
+    """
     out = _prepare(df, sort_within)
-    writer = out.write.format(target.format).mode("append").partitionBy(*partition_cols)
     if target.table is not None:
-        writer.saveAsTable(target.table)
+        spark = df.sparkSession
+        if spark.catalog.tableExists(target.table):
+            stored = [f.name for f in spark.table(target.table).schema.fields]
+            out.select(*stored).write.insertInto(target.table)
+            return
+        out.write.format(target.format).mode("append").partitionBy(*partition_cols).saveAsTable(target.table)
     else:
-        writer.save(target.path)
+        out.write.format(target.format).mode("append").partitionBy(*partition_cols).save(target.path)
 
 
 def replace_days(

@@ -347,6 +347,13 @@ def test_catalog_target_resumes_from_listed_partitions(spark, workdir, sf0001):
     first = spark.table(name).count()
     C.run_incremental(spark, C.TELEMETRY, sf0001, target, as_of=dt.date(2024, 10, 1))
     assert spark.table(name).count() == first
+    # A later run appends the following days to the existing table.
+    C.run_incremental(spark, C.TELEMETRY, sf0001, target, as_of=C.DEFAULT_AS_OF)
+    full = spark.read.parquet(f"{sf0001}/car_telemetry.parquet").where(
+        day_range(C.DEFAULT_START, C.DEFAULT_AS_OF - dt.timedelta(days=1))
+    )
+    stored = spark.table(name).select(*C.TELEMETRY_COLUMNS)
+    assert stored.exceptAll(full.select(*C.TELEMETRY_COLUMNS)).count() == 0 and stored.count() == full.count()
 
 
 def test_command_line_compacts_and_resumes(spark, workdir, sf0001, capsys):
