@@ -148,11 +148,21 @@ def replace_days(
             append_days(df, target, sort_within, partition_cols)
             return
         stored = [f.name for f in spark.table(target.table).schema.fields]
-        (
-            out.select(*stored)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .insertInto(target.table, overwrite=True)
-        )
+        rows = out.select(*stored)
+        try:
+            # Tables of a catalog format (such as Iceberg) overwrite the written partitions only.
+            rows.writeTo(target.table).overwritePartitions()
+            return
+        except AnalysisException:
+            pass
+        # Built-in file tables take the overwrite mode from the session, not from writer options.
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            rows.write.insertInto(target.table, overwrite=True)
+        finally:
+            spark.conf.set(key, previous)
     else:
         (
             out.write.format(target.format)

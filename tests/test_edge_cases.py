@@ -369,3 +369,21 @@ def test_command_line_compacts_and_resumes(spark, workdir, sf0001, capsys):
     # A second run on the same day finds nothing to load.
     assert main(args, spark=spark) == 0
     assert capsys.readouterr().out == ""
+
+
+def test_rebuilding_days_of_a_catalog_table_replaces_only_those_days(spark, sf0001):
+    import uuid
+
+    from paddock.plans.reloads import recompute_days
+
+    name = f"laps_{uuid.uuid4().hex[:8]}"
+    target = Target(table=name)
+    C.run_incremental(spark, C.LAPS, sf0001, target, as_of=C.DEFAULT_AS_OF)
+    before = spark.table(name).select(*C.LAPS_COLUMNS)
+    snapshot = before.collect()
+    days = [dt.date(2024, 9, 28), dt.date(2024, 9, 29)]
+    recompute_days(spark, C.LAPS, sf0001, target, days)
+    recompute_days(spark, C.LAPS, sf0001, target, days)
+    after = spark.table(name).select(*C.LAPS_COLUMNS)
+    expected = spark.createDataFrame(snapshot, before.schema)
+    assert after.count() == expected.count() and after.exceptAll(expected).count() == 0
