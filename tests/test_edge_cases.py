@@ -387,3 +387,20 @@ def test_rebuilding_days_of_a_catalog_table_replaces_only_those_days(spark, sf00
     after = spark.table(name).select(*C.LAPS_COLUMNS)
     expected = spark.createDataFrame(snapshot, before.schema)
     assert after.count() == expected.count() and after.exceptAll(expected).count() == 0
+
+
+def test_command_line_reports_a_failed_stream_and_keeps_the_others(spark, workdir, sf0001, capsys):
+    import shutil
+
+    from paddock.__main__ import main
+
+    src = os.path.join(workdir, "raw")
+    os.makedirs(src)
+    # A source folder that lacks the lap stream.
+    for stream in ("car_telemetry", "car_motion", "car_setups", "session_packets", "participants"):
+        shutil.copy(f"{sf0001}/{stream}.parquet", os.path.join(src, f"{stream}.parquet"))
+    out = os.path.join(workdir, "out")
+    status = main(["compact", "--source", src, "--target-root", out, "--as-of", "2024-11-08"], spark=spark)
+    captured = capsys.readouterr()
+    assert status == 1 and "laps: failed" in captured.err
+    assert {line.split("\t")[0] for line in captured.out.splitlines()} == {"telemetry", "motion", "car_setup", "session"}
