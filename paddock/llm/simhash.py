@@ -183,6 +183,16 @@ def near_duplicates(docs: DataFrame, distance: int = 4, shingle: int = 4, id_col
     return hashed.join(named, "fingerprint").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, distance: int = 4, shingle: int = 4) -> DataFrame:
+    """The row with the smallest ``doc_id`` of each near-duplicate group, all columns kept.
+
+    Rows that share that id stay together; rows without an id stay where no row
+    of their group has one.
+    """
+    kept = near_duplicates(docs, distance, shingle).filter("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate texts over all documents: four-word shingles, at most four differing bits."""
     return near_duplicates(corpus_table(spark, folder, "documents"))

@@ -8,7 +8,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 #: Memory that one Python worker may use to remember encoded words.
@@ -69,17 +68,25 @@ def text_encoder(tokenizer: str) -> TextEncoder:
     return TextEncoder(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer))
 
 
-def batches_of_texts(ids: pa.Array, texts: pa.Array, characters: int = 4_000_000) -> Iterator[tuple[list, list]]:
-    """Cut an Arrow batch into runs of rows with a bounded amount of text."""
+def runs_of_texts(texts: list[str | None], characters: int = 2_000_000) -> Iterator[list[str | None]]:
+    """Cut a list of texts into runs that hold a bounded amount of text (or one longer text)."""
     start, size = 0, 0
-    sizes = pc.binary_length(texts).fill_null(0).to_pylist()
-    for i, n in enumerate(sizes):
+    for i, text in enumerate(texts):
+        n = len(text or "")
         if i > start and size + n > characters:
-            yield ids[start:i].to_pylist(), texts[start:i].to_pylist()
+            yield texts[start:i]
             start, size = i, 0
         size += n
-    if len(sizes) > start:
-        yield ids[start:].to_pylist(), texts[start:].to_pylist()
+    if len(texts) > start:
+        yield texts[start:]
+
+
+def batches_of_texts(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[list, list[str | None]]]:
+    """The rows of an Arrow batch in runs of bounded text (see :func:`runs_of_texts`)."""
+    start = 0
+    for run in runs_of_texts(texts.to_pylist()):
+        yield ids[start : start + len(run)].to_pylist(), run
+        start += len(run)
 
 
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
