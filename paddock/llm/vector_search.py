@@ -1,10 +1,10 @@
 """Exact top-k search by inner product over an impact-ordered index.
 
-Vectors are split into blocks. A block keeps, for every dimension, its vectors
-in order of their value there. A query adds up contributions level by level,
-the largest first in all dimensions. What a vector can still gain is bounded by
-the next contribution of each dimension, so the search of a block stops as soon
-as few vectors can reach the k best; these are scored exactly.
+Vectors are split into blocks. A block keeps posting segments: the vectors that
+share a value in a dimension, and so add the same to a query's scores. A query
+processes segments by descending impact. What a vector can still gain is
+bounded by the largest segment left in each dimension, so the search of a block
+stops once few vectors can reach the k best; these are scored exactly.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from paddock.llm.tables import corpus_table, stored
 
-LEVELS = 8
+#: Least impact of the segments processed before each stop test, as a share of the highest impact.
+LEVELS = np.array([0.3, 0.1, 0.03, 0.0])
 
 
 def whole_numbers(vector: Column, scale: int = 256) -> Column:
@@ -33,36 +34,36 @@ def usable(vector: Column) -> Column:
 
 
 class ImpactIndex:
-    """Vectors of one block, ordered by value in every dimension."""
+    """Posting segments of one block: per dimension and value, the vectors that hold the value there."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable").T
-        self.values = np.sort(vectors, axis=0).T
+        self.members = np.argsort(vectors, axis=0, kind="stable").T.ravel()
+        values = np.sort(vectors, axis=0).T
+        changes = np.ones(values.shape, bool)
+        changes[:, 1:] = values[:, 1:] != values[:, :-1]
+        self.starts = np.flatnonzero(changes)
+        self.sizes = np.diff(np.append(self.starts, values.size))
+        self.dims, self.values = self.starts // len(ids), values.ravel()[self.starts]
+        self.first_of_dim = np.searchsorted(self.dims, np.arange(len(values)))
 
     def best(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
         """(vec_id, score) of the ``k`` best vectors with another id, ties to the smaller id."""
-        own = self.ids == query_id
-        ascending = query[:, None] * self.values
-        gains = np.where(query[:, None] < 0, ascending[:, ::-1], ascending)
-        gains = gains - gains[:, :1]  # from 0 up, in the direction in which they grow
-        members = np.where(query[:, None] < 0, self.order[:, ::-1], self.order)
-        dims, count = gains.shape
-        reached, total = np.full(dims, count), np.zeros(count)
-        possible = ~own
-        for level in range(LEVELS - 1, -1, -1):
-            least = gains[:, -1].max(initial=0) * level / LEVELS
-            down_to = np.minimum(reached, (gains < least).sum(axis=1)) if level else np.zeros(dims, np.int64)
-            segment = (np.arange(count) >= down_to[:, None]) & (np.arange(count) < reached[:, None])
-            total += np.bincount(members[segment], gains[segment], count)
-            reached = down_to
-            left = np.where(reached > 0, gains[np.arange(dims), np.maximum(reached - 1, 0)], 0).sum()
-            others = total[~own]
-            if len(others) <= k:
-                break
-            possible = ~own & (total + left >= np.partition(others, -k)[-k])
-            if possible.sum() <= 8 * k:
-                break
+        possible = self.ids != query_id
+        others = possible.copy()
+        if len(self.starts) and others.sum() > k:
+            impact = query[self.dims] * self.values
+            impact -= np.minimum.reduceat(impact, self.first_of_dim)[self.dims]  # from 0 up in every dimension
+            total, above = np.zeros(len(self.ids)), impact.max() + 1
+            for least in (above * LEVELS).astype(np.int64):
+                segments = np.flatnonzero((impact >= least) & (impact < above))
+                sizes, above = self.sizes[segments], least
+                places = np.arange(sizes.sum()) + np.repeat(self.starts[segments] - np.cumsum(sizes) + sizes, sizes)
+                total += np.bincount(self.members[places], np.repeat(impact[segments], sizes), len(total))
+                left = np.maximum.reduceat(np.where(impact < least, impact, 0), self.first_of_dim).sum()
+                possible = others & (total + left >= np.partition(total[others], -k)[-k])
+                if possible.sum() <= 8 * k:
+                    break
         rows = possible.nonzero()[0]
         scores = self.vectors[rows] @ query
         first = np.lexsort((self.ids[rows], -scores))[:k]
