@@ -1,6 +1,6 @@
 """Toxic texts by class-conditional Kneser-Ney models over character sequences.
 
-Sequences of up to six characters are counted in toxic and in ordinary texts.
+Sequences of up to five characters are counted in toxic and in ordinary texts.
 Each model discounts its counts and backs off to shorter sequences; both end at
 the same character pairs, counted over every document, so that what neither
 class has seen weighs alike on both sides. A text's score compares its two
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paddock.llm.tables import corpus_table, stored
 from paddock.llm.tokens import batches_of_texts, runs_of_texts
 
-ORDER = 6
+ORDER = 5
 CHAR_BITS = 10
 DISCOUNT = 0.75
 #: Characters in the stretch whose mean is compared beside the whole text's.
@@ -33,7 +33,7 @@ LABELLED_TEXTS = 30_000
 def sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """All character sequences of the texts as packed integers, and where each text's begin.
 
-    Letters are in lower case, white space is one space, and six spaces go
+    Letters are in lower case, white space is one space, and five spaces go
     before each text, so that even an empty one has a sequence.
     """
     clean = [" " * ORDER + " ".join((text or "").lower().split()) + " " for text in texts]
@@ -132,7 +132,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Col
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
     counted = texts.select(F.when(~F.col("weighing"), F.col("toxic")).cast("int").alias("toxic"), "text").mapInArrow(_count, "gram long, toxic long, ordinary long")
     counts = stored(counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "sequence-counts")
-    seen = counts.filter("toxic + ordinary > 0").orderBy("gram").toPandas()
+    seen = counts.filter("toxic + ordinary > 0").selectExpr("gram", "CAST(toxic AS INT)", "CAST(ordinary AS INT)").orderBy("gram").toPandas()
     pairs = counts.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 2 * CHAR_BITS) - 1)).alias("pair")).count().toPandas()
     models = docs.sparkSession.sparkContext.broadcast(
         ClassModels(seen["gram"].to_numpy(), seen[["toxic", "ordinary"]].to_numpy(), pairs["pair"].to_numpy(), pairs["count"].to_numpy())
