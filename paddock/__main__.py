@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--as-of", type=dt.date.fromisoformat, default=None, help="run day (default: today)")
     compact.add_argument("--default-start", type=dt.date.fromisoformat, default=DEFAULT_START)
     compact.add_argument("--days-per-commit", type=int, default=None)
-    compact.add_argument("--format", default="parquet", help="file format of folder targets")
+    compact.add_argument("--format", default="parquet", help="format of new tables, such as parquet or iceberg")
     return parser
 
 
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     specs = [c for c in ALL_COMPACTIONS if not args.only or c.name in args.only]
     targets = {
         c.name: (
-            Target(table=f"{args.database}.{c.name}")
+            Target(table=f"{args.database}.{c.name}", format=args.format)
             if args.database
             else Target(path=join_path(args.target_root, c.name), format=args.format)
         )

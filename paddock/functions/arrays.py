@@ -1,58 +1,24 @@
-"""Flattening of positional arrays into named columns.
+"""Per-wheel arrays as named columns and as rows.
 
-A flatten rule names an array column and the suffix of each position; element
-``i`` (0-based) becomes the column ``name + suffixes[i]``. Missing elements and
-NULL arrays give NULL (``get`` never raises), and extra elements are ignored.
+Motion packets store one value per wheel, in the order of ``WHEELS``. Where an
+array is NULL or too short the value is NULL; further elements are ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from paddock.schemas import MOTION_ARRAYS, WHEELS
 
 
-@dataclass(frozen=True)
-class FlattenRule:
-    """One array column and the suffixes of its positions."""
+def wheel_columns(arrays: Iterable[str] = MOTION_ARRAYS) -> list[Column]:
+    """One column per array and wheel, such as ``wheelSpeedRL``."""
+    return [F.get(name, F.lit(place)).alias(f"{name}{wheel}") for name in arrays for place, wheel in enumerate(WHEELS)]
 
-    name: str
-    suffixes: tuple[str, ...]
 
-    def output_names(self) -> list[str]:
-        return [self.name + suffix for suffix in self.suffixes]
-
-
-def flatten_array(column: str | Column, rule: FlattenRule) -> list[Column]:
-    """Columns for the positions of one array, named by the rule."""
-    arr = F.col(column) if isinstance(column, str) else column
-    return [F.get(arr, i).alias(out) for i, out in enumerate(rule.output_names())]
-
-
-def flatten_arrays(rules: Sequence[FlattenRule]) -> list[Column]:
-    """Columns for every rule, in rule order then position order."""
-    out: list[Column] = []
-    for rule in rules:
-        out.extend(flatten_array(rule.name, rule))
-    return out
-
-
-def wheel_rules(arrays: Sequence[str] = MOTION_ARRAYS) -> list[FlattenRule]:
-    """Rules that split per-wheel arrays into RL, RR, FL, FR columns."""
-    return [FlattenRule(name, WHEELS) for name in arrays]
-
-
-def select_flattened(df: DataFrame, keep: Sequence[str], rules: Sequence[FlattenRule]) -> DataFrame:
-    """Keep the listed columns, then append the flattened array columns, in one projection."""
-    return df.select(*[F.col(c) for c in keep], *flatten_arrays(rules))
-
-
-def wheel_values(array_col: str) -> Column:
-    """Per-wheel (wheel, value) structs of the first four elements, for exploding."""
-    return F.array(
-        *[F.struct(F.lit(w).alias("wheel"), F.get(F.col(array_col), i).alias("value")) for i, w in enumerate(WHEELS)]
-    )
+def wheel_values(array: str) -> Column:
+    """The array's (wheel, value) pairs, for exploding into one row per wheel."""
+    return F.array(*[F.struct(F.lit(wheel).alias("wheel"), F.get(array, F.lit(place)).alias("value")) for place, wheel in enumerate(WHEELS)])

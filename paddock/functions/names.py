@@ -67,7 +67,7 @@ def with_canonical_names(df: DataFrame, name_col: str = "name", out_col: str = "
         .distinct()
         .select(name_col, canonical_name(name_col).alias(out_col))
     )
-    return attach(df, names, [name_col], "left")
+    return df.join(names, name_col, "left")
 
 
 def canonical_name_sql(col: str) -> str:

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.arrays import FlattenRule, flatten_array as flatten_one
+from paddock.functions.arrays import wheel_columns
 from paddock.functions.dates import VALID_DAY_SQL, day_equals, day_range, event_date, parse_day
 from paddock.operators.aggregates import agg_first_per_key as first_per_key
 from paddock.operators.aggregates import agg_max_per_key as max_per_key
@@ -81,19 +81,18 @@ SCAN_CATALOG_TABLE_SQL = "SELECT * FROM lap_data"
 def sink_partitioned_append(
     spark: SparkSession,
     source_dir: str,
-    first=(dt.date(2024, 9, 19), dt.date(2024, 9, 28)),
-    second=(dt.date(2024, 9, 29), dt.date(2024, 10, 8)),
+    split: dt.date = dt.date(2024, 9, 29),
 ) -> DataFrame:
-    """Append two day ranges of telemetry to a day-partitioned table, one after the other; read it back."""
+    """Append all valid days of telemetry to a day-partitioned table, those from ``split`` on second; read it back."""
     target = Target(path=join_path(new_run_dir(spark, "append"), "telemetry"))
     frames = read_streams(spark, source_dir, TELEMETRY.streams)
-    for lo, hi in (first, second):
+    for lo, hi in ((dt.date(1970, 1, 1), split - dt.timedelta(days=1)), (split, dt.date(2999, 12, 31))):
         append_days(load_days(spark, TELEMETRY, source_dir, lo, hi, frames), target, TELEMETRY.sort_within)
     return read_compacted(spark, target, TELEMETRY.columns)
 
 
 SINK_PARTITIONED_APPEND_SQL = (
-    f"SELECT {_TEL} FROM car_telemetry WHERE {VALID_DAY_SQL} BETWEEN DATE '2024-09-19' AND DATE '2024-10-08'"
+    f"SELECT {_TEL} FROM car_telemetry WHERE {VALID_DAY_SQL} IS NOT NULL"
 )
 
 
@@ -178,7 +177,7 @@ SORT_BY_SESSION_TIME_SQL = PROJECT_COLUMNS_SQL
 def flatten_array(spark: SparkSession, source_dir: str) -> DataFrame:
     """The wheel-speed array of every motion packet as four wheel columns."""
     motion = read_packets(spark, source_dir, "car_motion")
-    return motion.select("sessionUID", "frameIdentifier", *flatten_one("wheelSpeed", FlattenRule("wheelSpeed", WHEELS)))
+    return motion.select("sessionUID", "frameIdentifier", *wheel_columns(["wheelSpeed"]))
 
 
 FLATTEN_ARRAY_SQL = (

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paddock.functions.arrays import select_flattened, wheel_rules
+from paddock.functions.arrays import wheel_columns
 from paddock.functions.dates import VALID_DAY_SQL, day_range, event_date, parse_day
 from paddock.operators.aggregates import agg_first_per_key, agg_max_per_key, join_on_keys
 from paddock.operators.rows import earliest_per_key, project_columns
@@ -45,7 +45,7 @@ from paddock.schemas import (
     TELEMETRY_COLUMNS,
 )
 from paddock.session import join_path, new_run_dir
-from paddock.sinks.tables import Target, append_days, last_stored_day, read_target
+from paddock.sinks.tables import Target, committed_through, last_stored_day, read_target, record_commit, replace_days
 from paddock.sources.packets import read_streams
 
 # First day loaded into an empty target.
@@ -69,7 +69,7 @@ def laps_transform(frames: dict[str, DataFrame]) -> DataFrame:
 
 def motion_transform(frames: dict[str, DataFrame]) -> DataFrame:
     """Motion scalars plus the five per-wheel arrays as twenty wheel columns."""
-    return select_flattened(frames["car_motion"], HEADER + MOTION_SCALARS + DATE_COLS, wheel_rules())
+    return frames["car_motion"].select(*HEADER, *MOTION_SCALARS, *DATE_COLS, *wheel_columns())
 
 
 SETUP_KEY = tuple(c for c in SETUP_COLUMNS if c not in ("sessionTime", "frameIdentifier"))
@@ -129,9 +129,15 @@ ALL_COMPACTIONS = (TELEMETRY, LAPS, MOTION, CAR_SETUP, SESSION)
 
 
 def resume_day(spark: SparkSession, target: Target, default_start: dt.date = DEFAULT_START) -> dt.date:
-    """The day after the target's last stored day, or ``default_start`` if it has none."""
-    last = last_stored_day(spark, target)
-    return last + dt.timedelta(days=1) if last is not None else default_start
+    """The day after the target's last completely stored day, or ``default_start`` if it has none.
+
+    Days beyond the last recorded commit may be stored in part, by a run that
+    died while publishing; they are loaded again.
+    """
+    last, committed = last_stored_day(spark, target), committed_through(spark, target)
+    if last is None:
+        return default_start
+    return min(last, committed or last) + dt.timedelta(days=1)
 
 
 def pending_range(
@@ -192,7 +198,10 @@ def run_incremental(
     on_commit: Callable[[dt.date, dt.date], None] | None = None,
     frames: dict[str, DataFrame] | None = None,
 ) -> RunResult:
-    """Load every pending day of one compaction and append it to the target.
+    """Load every pending day of one compaction into the target.
+
+    Each batch replaces its days and is then recorded, so a run may die at any
+    moment: the next one loads again whatever was not recorded.
 
     ``on_commit`` is called after each committed batch; an exception raised
     there stops the run with the earlier batches kept, exactly like a job
@@ -205,8 +214,11 @@ def run_incremental(
         return result
     # One listing of the raw files serves every commit batch of this run.
     frames = frames if frames is not None else read_streams(spark, source_dir, spec.streams)
+    if committed_through(spark, target) is None:  # so that a first batch that dies is not taken for stored
+        record_commit(spark, target, span[0] - dt.timedelta(days=1))
     for lo, hi in day_batches(span[0], span[1], days_per_commit):
-        append_days(load_days(spark, spec, source_dir, lo, hi, frames), target, spec.sort_within)
+        replace_days(load_days(spark, spec, source_dir, lo, hi, frames), target, spec.sort_within)
+        record_commit(spark, target, hi)
         result.committed.append((lo, hi))
         if on_commit is not None:
             on_commit(lo, hi)

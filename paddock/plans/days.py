@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.arrays import flatten_arrays, wheel_rules
+from paddock.functions.arrays import wheel_columns
 from paddock.functions.dates import VALID_DAY_SQL, date_text, day_equals, event_date, parse_day
 from paddock.plans.compaction import DEFAULT_AS_OF, DEFAULT_START, LAPS, run_incremental
 from paddock.schemas import STREAMS, TELEMETRY_COLUMNS
@@ -102,7 +102,7 @@ def number_in_order(df: DataFrame, order: list[str]) -> DataFrame:
     offsets = sizes.select("__pid", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__offset"))
     local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
     return (
-        tagged.join(F.broadcast(offsets), "__pid")
+        tagged.join(offsets, "__pid")
         .withColumn("position", (F.col("__offset") + local + 1).cast("bigint"))
         .drop("__pid", "__mid", "__offset")
     )
@@ -134,7 +134,7 @@ FROM car_telemetry WHERE year = 2024 AND month = 9 AND day = 28
 def flatten_wheel_arrays(spark, source_dir) -> DataFrame:
     """Every motion packet with its five wheel arrays as twenty named columns (map-only)."""
     motion = read_packets(spark, source_dir, "car_motion")
-    return motion.select("sessionUID", "frameIdentifier", "ingestTime", *flatten_arrays(wheel_rules()))
+    return motion.select("sessionUID", "frameIdentifier", "ingestTime", *wheel_columns())
 
 
 FLATTEN_WHEEL_ARRAYS_SQL = "SELECT sessionUID, frameIdentifier, ingestTime, " + ", ".join(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +23,7 @@ from paddock.operators.ordered import asof_join
 from paddock.plans.laps import completed_laps, stints_and_pit_stops
 from paddock.plans.motion import clean_motion
 from paddock.plans.telemetry import driving_style_summary, lap_events, telemetry_lap_stats
+from paddock.session import materialize
 from paddock.sources.packets import read_packets
 
 HELD_OUT_FRACTION = 0.2
@@ -96,6 +97,14 @@ def _fill(df: DataFrame, cols) -> DataFrame:
     return df.fillna(0.0, subset=list(cols))
 
 
+def track_encoder() -> list:
+    """Stages that turn any ``track_id``, unknown (-1) and NULL ones included, into a vector."""
+    return [
+        StringIndexer(inputCol="track_id", outputCol="track_index", handleInvalid="keep"),
+        OneHotEncoder(inputCols=["track_index"], outputCols=["track_vec"], handleInvalid="keep"),
+    ]
+
+
 def lap_time_regression(spark: SparkSession, source_dir: str, num_trees: int = 40, seed: int = 11) -> DataFrame:
     """Predict each completed lap's time from telemetry profile, track, weather and setup.
 
@@ -103,9 +112,7 @@ def lap_time_regression(spark: SparkSession, source_dir: str, num_trees: int = 4
     scored and flagged ``held_out`` when its session was not used for
     training.
     """
-    laps = completed_laps(spark, source_dir).where(
-        (F.col("invalid") == F.lit(False)) & F.col("lap_time_ms").isNotNull()
-    ).select("sessionUID", "lap_number", "lap_time_ms")
+    laps = completed_laps(spark, source_dir).select("sessionUID", "lap_number", "lap_time_ms", "invalid")
     stats = relative_lap_features(telemetry_lap_stats(spark, source_dir))
     attrs = read_packets(spark, source_dir, "session_packets").where(F.col("sessionUID").isNotNull()).groupBy(
         "sessionUID"
@@ -113,21 +120,21 @@ def lap_time_regression(spark: SparkSession, source_dir: str, num_trees: int = 4
     setup = setup_at_lap_start(spark, source_dir)
     rows = (
         laps.join(stats, ["sessionUID", "lap_number"])
-        .join(attrs, "sessionUID")
+        .join(attrs, "sessionUID", "left")
         .join(setup, ["sessionUID", "lap_number"], "left")
-        .where(F.col("track_id").isNotNull())
     )
     # Distance over mean speed: the time the lap would take at its average pace.
     rows = rows.withColumn("pace_ms", F.try_divide(F.col("track_m") * 3600.0, F.col("mean_speed")))
     feats = [*TELEMETRY_FEATURES, *RELATIVE_FEATURES, "pace_ms", "track_m", "weather", *SETUP_FEATURES]
     rows = _fill(rows.withColumn("weather", F.col("weather").cast("double")), feats)
-    rows = rows.withColumn("held_out", held_out()).withColumn("label", F.col("lap_time_ms").cast("double"))
+    rows = materialize(rows.withColumn("held_out", held_out()).withColumn("label", F.col("lap_time_ms").cast("double")))
     pipeline = Pipeline(stages=[
-        OneHotEncoder(inputCols=["track_id"], outputCols=["track_vec"], handleInvalid="keep"),
+        *track_encoder(),
         VectorAssembler(inputCols=[*feats, "track_vec"], outputCol="features", handleInvalid="keep"),
         RandomForestRegressor(numTrees=num_trees, maxDepth=8, seed=seed, labelCol="label"),
     ])
-    model = pipeline.fit(rows.where(~F.col("held_out")))
+    usable = ~F.col("held_out") & ~F.coalesce("invalid", F.lit(True)) & F.col("label").isNotNull()
+    model = pipeline.fit(rows.where(usable))
     scored = model.transform(rows)
     return scored.select(
         "sessionUID", "lap_number", "track_id", "lap_time_ms", F.col("prediction").alias("predicted_ms"), "held_out"
@@ -148,6 +155,7 @@ def invalid_lap_classifier(spark: SparkSession, source_dir: str, num_trees: int
     rows = laps.join(stats, ["sessionUID", "lap_number"]).join(motion, ["sessionUID", "lap_number"], "left")
     feats = [*TELEMETRY_FEATURES, *RELATIVE_FEATURES, "max_lateral_g", "max_wheel_slip", "mean_vertical_g"]
     rows = _fill(rows, feats).withColumn("held_out", held_out()).withColumn("label", F.col("invalid").cast("double"))
+    rows = materialize(rows)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep"),
         RandomForestClassifier(numTrees=num_trees, maxDepth=6, seed=seed, labelCol="label"),
@@ -168,7 +176,7 @@ STYLE_FEATURES = ("full_throttle_share", "brake_share", "mean_speed", "max_speed
 def driver_style_clustering(spark: SparkSession, source_dir: str, k: int = 4, seed: int = 5) -> DataFrame:
     """Group sessions into ``k`` driving styles by k-means on standardised style profiles."""
     profiles = driving_style_summary(spark, source_dir)
-    rows = _fill(profiles.withColumn("max_speed", F.col("max_speed").cast("double")), STYLE_FEATURES)
+    rows = materialize(_fill(profiles.withColumn("max_speed", F.col("max_speed").cast("double")), STYLE_FEATURES))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(STYLE_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -199,7 +207,7 @@ def stint_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def fit_stint_model(train: DataFrame, num_trees: int = 40, seed: int = 17):
     """A forest predicting a stint's length in laps from track, race length, stint number, start and fuel."""
     pipeline = Pipeline(stages=[
-        OneHotEncoder(inputCols=["track_id"], outputCols=["track_vec"], handleInvalid="keep"),
+        *track_encoder(),
         VectorAssembler(inputCols=[*STINT_FEATURES, "track_vec"], outputCol="features", handleInvalid="keep"),
         RandomForestRegressor(numTrees=num_trees, maxDepth=6, seed=seed, labelCol="label"),
     ])
@@ -214,7 +222,7 @@ def pit_window_forecast(spark: SparkSession, source_dir: str, num_trees: int = 4
     forecast pit lap: its first lap plus the predicted length, never earlier
     than the lap after the laps already driven.
     """
-    rows = stint_rows(spark, source_dir)
+    rows = materialize(stint_rows(spark, source_dir))
     model = fit_stint_model(rows.where(F.col("ends_in_pit") & ~held_out()), num_trees, seed)
     w = F.max("stint_number").over(Window.partitionBy("sessionUID"))
     open_stints = rows.withColumn("last_stint", F.col("stint_number") == w).where(

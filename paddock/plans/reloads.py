@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.dates import VALID_DAY_SQL, event_date, ntz_literal, parse_day
+from paddock.functions.dates import VALID_DAY_SQL, day_equals, event_date, ntz_literal, parse_day
 from paddock.plans.compaction import (
     DEFAULT_AS_OF,
     DEFAULT_START,
@@ -32,7 +34,8 @@ from paddock.sources.packets import read_packets, read_streams
 
 
 def _days_filter(days: Sequence[dt.date]):
-    return event_date().isin([F.lit(d) for d in days])
+    """Rows of the given days, by plain comparisons that reach the scan."""
+    return reduce(or_, [day_equals(day) for day in days], F.lit(False))
 
 
 def recompute_days(

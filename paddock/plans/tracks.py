@@ -7,13 +7,14 @@ bins along the lap) before any step that gathers a whole track.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from paddock.operators.joins import attach
 from paddock.operators.ordered import asof_join
 from paddock.plans.motion import clean_motion
 from paddock.plans.sessions import session_attributes
@@ -40,7 +41,7 @@ def telemetry_anomaly_detection(
     mot = clean_motion(spark, source_dir).select("sessionUID", "frameIdentifier", "gForceLateral", "gForceLongitudinal")
     frames = tel.join(mot, ["sessionUID", "frameIdentifier"], "left").where(F.col("speed").isNotNull())
     tracks = session_attributes(spark, source_dir).select("sessionUID", "track_id").where(F.col("track_id").isNotNull())
-    rows = attach(frames, tracks, ["sessionUID"]).withColumn(
+    rows = frames.join(tracks, "sessionUID").withColumn(
         "speed_bucket", (F.floor(F.col("speed") / bucket_kmh) * bucket_kmh).cast("int")
     )
     scored = zscore_scores(rows, ["track_id", "speed_bucket"], ANOMALY_FEATURES)
@@ -61,7 +62,7 @@ def zscore_scores(rows: DataFrame, key: list[str], features) -> DataFrame:
         *[F.avg(c).alias(f"{c}_mu") for c in features],
         *[F.stddev_pop(c).alias(f"{c}_sd") for c in features],
     )
-    joined = rows.join(F.broadcast(stats), key)
+    joined = rows.join(stats, key)
     z = [F.when(F.col(f"{c}_sd") > 0, F.abs(F.col(c) - F.col(f"{c}_mu")) / F.col(f"{c}_sd")) for c in features]
     score = F.greatest(*[F.coalesce(e, F.lit(0.0)) for e in z])
     return joined.withColumn("score", score).drop(*[f"{c}_mu" for c in features], *[f"{c}_sd" for c in features])
@@ -129,7 +130,7 @@ def corner_detection_clustering(
         F.col("worldPositionX").isNotNull() & F.col("worldPositionZ").isNotNull()
     )
     tracks = session_attributes(spark, source_dir).select("sessionUID", "track_id").where(F.col("track_id").isNotNull())
-    starts = attach(starts, tracks, ["sessionUID"])
+    starts = starts.join(tracks, "sessionUID")
     cells = starts.groupBy(
         "track_id",
         F.floor(F.col("worldPositionX") / cell_m).alias("cx"),
@@ -150,18 +151,14 @@ def racing_line_reference(
     spark: SparkSession,
     source_dir: str,
     bin_m: float = 10.0,
-    max_iterations: int = 50,
     tolerance_m: float = 1.0,
 ) -> DataFrame:
     """Each track's reference line: positions averaged over laps aligned by lap distance, refined until stable.
 
     Motion samples take the lap distance of the latest lap packet at their
     frame (as-of join) and are averaged per (lap, distance bin), so each lap
-    contributes one point per bin. The reference starts as the plain mean
-    over laps; each iteration down-weights laps far from the current line
-    (weight 1 / (1 + (d / median d)^2), with d a lap's mean distance to the
-    line) and re-averages, until no point moves more than ``tolerance_m``.
-    Each iteration's line is checkpointed to cut the lineage.
+    contributes one point per bin. :func:`refine_line` then averages the laps,
+    weighting unusual ones down, until no point moves more than ``tolerance_m``.
     """
     checkpoint_root(spark)
     laps = read_packets(spark, source_dir, "lap_data").where(
@@ -176,7 +173,7 @@ def racing_line_reference(
     tagged = tagged.where(F.col("lap.currentLapNum").isNotNull() & (F.col("lap.lapDistance") >= 0))
     tracks = session_attributes(spark, source_dir).select("sessionUID", "track_id").where(F.col("track_id").isNotNull())
     points = (
-        attach(tagged, tracks, ["sessionUID"])
+        tagged.join(tracks, "sessionUID")
         .groupBy(
             "track_id", "sessionUID", F.col("lap.currentLapNum").alias("lap"),
             (F.floor(F.col("lap.lapDistance") / bin_m) * bin_m).alias("distance_m"),
@@ -184,53 +181,43 @@ def racing_line_reference(
         .agg(F.avg("worldPositionX").alias("px"), F.avg("worldPositionZ").alias("pz"))
         .checkpoint(eager=True)
     )
-    return refine_line(points, max_iterations, tolerance_m)
+    return refine_line(points, tolerance_m)
 
 
-def refine_line(points: DataFrame, max_iterations: int = 50, tolerance_m: float = 1.0) -> DataFrame:
-    """Iteratively re-weighted mean line over lap points (track_id, sessionUID, lap, distance_m, px, pz).
+def refine_line(points: DataFrame, tolerance_m: float = 1.0) -> DataFrame:
+    """The mean line of each track over its laps, with unusual laps weighted down until it is stable.
 
-    Starts from the plain mean per (track, distance bin); each iteration
-    weights every lap by 1 / (1 + (d / s)^2), d being the lap's mean distance
-    to the current line and s the track's median of d against the plain mean
-    (fixed, so the iteration settles), and stops once no point moves more than
-    ``tolerance_m`` (or after ``max_iterations``; 0 returns the plain mean).
+    ``points`` has (track_id, sessionUID, lap, distance_m, px, pz). Each round
+    weights a lap by 1 / (1 + D / s), where D is its mean squared distance to the
+    current line and s the track's median of D against the plain mean, and
+    averages again. No round can raise the sum of n log(1 + D / s) over laps of
+    n points, so the moves die out; a track is done when none of its points
+    moves by ``tolerance_m`` or more, and later rounds leave it out.
     """
     checkpoint_root(points.sparkSession)
-    key = ["track_id", "distance_m"]
-    line = points.groupBy(*key).agg(F.avg("px").alias("x"), F.avg("pz").alias("z"), F.count(F.lit(1)).alias("laps"))
-    line = line.checkpoint(eager=True)
-
-    def lap_distances(current: DataFrame) -> DataFrame:
-        # The line holds one row per track and distance bin: bounded by track length, safe to broadcast.
-        near = points.join(F.broadcast(current.select(*key, "x", "z")), key)
-        dist = near.withColumn("d", F.sqrt((F.col("px") - F.col("x")) ** 2 + (F.col("pz") - F.col("z")) ** 2))
-        return dist.groupBy("track_id", "sessionUID", "lap").agg(F.avg("d").alias("lap_d"))
-
-    # The scale is fixed from the plain mean line, so the re-weighting settles.
-    scale = materialize(
-        lap_distances(line).groupBy("track_id").agg(F.percentile_approx("lap_d", 0.5).alias("med"))
-    )
-    iterations = 0
-    converged = max_iterations == 0
-    for step in range(1, max_iterations + 1):
-        iterations = step
-        per_lap = lap_distances(line)
-        weights = per_lap.join(F.broadcast(scale), "track_id").select(
-            "track_id", "sessionUID", "lap",
-            (1.0 / (1.0 + F.pow(F.try_divide(F.col("lap_d"), F.col("med")), 2))).alias("w"),
-        )
-        weighted = points.join(weights, ["track_id", "sessionUID", "lap"]).withColumn("w", F.coalesce("w", F.lit(1.0)))
-        new_line = weighted.groupBy(*key).agg(
-            (F.sum(F.col("w") * F.col("px")) / F.sum("w")).alias("x"),
-            (F.sum(F.col("w") * F.col("pz")) / F.sum("w")).alias("z"),
-            F.count(F.lit(1)).alias("laps"),
-        ).checkpoint(eager=True)
-        moved = new_line.join(line.select(*key, F.col("x").alias("ox"), F.col("z").alias("oz")), key).agg(
-            F.max(F.sqrt((F.col("x") - F.col("ox")) ** 2 + (F.col("z") - F.col("oz")) ** 2)).alias("m")
-        ).first()["m"]
-        line = new_line
-        if moved is None or moved < tolerance_m:
-            converged = True
-            break
-    return line.select(*key, "x", "z", "laps", F.lit(iterations).alias("iterations"), F.lit(converged).alias("converged"))
+    key, lap = ["track_id", "distance_m"], ["track_id", "sessionUID", "lap"]
+
+    def averaged(weighted: DataFrame) -> DataFrame:
+        mean = [(F.sum(F.col("w") * F.col(p)) / F.sum("w")).alias(x) for p, x in (("px", "x"), ("pz", "z"))]
+        return materialize(weighted.groupBy(*key).agg(*mean, F.count(F.lit(1)).alias("laps")))
+
+    def squared_distances(line: DataFrame) -> DataFrame:
+        away = (F.col("px") - F.col("x")) ** 2 + (F.col("pz") - F.col("z")) ** 2
+        return points.join(line, key).groupBy(*lap).agg(F.avg(away).alias("away"))
+
+    line = averaged(points.withColumn("w", F.lit(1.0)))
+    scale = materialize(squared_distances(line).groupBy("track_id").agg(F.percentile_approx("away", 0.5).alias("usual")))
+    done, rounds = [], 0
+    while True:
+        rounds += 1
+        share = F.coalesce(F.try_divide("away", "usual"), F.lit(0.0))
+        weights = squared_distances(line).join(scale, "track_id").select(*lap, (1 / (1 + share)).alias("w"))
+        new = averaged(points.join(weights, lap))
+        step = F.max(F.hypot(F.col("x") - F.col("old_x"), F.col("z") - F.col("old_z")))
+        old = line.select(*key, F.col("x").alias("old_x"), F.col("z").alias("old_z"))
+        moved = materialize(new.join(old, key).groupBy("track_id").agg((step >= tolerance_m).alias("moves")))
+        settled = new.join(moved.filter(~F.col("moves")), "track_id", "left_semi")
+        done.append(settled.select(*key, "x", "z", "laps", F.lit(rounds).alias("iterations"), F.lit(True).alias("converged")))
+        if moved.filter("moves").isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        line = materialize(new.join(moved.filter("moves"), "track_id", "left_semi"))

@@ -82,6 +82,28 @@ def last_stored_day(spark: SparkSession, target: Target) -> dt.date | None:
     return row["last_date"] if row else None
 
 
+def _commit_log(target: Target) -> Target:
+    """The small table beside a target that records how far its loads have finished."""
+    if target.table is not None:
+        return Target(table=f"{target.table}_commits", format=target.format)
+    return Target(path=f"{target.path.rstrip('/')}_commits", format=target.format)
+
+
+def record_commit(spark: SparkSession, target: Target, through: dt.date) -> None:
+    """Note that every day up to ``through`` is completely stored in the target."""
+    log, row = _commit_log(target), spark.range(1).select(F.lit(through).alias("through"))
+    if log.table is not None:
+        row.write.format(log.format).mode("append").saveAsTable(log.table)
+    else:
+        row.write.format(log.format).mode("append").save(log.path)
+
+
+def committed_through(spark: SparkSession, target: Target) -> dt.date | None:
+    """The last day that a finished load has recorded, or None if the target has no log."""
+    log = read_target(spark, _commit_log(target))
+    return log.agg(F.max("through")).first()[0] if log is not None else None
+
+
 def _last_listed_partition(spark: SparkSession, table: str) -> dt.date | None:
     """Greatest day among a catalog table's listed partitions (metadata only), if it lists them.
 

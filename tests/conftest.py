@@ -49,44 +49,33 @@ def duck_connection(source_dir: str):
     return con
 
 
-def _norm(v):
-    if v is None:
-        return (0, "")
-    if isinstance(v, float):
-        if math.isnan(v):
-            return (1, "nan")
-        return (1, round(v, 6) + 0.0)
-    if isinstance(v, Decimal):
-        return (1, round(float(v), 6))
-    if isinstance(v, bool):
-        return (1, int(v))
-    if isinstance(v, int):
-        return (1, float(v))
-    return (1, str(v))
-
-
-def _close(a, b) -> bool:
-    if a == b:
-        return True
-    if a[0] == 1 and b[0] == 1 and isinstance(a[1], float) and isinstance(b[1], float):
-        return math.isclose(a[1], b[1], rel_tol=1e-6, abs_tol=1e-6)
-    return False
+def _order(row) -> tuple:
+    """Rows by their exact values, then by their floats."""
+    exact = [repr(v) for v in row if not isinstance(v, (float, Decimal))]
+    return exact, [(v is not None and v == v, v if v == v else 0) for v in row if isinstance(v, (float, Decimal))]
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, (int, float, Decimal)) and isinstance(b, (int, float, Decimal)):
+        a, b = float(a), float(b)
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+    return a == b if type(a) is type(b) else str(a) == str(b)
 
 
 def assert_same_rows(df, sql: str, source_dir: str, columns: list[str] | None = None) -> int:
     """Compare a Spark result with a DuckDB query as multisets of rows (floats to ~1e-6)."""
     cols = columns or df.columns
-    got = [tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
+    got = [tuple(r[c] for c in cols) for r in df.select(*cols).collect()]
     con = duck_connection(source_dir)
     rel = con.sql(sql)
     names = rel.columns
     assert [n.lower() for n in names] == [c.lower() for c in df.columns], (names, df.columns)
     idx = [[n.lower() for n in names].index(c.lower()) for c in cols]
-    want = [tuple(_norm(row[i]) for i in idx) for row in rel.fetchall()]
+    want = [tuple(row[i] for i in idx) for row in rel.fetchall()]
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    got.sort(key=repr)
-    want.sort(key=repr)
+    got.sort(key=_order)
+    want.sort(key=_order)
     for g, w in zip(got, want):
-        if not all(_close(a, b) for a, b in zip(g, w)):
+        if not all(_same(a, b) for a, b in zip(g, w)):
             raise AssertionError(f"first differing row: spark={g} duckdb={w}")
     return len(got)

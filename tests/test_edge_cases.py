@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.functions.arrays import FlattenRule, flatten_array
+from paddock.functions.arrays import wheel_columns
 from paddock.functions.dates import date_from_parts, day_equals, day_range
 from paddock.functions.names import canonical_name, canonical_name_py
 from paddock.plans import compaction as C
@@ -47,7 +47,7 @@ def test_text_date_parts_match_the_day(spark):
 def test_flatten_pads_short_and_ignores_extra_elements(spark):
     rows = [([1.0, 2.0, 3.0, 4.0],), ([1.0, 2.0],), ([1.0, 2.0, 3.0, 4.0, 5.0],), ([],), (None,)]
     df = spark.createDataFrame(rows, "a array<double>")
-    out = df.select(*flatten_array("a", FlattenRule("a", ("RL", "RR", "FL", "FR")))).collect()
+    out = df.select(*wheel_columns(["a"])).collect()
     assert [tuple(r) for r in out] == [
         (1.0, 2.0, 3.0, 4.0), (1.0, 2.0, None, None), (1.0, 2.0, 3.0, 4.0),
         (None, None, None, None), (None, None, None, None),

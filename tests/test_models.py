@@ -91,20 +91,15 @@ def _points(spark, laps):
     return spark.createDataFrame(rows, "track_id int, sessionUID long, lap int, distance_m double, px double, pz double")
 
 
-def test_refine_line_without_iterations_is_the_plain_mean(spark):
-    points = _points(spark, [(0.0, 0.0), (2.0, 0.0), (4.0, 6.0)])
-    line = T.refine_line(points, max_iterations=0).toPandas().sort_values("distance_m")
-    pdf = points.toPandas().groupby("distance_m")[["px", "pz"]].mean().sort_index()
-    assert np.allclose(line.x.to_numpy(), pdf.px.to_numpy()) and np.allclose(line.z.to_numpy(), pdf.pz.to_numpy())
+def test_refined_line_of_evenly_spread_laps_is_the_plain_mean(spark):
+    line = T.refine_line(_points(spark, [(0.0, 0.0), (2.0, 6.0)])).toPandas().sort_values("distance_m")
+    assert np.allclose(line.x.to_numpy(), np.arange(20) + 1) and np.allclose(line.z.to_numpy(), 3)
 
 
-def test_refine_line_down_weights_an_outlier_lap_and_converges(spark):
+def test_refine_line_down_weights_an_outlier_lap_until_it_settles(spark):
     laps = [(0.0, 0.0), (0.2, 0.0), (-0.2, 0.0), (0.0, 0.1), (40.0, 40.0)]
-    points = _points(spark, laps)
-    plain = T.refine_line(points, max_iterations=0).toPandas()
-    refined = T.refine_line(points, max_iterations=25, tolerance_m=0.01).toPandas()
-    assert (refined.iterations < 25).all() and refined.converged.all()
-    assert (refined.z.abs() < plain.z.abs()).all()
+    refined = T.refine_line(_points(spark, laps), tolerance_m=0.01).toPandas()
+    assert refined.converged.all() and (refined.z.abs() < 1).all()
 
 
 def test_cell_clustering_joins_touching_cells_only(spark):
