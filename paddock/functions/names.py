@@ -56,11 +56,8 @@ def canonical_name(c: str | Column) -> Column:
 def with_canonical_names(df: DataFrame, name_col: str = "name", out_col: str = "driver") -> DataFrame:
     """Add the canonical name, computing it once per distinct raw name.
 
-    The distinct names are joined back on the raw value, broadcast only after
-    their number has been checked (see :func:`paddock.operators.joins.attach`).
+    The distinct names are joined back on the raw value.
     """
-    from paddock.operators.joins import attach
-
     names = (
         df.select(F.col(name_col))
         .where(F.col(name_col).isNotNull())
