@@ -14,17 +14,19 @@ so a chunk holds a bounded number of packets however large the table grows):
    the value carried in from the chunks before it;
 4. the carry is joined back on (session, chunk), the key the rows are already
    partitioned by, so the large side is not shuffled again.
+
+Steps 2 and 3 read only the key, order and value columns, and nothing is
+stored in between. Jobs that need totals and not the rows themselves use
+:func:`totals_with_steps`, which reads its input once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.session import materialize
-
 # Chunk widths: packets arrive at a bounded rate, so these bound a chunk's rows.
 FRAME_CHUNK = 1 << 15
 SECONDS_CHUNK = 600.0
@@ -51,18 +53,13 @@ def with_previous(
     values: Sequence[str],
     chunk: Column,
     out: str = "prev",
-    reuse_input: bool = True,
 ) -> DataFrame:
     """Add ``out``: a struct of ``values`` from the previous row in ``order`` within ``part``.
 
     NULL for each partition's first row. ``order`` should be a total order
-    (ascending, NULLs first) and ``chunk`` must not decrease along it. The
-    input is read twice (rows and chunk summaries); with ``reuse_input`` it is
-    materialised once first.
+    (ascending, NULLs first) and ``chunk`` must not decrease along it.
     """
     base = df.withColumn("__chunk", chunk)
-    if reuse_input:
-        base = materialize(base)
     row = F.struct(*[F.col(v) for v in values])
     w = Window.partitionBy(*part, "__chunk").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     lagged = base.withColumn("__lag", F.lag(row).over(w))
@@ -82,17 +79,13 @@ def forward_fill(
     value: Column,
     chunk: Column,
     out: str,
-    reuse_input: bool = True,
 ) -> DataFrame:
     """Add ``out``: the last non-NULL ``value`` at or before each row in ``order`` within ``part``.
 
     ``value`` may be a struct, so a carried record keeps its own NULL fields.
-    The input is read twice; with ``reuse_input`` it is materialised once first.
     """
     order_cols = _cols(order)
     base = df.withColumn("__chunk", chunk).withColumn("__val", value)
-    if reuse_input:
-        base = materialize(base)
     w = (
         Window.partitionBy(*part, "__chunk")
         .orderBy(*[c.asc_nulls_first() for c in order_cols])
@@ -145,7 +138,6 @@ def number_within(
     order: Sequence[str],
     chunk: Column,
     out: str = "n",
-    reuse_input: bool = True,
 ) -> DataFrame:
     """Add ``out``: the 1-based place of each row in ``order`` within ``part``, without a per-part window.
 
@@ -154,8 +146,6 @@ def number_within(
     ``order`` must be a total order and ``chunk`` must not decrease along it.
     """
     base = df.withColumn("__chunk", chunk)
-    if reuse_input:
-        base = materialize(base)
     w = Window.partitionBy(*part, "__chunk").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = base.withColumn("__local", F.row_number().over(w))
     sizes = base.groupBy(*part, "__chunk").agg(F.count(F.lit(1)).alias("__size"))
@@ -165,3 +155,38 @@ def number_within(
     return joined.withColumn(out, (F.col("__offset") + F.col("__local")).cast("int")).drop(
         "__chunk", "__local", "__offset"
     )
+
+
+def totals_with_steps(
+    df: DataFrame,
+    part: Sequence[str],
+    order: str,
+    value: Column,
+    step: Callable[[Column, Column], Column],
+    chunk: Column,
+    sums: Mapping[str, Column],
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Per ``part``: the sum of ``step(previous, current)`` as ``steps``, with other sums and maxima.
+
+    Steps lead from each non-NULL ``value`` to the next one in ``order``. They
+    are summed within chunks; the steps between chunks come from each chunk's
+    first and last value. The input is read once.
+    """
+    maxima = maxima or {}
+    named = [c.alias(name) for name, c in {**sums, **maxima}.items()]
+    rows = df.select(*part, F.col(order).alias("__at"), chunk.alias("__chunk"), value.alias("__value"), *named)
+    earlier = Window.partitionBy(*part, "__chunk").orderBy("__at").rowsBetween(Window.unboundedPreceding, -1)
+    stepped = rows.withColumn("__step", step(F.last("__value", ignorenulls=True).over(earlier), F.col("__value")))
+    known_at = F.when(F.col("__value").isNotNull(), F.col("__at"))
+    totals = [F.sum(name).alias(name) for name in sums] + [F.max(name).alias(name) for name in maxima]
+    chunks = stepped.groupBy(*part, "__chunk").agg(
+        F.sum("__step").alias("__within"),
+        F.min_by("__value", known_at).alias("__first"),
+        F.max_by("__value", known_at).alias("__last"),
+        *totals,
+    )
+    before = Window.partitionBy(*part).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    border = step(F.last("__last", ignorenulls=True).over(before), F.col("__first"))
+    steps = F.coalesce(F.sum("__within"), F.lit(0)) + F.coalesce(F.sum("__border"), F.lit(0))
+    return chunks.withColumn("__border", border).groupBy(*part).agg(steps.alias("steps"), *totals)

@@ -21,43 +21,23 @@ from paddock.sources.packets import read_packets
 def completed_laps_from(laps: DataFrame) -> DataFrame:
     """One row per completed lap: time, sectors, validity, pit flag and closing day.
 
-    Every packet is counted twice in a single aggregation: as a member of its
-    own lap, and as a closing candidate of the lap before it. One shuffle
-    therefore yields both the lap's own statistics and its closing packet.
+    Packets are reduced to one row per lap; its first packet closes the lap
+    before it, so these small rows then meet their neighbours.
     """
-    base = laps.where(F.col("sessionUID").isNotNull() & F.col("currentLapNum").isNotNull())
-    roles = F.array(
-        F.struct(F.col("currentLapNum").alias("lap"), F.lit(True).alias("member")),
-        F.struct((F.col("currentLapNum") - 1).alias("lap"), F.lit(False).alias("member")),
+    rows = laps.where(F.col("sessionUID").isNotNull() & F.col("currentLapNum").isNotNull())
+    first = F.struct("sessionTime", "frameIdentifier", "ingestTime", "lastLapTimeInMS", event_date().alias("event_date"))
+    per_lap = rows.groupBy("sessionUID", F.col("currentLapNum").alias("lap")).agg(
+        F.min(first).alias("close"),
+        F.max("sector1TimeInMS").alias("s1"),
+        F.max("sector2TimeInMS").alias("s2"),
+        F.coalesce(F.bool_or(F.col("currentLapInvalid") == 1), F.lit(False)).alias("invalid"),
+        F.coalesce(F.bool_or(F.col("pitStatus") > 0), F.lit(False)).alias("pit"),
     )
-    rows = base.select(
-        "sessionUID",
-        F.inline(roles),
-        "sessionTime",
-        "frameIdentifier",
-        "ingestTime",
-        "lastLapTimeInMS",
-        "sector1TimeInMS",
-        "sector2TimeInMS",
-        "currentLapInvalid",
-        "pitStatus",
-        event_date().alias("event_date"),
-    )
-    member = F.col("member")
-    closing = F.struct("sessionTime", "frameIdentifier", "ingestTime", "lastLapTimeInMS", "event_date")
-    per_lap = rows.groupBy("sessionUID", "lap").agg(
-        F.min(F.when(~member, closing)).alias("close"),
-        F.count(F.when(member, F.lit(1))).alias("packets"),
-        F.max(F.when(member, F.col("sector1TimeInMS"))).alias("s1"),
-        F.max(F.when(member, F.col("sector2TimeInMS"))).alias("s2"),
-        F.bool_or(F.when(member, F.col("currentLapInvalid") == 1)).alias("inv"),
-        F.bool_or(F.when(member, F.col("pitStatus") > 0)).alias("pit_any"),
-    )
-    done = per_lap.where(F.col("close").isNotNull())
+    closing = per_lap.select("sessionUID", (F.col("lap") - 1).alias("lap"), "close")
+    done = closing.join(per_lap.drop("close"), ["sessionUID", "lap"], "left")
     lap_time = F.when(F.col("close.lastLapTimeInMS") != 0, F.col("close.lastLapTimeInMS"))
     s1 = F.when(F.col("s1") != 0, F.col("s1")).cast("bigint")
     s2 = F.when(F.col("s2") != 0, F.col("s2")).cast("bigint")
-    has_packets = F.col("packets") > 0
     return done.select(
         "sessionUID",
         F.col("lap").cast("int").alias("lap_number"),
@@ -65,8 +45,8 @@ def completed_laps_from(laps: DataFrame) -> DataFrame:
         s1.alias("sector1_ms"),
         s2.alias("sector2_ms"),
         (lap_time - s1 - s2).cast("bigint").alias("sector3_ms"),
-        F.when(has_packets, F.coalesce(F.col("inv"), F.lit(False))).alias("invalid"),
-        F.when(has_packets, F.coalesce(F.col("pit_any"), F.lit(False))).alias("pit"),
+        "invalid",
+        "pit",
         F.col("close.event_date").alias("event_date"),
     )
 
@@ -190,9 +170,7 @@ FROM a WHERE s1 IS NOT NULL AND s2 IS NOT NULL AND s3 IS NOT NULL AND b IS NOT N
 
 def lap_consistency(spark: SparkSession, source_dir: str, min_laps: int = 3) -> DataFrame:
     """Mean, sample standard deviation and coefficient of variation of clean laps."""
-    laps = completed_laps(spark, source_dir).where(
-        (F.col("invalid") == F.lit(False)) & (F.col("pit") == F.lit(False)) & F.col("lap_time_ms").isNotNull()
-    )
+    laps = clean_laps(completed_laps(spark, source_dir))
     agg = laps.groupBy("sessionUID").agg(
         F.count(F.lit(1)).alias("laps"),
         F.avg("lap_time_ms").alias("mean_ms"),
@@ -210,8 +188,8 @@ GROUP BY sessionUID HAVING COUNT(*) >= 3
 """
 
 
-def stints_and_pit_stops(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stints between pit stops: a pit lap ends its stint, the next lap opens another.
+def laps_with_stints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every lap that has packets, whether it is a pit lap, and the number of its stint.
 
     Packets are first reduced to one row per (session, lap); the ordered
     window then runs over laps, a few hundred per session at most.
@@ -223,10 +201,13 @@ def stints_and_pit_stops(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce(F.bool_or(F.col("pitStatus") == 1), F.lit(False)).alias("pit_lap")
     )
     w = Window.partitionBy("sessionUID").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = per_lap.withColumn(
-        "stint_number", (F.coalesce(F.sum(F.col("pit_lap").cast("int")).over(w), F.lit(0)) + 1).cast("int")
-    )
-    return numbered.groupBy("sessionUID", "stint_number").agg(
+    stint = F.coalesce(F.sum(F.col("pit_lap").cast("int")).over(w), F.lit(0)) + 1
+    return per_lap.withColumn("stint_number", stint.cast("int"))
+
+
+def stints_and_pit_stops(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stints between pit stops: a pit lap ends its stint, the next lap opens another."""
+    return laps_with_stints(spark, source_dir).groupBy("sessionUID", "stint_number").agg(
         F.min("lap").alias("first_lap"),
         F.max("lap").alias("last_lap"),
         F.count(F.lit(1)).alias("laps"),
@@ -245,6 +226,111 @@ FROM n GROUP BY 1, 2
 """
 
 
+def clean_laps(laps: DataFrame) -> DataFrame:
+    """Laps that show a driver's pace: valid, timed and without the pit lane."""
+    return laps.where(~F.col("invalid") & ~F.col("pit") & F.col("lap_time_ms").isNotNull())
+
+
+def stint_pace_trend(spark: SparkSession, source_dir: str, min_laps: int = 3) -> DataFrame:
+    """Milliseconds a driver gains or loses per lap of a stint: the slope of a line through its clean laps.
+
+    Above 0 the driver gets slower. Stints with fewer than ``min_laps`` clean
+    laps are left out.
+    """
+    stints = laps_with_stints(spark, source_dir).select("sessionUID", F.col("lap").alias("lap_number"), "stint_number")
+    laps = clean_laps(completed_laps(spark, source_dir)).join(stints, ["sessionUID", "lap_number"])
+    trend = laps.groupBy("sessionUID", "stint_number").agg(
+        F.count(F.lit(1)).alias("clean_laps"),
+        F.avg("lap_time_ms").alias("mean_ms"),
+        F.regr_slope("lap_time_ms", "lap_number").alias("trend_ms_per_lap"),
+    )
+    return trend.where(F.col("clean_laps") >= min_laps)
+
+
+STINT_PACE_TREND_SQL = f"""
+WITH l AS ({COMPLETED_LAPS_SQL}), s AS ({STINTS_AND_PIT_STOPS_SQL})
+SELECT l.sessionUID, s.stint_number, COUNT(*) AS clean_laps, AVG(lap_time_ms) AS mean_ms,
+       REGR_SLOPE(lap_time_ms, lap_number) AS trend_ms_per_lap
+FROM l JOIN s ON l.sessionUID = s.sessionUID AND l.lap_number BETWEEN s.first_lap AND s.last_lap
+WHERE invalid = FALSE AND pit = FALSE AND lap_time_ms IS NOT NULL GROUP BY 1, 2 HAVING COUNT(*) >= 3
+"""
+
+
+def pit_stop_time_loss(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The median time a pit stop costs on each track: in and out lap against two normal laps of the session.
+
+    A stop needs the times of the pit lap and of the next one, which must not
+    be a pit lap itself. Invalid laps count as stops too.
+    """
+    laps = completed_laps(spark, source_dir)
+    normal = clean_laps(laps).groupBy("sessionUID").agg(F.median("lap_time_ms").alias("normal_ms"))
+    pits = laps_with_stints(spark, source_dir).where("pit_lap").select("sessionUID", F.col("lap").alias("lap_number"), "pit_lap")
+    timed = laps.where("lap_time_ms IS NOT NULL").join(pits, ["sessionUID", "lap_number"], "left")
+    in_session = Window.partitionBy("sessionUID").orderBy("lap_number")
+    out_lap = F.lead(F.struct("lap_number", "lap_time_ms", "pit_lap")).over(in_session)
+    stops = timed.withColumn("out", out_lap).where("pit_lap AND out.lap_number = lap_number + 1 AND out.pit_lap IS NULL")
+    tracks = session_attributes(spark, source_dir).select("sessionUID", "track_id").where("track_id IS NOT NULL")
+    loss = F.col("lap_time_ms") + F.col("out.lap_time_ms") - 2 * F.col("normal_ms")
+    return stops.join(normal, "sessionUID").join(tracks, "sessionUID").groupBy("track_id").agg(
+        F.count(F.lit(1)).alias("stops"), F.median(loss).alias("median_loss_ms")
+    )
+
+
+PIT_STOP_TIME_LOSS_SQL = f"""
+WITH l AS ({COMPLETED_LAPS_SQL}),
+p AS (SELECT DISTINCT sessionUID, currentLapNum AS lap FROM lap_data WHERE pitStatus = 1),
+n AS (SELECT sessionUID, MEDIAN(lap_time_ms) AS normal FROM l
+      WHERE invalid = FALSE AND pit = FALSE AND lap_time_ms IS NOT NULL GROUP BY 1),
+t AS (SELECT sessionUID, MAX(trackId) AS track_id FROM session_packets GROUP BY 1)
+SELECT track_id, COUNT(*) AS stops, MEDIAN(a.lap_time_ms + b.lap_time_ms - 2 * normal) AS median_loss_ms
+FROM l a JOIN l b ON a.sessionUID = b.sessionUID AND b.lap_number = a.lap_number + 1
+JOIN n ON n.sessionUID = a.sessionUID JOIN t ON t.sessionUID = a.sessionUID
+WHERE track_id IS NOT NULL AND a.lap_time_ms IS NOT NULL AND b.lap_time_ms IS NOT NULL
+  AND EXISTS (FROM p WHERE p.sessionUID = a.sessionUID AND p.lap = a.lap_number)
+  AND NOT EXISTS (FROM p WHERE p.sessionUID = b.sessionUID AND p.lap = b.lap_number)
+GROUP BY 1
+"""
+
+
+def lap_sector_splits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sector times of every timed lap; where the game sent none, from the first packet of the next sector.
+
+    A time found this way must be above 0, and is marked as derived.
+    """
+    def entered(sector: int):
+        return F.min(F.when(F.col("sector") == sector, F.col("currentLapTimeInMS"))).alias(f"entered{sector + 1}")
+
+    entries = read_packets(spark, source_dir, "lap_data").groupBy("sessionUID", F.col("currentLapNum").alias("lap_number")).agg(
+        entered(1), entered(2)
+    )
+    laps = completed_laps(spark, source_dir).where("lap_time_ms IS NOT NULL").join(entries, ["sessionUID", "lap_number"], "left")
+    first = F.coalesce("sector1_ms", F.when(F.col("entered2") > 0, F.col("entered2")))
+    second = F.col("entered3") - F.col("first")
+    return laps.withColumn("first", first).withColumn("second", F.coalesce("sector2_ms", F.when(second > 0, second))).select(
+        "sessionUID",
+        "lap_number",
+        "lap_time_ms",
+        F.col("first").alias("sector1_ms"),
+        F.col("second").alias("sector2_ms"),
+        (F.col("lap_time_ms") - F.col("first") - F.col("second")).alias("sector3_ms"),
+        (F.col("sector1_ms").isNull() & F.col("first").isNotNull()).alias("sector1_derived"),
+        (F.col("sector2_ms").isNull() & F.col("second").isNotNull()).alias("sector2_derived"),
+    )
+
+
+LAP_SECTOR_SPLITS_SQL = f"""
+WITH l AS ({COMPLETED_LAPS_SQL}),
+e AS (SELECT sessionUID, currentLapNum AS lap_number, MIN(currentLapTimeInMS) FILTER (WHERE sector = 1) AS in2,
+             MIN(currentLapTimeInMS) FILTER (WHERE sector = 2) AS in3 FROM lap_data GROUP BY 1, 2),
+a AS (SELECT l.*, in3, COALESCE(sector1_ms, CASE WHEN in2 > 0 THEN in2 END) AS s1
+      FROM l LEFT JOIN e USING (sessionUID, lap_number) WHERE lap_time_ms IS NOT NULL),
+b AS (SELECT *, COALESCE(sector2_ms, CASE WHEN in3 - s1 > 0 THEN in3 - s1 END) AS s2 FROM a)
+SELECT sessionUID, lap_number, lap_time_ms, s1 AS sector1_ms, s2 AS sector2_ms, lap_time_ms - s1 - s2 AS sector3_ms,
+       sector1_ms IS NULL AND s1 IS NOT NULL AS sector1_derived, sector2_ms IS NULL AND s2 IS NOT NULL AS sector2_derived
+FROM b
+"""
+
+
 def position_changes_per_session(spark: SparkSession, source_dir: str) -> DataFrame:
     """Start, finish, best and worst running position per session (pure aggregation)."""
     laps = read_packets(spark, source_dir, "lap_data").where(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.arrays import wheel_values
-from paddock.operators.ordered import frame_chunk, with_previous
+from paddock.operators.ordered import frame_chunk, totals_with_steps
 from paddock.operators.rows import latest_per_key
 from paddock.plans.sessions import session_attributes
 from paddock.sources.packets import read_packets
@@ -49,12 +49,15 @@ def distance_driven_per_session(spark: SparkSession, source_dir: str) -> DataFra
     clean = clean_motion(spark, source_dir).where(
         F.col("worldPositionX").isNotNull() & F.col("worldPositionY").isNotNull() & F.col("worldPositionZ").isNotNull()
     )
-    pos = ["worldPositionX", "worldPositionY", "worldPositionZ"]
-    prev = with_previous(clean.select("sessionUID", "frameIdentifier", *pos), ["sessionUID"], ["frameIdentifier"], pos, frame_chunk())
-    step = F.sqrt(sum((F.col(c) - F.col(f"prev.{c}")) ** 2 for c in pos))
-    return prev.groupBy("sessionUID").agg(
-        F.count(F.lit(1)).alias("samples"), F.coalesce(F.sum(step), F.lit(0.0)).alias("distance_m")
+    position = F.struct("worldPositionX", "worldPositionY", "worldPositionZ")
+
+    def metres(before, now):
+        return F.sqrt(sum((now[i] - before[i]) ** 2 for i in ("worldPositionX", "worldPositionY", "worldPositionZ")))
+
+    totals = totals_with_steps(
+        clean, ["sessionUID"], "frameIdentifier", position, metres, frame_chunk(), sums={"samples": F.lit(1)}
     )
+    return totals.select("sessionUID", "samples", F.col("steps").cast("double").alias("distance_m"))
 
 
 DISTANCE_DRIVEN_PER_SESSION_SQL = f"""

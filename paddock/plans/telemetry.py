@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.dates import VALID_DAY_SQL, event_date
-from paddock.operators.ordered import asof_join, forward_fill, frame_chunk, with_previous
+from paddock.operators.ordered import asof_join, frame_chunk, totals_with_steps
 from paddock.operators.rows import latest_per_key
 from paddock.plans.sessions import session_attributes
 from paddock.session import join_path, new_run_dir
@@ -75,10 +75,18 @@ LATEST_FRAME_VERSION_SQL = _CLEAN_SQL
 
 
 def exact_duplicate_removal(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write one copy of every fully identical telemetry row and return the written table."""
+    """Write one copy of every fully identical telemetry row and return the written table.
+
+    Grouping takes -0.0 and 0.0 for equal, so the places of negative zeros are
+    part of the key, and the zeros get their sign back.
+    """
     raw = read_packets(spark, source_dir, "car_telemetry")
+    doubles = [f.name for f in raw.schema.fields if f.dataType.typeName() == "double"]
+    negative = F.array(*[F.when(F.col(c) == 0, F.col(c).cast("string") == "-0.0") for c in doubles])
+    distinct = raw.withColumn("negative_zeros", negative).dropDuplicates()
+    signed = {c: F.when(F.get("negative_zeros", F.lit(i)), F.lit(-0.0)).otherwise(F.col(c)) for i, c in enumerate(doubles)}
     path = join_path(new_run_dir(spark, "dedup"), "telemetry_distinct")
-    raw.dropDuplicates().write.mode("overwrite").parquet(path)
+    distinct.withColumns(signed).select(*raw.columns).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*raw.columns)
 
 
@@ -291,34 +299,36 @@ FROM t ASOF LEFT JOIN e ON t.sessionUID = e.sessionUID AND t.frameIdentifier >=
 """
 
 
-def _gear_changes(rows: DataFrame, part: list[str]) -> DataFrame:
-    """Count adjacent pairs (frame order) of non-NULL gears that differ, per ``part``."""
-    geared = rows.where(F.col("gear").isNotNull()).select(*part, "frameIdentifier", "gear")
-    prev = with_previous(geared, part, ["frameIdentifier"], ["gear"], frame_chunk())
-    return prev.groupBy(*part).agg(
-        F.count(F.when(F.col("prev").isNotNull() & (F.col("prev.gear") != F.col("gear")), F.lit(1))).alias(
-            "gear_changes"
-        )
+def _driving_totals(rows: DataFrame, part: list[str]) -> DataFrame:
+    """Per ``part``: counts and sums of the driver's inputs, and ``steps``, the changes of gear in frame order."""
+    def known(name: str):
+        return F.col(name).isNotNull().cast("long")
+
+    def share(condition):
+        return F.coalesce(condition, F.lit(False)).cast("long")
+
+    return totals_with_steps(
+        rows, part, "frameIdentifier", F.col("gear"), lambda before, now: (before != now).cast("long"), frame_chunk(),
+        sums={
+            "samples": F.lit(1), "speed_sum": F.col("speed"), "speeds": known("speed"),
+            "throttle_sum": F.col("throttle"), "throttles": known("throttle"), "full": share(F.col("throttle") >= 0.99),
+            "braking": share(F.col("brake") >= 0.1), "brakes": known("brake"),
+        },
+        maxima={"max_speed": F.col("speed"), "last_time": F.col("sessionTime"), "neg_first_time": -F.col("sessionTime")},
     )
 
 
 def telemetry_lap_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per session and lap: samples, speeds, throttle, braking share and gear changes."""
-    clean = clean_telemetry(spark, source_dir)
     laps = read_packets(spark, source_dir, "lap_data")
-    rows = with_lap_numbers(clean, laps).where(F.col("lap_number").isNotNull())
-    key = ["sessionUID", "lap_number"]
-    stats = rows.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.max("speed").alias("max_speed"),
-        F.avg("speed").alias("mean_speed"),
-        F.avg("throttle").alias("mean_throttle"),
-        F.try_divide(F.count(F.when(F.col("brake") >= 0.1, F.lit(1))), F.count("brake")).alias("brake_share"),
+    rows = with_lap_numbers(clean_telemetry(spark, source_dir), laps).where(F.col("lap_number").isNotNull())
+    return _driving_totals(rows, ["sessionUID", "lap_number"]).select(
+        "sessionUID", "lap_number", "samples", "max_speed",
+        F.try_divide("speed_sum", "speeds").alias("mean_speed"),
+        F.try_divide("throttle_sum", "throttles").alias("mean_throttle"),
+        F.try_divide("braking", "brakes").alias("brake_share"),
+        F.col("steps").alias("gear_changes"),
     )
-    changes = _gear_changes(rows, key)
-    out = stats.join(changes, key, "left")
-    return out.select(*key, "samples", "max_speed", "mean_speed", "mean_throttle", "brake_share",
-                      F.coalesce("gear_changes", F.lit(0)).alias("gear_changes"))
 
 
 TELEMETRY_LAP_STATS_SQL = f"""
@@ -361,28 +371,36 @@ FROM r WHERE lap_number IS NOT NULL GROUP BY 1, 2 HAVING COUNT(drs) > 0
 def braking_zones(spark: SparkSession, source_dir: str, threshold: float = 0.1) -> DataFrame:
     """Runs of consecutive braking samples per session, with entry and exit speed.
 
-    A sample starts a zone when it brakes and its predecessor does not; every
-    braking sample belongs to the latest start at or before it. Both steps
-    run per chunk of frames with carries between chunks.
+    Samples are reduced to runs of equal braking state per chunk of frames.
+    A braking run that continues one from the chunk before belongs to the
+    same zone; that is found on the runs, of which there are few.
     """
-    clean = clean_telemetry(spark, source_dir).select("sessionUID", "frameIdentifier", "brake", "speed")
-    braking = F.coalesce(F.col("brake") >= threshold, F.lit(False))
-    flagged = clean.withColumn("braking", braking)
-    prev = with_previous(flagged, ["sessionUID"], ["frameIdentifier"], ["braking"], frame_chunk())
-    starts = prev.withColumn(
-        "start", F.col("braking") & (F.col("prev").isNull() | ~F.col("prev.braking"))
-    ).where(F.col("braking"))
-    zoned = forward_fill(
-        starts, ["sessionUID"], ["frameIdentifier"], F.when(F.col("start"), F.col("frameIdentifier")),
-        frame_chunk(), "start_frame",
+    clean = clean_telemetry(spark, source_dir).select(
+        "sessionUID", "frameIdentifier", "brake", "speed", frame_chunk().alias("chunk"),
+        F.coalesce(F.col("brake") >= threshold, F.lit(False)).alias("braking"),
     )
-    return zoned.groupBy("sessionUID", "start_frame").agg(
-        F.max("frameIdentifier").alias("end_frame"),
-        F.count(F.lit(1)).alias("samples"),
-        F.max("brake").alias("max_brake"),
-        F.min(F.struct("frameIdentifier", "speed")).getField("speed").alias("entry_speed"),
-        F.max(F.struct("frameIdentifier", "speed")).getField("speed").alias("exit_speed"),
+    frames = Window.partitionBy("sessionUID", "chunk").orderBy("frameIdentifier")
+    changed = ~F.col("braking").eqNullSafe(F.lag("braking").over(frames))
+    marked = clean.withColumn("changed_at", F.when(changed, F.col("frameIdentifier")))
+    runs = marked.withColumn("run", F.last("changed_at", ignorenulls=True).over(frames))
+
+    def zone_totals(first, last, samples):
+        return [
+            F.max("end_frame").alias("end_frame"), samples.alias("samples"), F.max("brake").alias("max_brake"),
+            F.min(first)["speed"].alias("entry_speed"), F.max(last)["speed"].alias("exit_speed"),
+        ]
+
+    sample = F.struct("frameIdentifier", "speed")
+    per_run = runs.withColumn("end_frame", F.col("frameIdentifier")).groupBy("sessionUID", "chunk", "run", "braking").agg(
+        *zone_totals(sample, sample, F.count(F.lit(1)))
     )
+    in_session = Window.partitionBy("sessionUID").orderBy("run")
+    starts = F.when(~F.coalesce(F.lag("braking").over(in_session), F.lit(False)), F.col("run"))
+    zones = per_run.withColumn("starts", F.when(F.col("braking"), starts))
+    zones = zones.withColumn("start_frame", F.last("starts", ignorenulls=True).over(in_session)).where("braking")
+    zones = zones.withColumnRenamed("max_brake", "brake")
+    first, last = (F.struct("run", F.col(c).alias("speed")) for c in ("entry_speed", "exit_speed"))
+    return zones.groupBy("sessionUID", "start_frame").agg(*zone_totals(first, last, F.sum("samples")))
 
 
 BRAKING_ZONES_SQL = f"""
@@ -400,23 +418,17 @@ FROM z WHERE b GROUP BY 1, 2
 
 def driving_style_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per session: full-throttle and braking shares, speeds and gear changes per minute."""
-    clean = clean_telemetry(spark, source_dir)
-    stats = clean.groupBy("sessionUID").agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.try_divide(F.count(F.when(F.col("throttle") >= 0.99, F.lit(1))), F.count("throttle")).alias(
-            "full_throttle_share"
-        ),
-        F.try_divide(F.count(F.when(F.col("brake") >= 0.1, F.lit(1))), F.count("brake")).alias("brake_share"),
-        F.avg("speed").alias("mean_speed"),
-        F.max("speed").alias("max_speed"),
-        ((F.max("sessionTime") - F.min("sessionTime")) / 60.0).alias("minutes"),
-    )
-    changes = _gear_changes(clean, ["sessionUID"])
-    out = stats.join(changes, "sessionUID", "left").withColumn("gear_changes", F.coalesce("gear_changes", F.lit(0)))
-    per_minute = F.when(F.col("minutes") != 0, F.try_divide(F.col("gear_changes"), F.col("minutes")))
-    return out.select(
-        "sessionUID", "samples", "full_throttle_share", "brake_share", "mean_speed", "max_speed", "gear_changes",
-        "minutes", per_minute.alias("gear_changes_per_minute"),
+    totals = _driving_totals(clean_telemetry(spark, source_dir), ["sessionUID"])
+    minutes = (F.col("last_time") + F.col("neg_first_time")) / 60.0
+    return totals.select(
+        "sessionUID", "samples",
+        F.try_divide("full", "throttles").alias("full_throttle_share"),
+        F.try_divide("braking", "brakes").alias("brake_share"),
+        F.try_divide("speed_sum", "speeds").alias("mean_speed"),
+        "max_speed",
+        F.col("steps").alias("gear_changes"),
+        minutes.alias("minutes"),
+        F.try_divide(F.col("steps"), minutes).alias("gear_changes_per_minute"),
     )
 
 

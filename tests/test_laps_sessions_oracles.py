@@ -14,6 +14,9 @@ CASES = [
     (L.theoretical_best_lap, L.THEORETICAL_BEST_LAP_SQL),
     (L.lap_consistency, L.LAP_CONSISTENCY_SQL),
     (L.stints_and_pit_stops, L.STINTS_AND_PIT_STOPS_SQL),
+    (L.stint_pace_trend, L.STINT_PACE_TREND_SQL),
+    (L.pit_stop_time_loss, L.PIT_STOP_TIME_LOSS_SQL),
+    (L.lap_sector_splits, L.LAP_SECTOR_SPLITS_SQL),
     (L.position_changes_per_session, L.POSITION_CHANGES_PER_SESSION_SQL),
     (L.laps_rollup_by_track_type_weather, L.LAPS_ROLLUP_BY_TRACK_TYPE_WEATHER_SQL),
     (S.orphan_sessions, S.ORPHAN_SESSIONS_SQL),

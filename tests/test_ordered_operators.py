@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paddock.operators.ordered import asof_join, forward_fill, with_previous
+from paddock.operators.ordered import asof_join, forward_fill, totals_with_steps, with_previous
+from paddock.plans import motion, telemetry
 
 
 def _rows(seed=3):
@@ -55,3 +58,33 @@ def test_asof_join_matches_brute_force(spark):
         best = [e for e in events if e[0] == s and e[1] <= f]
         expected.append((s, f, max(best, key=lambda e: e[1])[2] if best else None))
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+
+
+def test_steps_are_summed_across_chunks(spark):
+    rows = _rows(7)
+    df = spark.createDataFrame(rows, "s int, f int, v int")
+    got = totals_with_steps(
+        df, ["s"], "f", F.col("v"), lambda a, b: F.abs(b - a), F.floor(F.col("f") / 10), {"n": F.lit(1)}, {"top": F.col("v")}
+    )
+    known = {s: [v for t, _, v in rows if t == s and v is not None] for s in (1, 2, 3)}
+    want = [(s, sum(abs(b - a) for a, b in zip(vs, vs[1:])), 300, max(vs)) for s, vs in known.items()]
+    assert sorted(map(tuple, got.select("s", "steps", "n", "top").collect())) == want
+
+
+@pytest.mark.parametrize(
+    "job",
+    [telemetry.telemetry_lap_stats, telemetry.drs_usage_per_lap, telemetry.braking_zones,
+     telemetry.driving_style_summary, telemetry.telemetry_lap_asof_join, motion.distance_driven_per_session],
+)
+def test_long_sessions_spread_over_tasks_without_stored_copies(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan
+    assert "chunk" in plan.split("hashpartitioning(sessionUID", 1)[1]
+
+
+def test_duplicate_removal_keeps_rows_that_differ_in_the_sign_of_zero(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(f"{sf0001}/car_telemetry.parquet").limit(1)
+    rows = raw.withColumn("steer", F.explode(F.array(F.lit(-0.0), F.lit(0.0), F.lit(-0.0), F.lit(0.5))))
+    rows.write.parquet(str(tmp_path / "car_telemetry.parquet"))
+    kept = telemetry.exact_duplicate_removal(spark, str(tmp_path)).select("steer").collect()
+    assert sorted((math.copysign(1, r.steer), abs(r.steer)) for r in kept) == [(-1, 0), (1, 0), (1, 0.5)]
