@@ -65,18 +65,22 @@ FROM {s} GROUP BY 1, 2"""
 def packet_counts_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per stream and valid day: rows, sessions, repeated rows and late arrivals.
 
-    Identical rows are first collapsed with their multiplicity (a map-side
-    combined aggregation); the daily figures are sums over those groups.
+    Rows are identical if session, frame, arrival and a 64-bit hash of all
+    columns agree, so only these few columns are shuffled. Each group keeps its
+    multiplicity; the daily figures are sums over the groups.
     """
     parts = []
     for stream in STREAMS:
         df = read_packets(spark, source_dir, stream)
-        dup = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-        day = event_date()
+        day = F.col("event_date")
+        content = F.xxhash64(*df.columns).alias("content")
+        dup = df.groupBy(event_date().alias("event_date"), "sessionUID", "frameIdentifier", "ingestTime", content).agg(
+            F.count(F.lit(1)).alias("n")
+        )
         late = F.to_date("ingestTime") > day
         daily = (
             dup.where(day.isNotNull())
-            .groupBy(day.alias("event_date"))
+            .groupBy("event_date")
             .agg(
                 F.sum("n").alias("rows"),
                 F.countDistinct("sessionUID").alias("sessions"),

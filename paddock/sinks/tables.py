@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,11 @@ from pyspark.sql import functions as F
 from paddock.functions.dates import event_date
 from paddock.schemas import DATE_COLS
 
+#: Formats of catalog tables that are plain files; others replace partitions by themselves.
+FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "text", "hive")
+#: Held while a load changes the session's overwrite mode, as several loads may share the session.
+_OVERWRITE_MODE = Lock()
+
 
 @dataclass(frozen=True)
 class Target:
@@ -65,6 +71,12 @@ def read_target(spark: SparkSession, target: Target, columns: Sequence[str] | No
     return df.select(*columns) if columns else df
 
 
+def table_provider(spark: SparkSession, table: str) -> str:
+    """The format that the catalog records for a table, in lower case."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+    return described.where("col_name = 'Provider'").first()["data_type"].lower()
+
+
 def last_stored_day(spark: SparkSession, target: Target) -> dt.date | None:
     """Greatest calendar day stored in the target, comparing as dates; None if empty or missing.
 
@@ -104,6 +116,12 @@ def committed_through(spark: SparkSession, target: Target) -> dt.date | None:
     return log.agg(F.max("through")).first()[0] if log is not None else None
 
 
+def read_committed(spark: SparkSession, target: Target) -> DataFrame | None:
+    """The rows of completely stored days; days that a load is still publishing stay out of sight."""
+    stored, through = read_target(spark, target), committed_through(spark, target)
+    return stored if stored is None or through is None else stored.where(event_date() <= F.lit(through))
+
+
 def _last_listed_partition(spark: SparkSession, table: str) -> dt.date | None:
     """Greatest day among a catalog table's listed partitions (metadata only), if it lists them.
 
@@ -171,20 +189,18 @@ def replace_days(
             return
         stored = [f.name for f in spark.table(target.table).schema.fields]
         rows = out.select(*stored)
-        try:
-            # Tables of a catalog format (such as Iceberg) overwrite the written partitions only.
+        if table_provider(spark, target.table) not in FILE_FORMATS:
             rows.writeTo(target.table).overwritePartitions()
             return
-        except AnalysisException:
-            pass
         # Built-in file tables take the overwrite mode from the session, not from writer options.
         key = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(key)
-        spark.conf.set(key, "dynamic")
-        try:
-            rows.write.insertInto(target.table, overwrite=True)
-        finally:
-            spark.conf.set(key, previous)
+        with _OVERWRITE_MODE:
+            previous = spark.conf.get(key)
+            spark.conf.set(key, "dynamic")
+            try:
+                rows.write.insertInto(target.table, overwrite=True)
+            finally:
+                spark.conf.set(key, previous)
     else:
         (
             out.write.format(target.format)

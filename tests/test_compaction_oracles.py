@@ -7,6 +7,7 @@ import pytest
 from paddock.plans import compaction as C
 from paddock.plans import days as D
 from paddock.plans import reloads as R
+from paddock.plans import stored as S
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -17,6 +18,7 @@ CASES = [
     (C.compact_session_daily, C.COMPACT_SESSION_DAILY_SQL),
     (C.compact_all_packet_types, C.COMPACT_ALL_PACKET_TYPES_SQL),
     (C.compaction_restart_after_stop, C.COMPACT_TELEMETRY_DAILY_SQL),
+    (S.compact_to_catalog_tables, S.COMPACT_TO_CATALOG_TABLES_SQL),
     (R.rerun_day_overwrite, C.COMPACT_LAPS_DAILY_SQL),
     (D.resume_day, D.RESUME_DAY_SQL),
     (D.pending_days, D.PENDING_DAYS_SQL),
