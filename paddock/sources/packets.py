@@ -70,14 +70,6 @@ def read_streams(spark: SparkSession, source_dir: str, streams: Iterable[str], *
     return {s: read_packets(spark, source_dir, s, **kw) for s in streams}
 
 
-def read_inferred(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame:
-    """Read a Parquet dataset with schema inference and partition discovery."""
-    reader = spark.read
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    return reader.parquet(path)
-
-
 def stream_packets(spark: SparkSession, source_dir: str, stream: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one raw packet stream as a stream of landing files, with its declared schema.
 

@@ -20,7 +20,7 @@ from paddock.functions.dates import date_from_parts, day_equals, day_range
 from paddock.functions.names import canonical_name, canonical_name_py
 from paddock.plans import compaction as C
 from paddock.schemas import RAW_SCHEMAS, SETUP_VALUES
-from paddock.sinks.tables import Target, last_stored_day
+from paddock.sinks.tables import Target, append_days, last_stored_day
 
 
 def raw(spark, stream, rows, cols):
@@ -153,7 +153,7 @@ def workdir():
 def test_resume_after_last_stored_day(spark, workdir):
     target = Target(path=os.path.join(workdir, "t"))
     days = [dt.date(2024, 9, 30), dt.date(2024, 10, 1)]
-    C.append_days(raw(spark, "car_telemetry", _telemetry_rows(days), TEL_COLS).select(*C.TELEMETRY_COLUMNS), target)
+    append_days(raw(spark, "car_telemetry", _telemetry_rows(days), TEL_COLS).select(*C.TELEMETRY_COLUMNS), target)
     assert C.resume_day(spark, target) == dt.date(2024, 10, 2)
 
 
@@ -161,7 +161,7 @@ def test_first_run_when_target_missing_or_empty(spark, workdir):
     missing = Target(path=os.path.join(workdir, "none"))
     assert C.resume_day(spark, missing) == C.DEFAULT_START
     empty = Target(path=os.path.join(workdir, "empty"))
-    C.append_days(raw(spark, "car_telemetry", [], TEL_COLS).select(*C.TELEMETRY_COLUMNS), empty)
+    append_days(raw(spark, "car_telemetry", [], TEL_COLS).select(*C.TELEMETRY_COLUMNS), empty)
     assert C.resume_day(spark, empty) == C.DEFAULT_START
 
 
