@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from paddock.plans.compaction import LAPS, load_days, run_incremental
 from paddock.plans.learning import lap_time_regression
 from paddock.plans.reloads import _days_filter
-from paddock.sinks.tables import Target, last_stored_day, replace_days
+from paddock.sinks.snapshots import MARKER, SnapshotTable
+from paddock.sinks.tables import Target, last_stored_day, read_committed, record_commit, replace_days
 from paddock.sources.packets import read_packets
 from paddock.streaming import jobs
 from paddock.streaming.sinks import UpsertTable
@@ -79,3 +80,21 @@ def test_lap_times_on_unknown_tracks_are_predicted(spark, sf0001, tmp_path):
     packets.withColumn("trackId", F.when(F.col("sessionUID") % 2 == 0, -1).otherwise(F.col("trackId"))).write.parquet(str(tmp_path / "session_packets.parquet"))
     scored = lap_time_regression(spark, str(tmp_path))
     assert scored.where("track_id = -1 AND predicted_ms > 0").count() > 0
+
+
+def test_snapshots_are_unseen_until_their_write_has_finished(spark, tmp_path):
+    table, first, second = SnapshotTable(str(tmp_path / "best")), dt.date(2024, 9, 20), dt.date(2024, 9, 21)
+    table.commit(spark.createDataFrame([(1, "a")], "k int, v string"), first)
+    spark.createDataFrame([(9, "torn")], "k int, v string").write.parquet(f"{table.path}/{MARKER}={second}")
+    assert table.last_marker(spark) == first
+    assert list(map(tuple, table.latest(spark).collect())) == [(1, "a")]
+    table.commit(spark.createDataFrame([(1, "b")], "k int, v string"), second)
+    assert list(map(tuple, table.latest(spark).collect())) == [(1, "b")]
+
+
+def test_days_beyond_the_last_finished_batch_can_be_hidden(spark, sf0001, tmp_path):
+    target = Target(path=str(tmp_path / "laps"))
+    record_commit(spark, target, dt.date(2024, 9, 25))
+    replace_days(load_days(spark, LAPS, sf0001, dt.date(2024, 9, 19), dt.date(2024, 10, 5)), target)
+    assert last_stored_day(spark, target) > dt.date(2024, 9, 25)
+    assert read_committed(spark, target).agg(F.max(F.make_date("year", "month", "day"))).first()[0] <= dt.date(2024, 9, 25)
