@@ -181,12 +181,16 @@ def replace_days(
 
     Uses dynamic partition overwrite, so rerunning a day is idempotent.
     """
-    out = _prepare(df, sort_within)
+    if target.table is not None and not df.sparkSession.catalog.tableExists(target.table):
+        append_days(df, target, sort_within, partition_cols)
+    else:
+        overwrite_days(_prepare(df, sort_within), target, partition_cols)
+
+
+def overwrite_days(out: DataFrame, target: Target, partition_cols: Sequence[str] = DATE_COLS) -> None:
+    """Replace the day partitions present in ``out`` in an existing target, a file per task and day, rows in their order."""
     if target.table is not None:
-        spark = df.sparkSession
-        if not spark.catalog.tableExists(target.table):
-            append_days(df, target, sort_within, partition_cols)
-            return
+        spark = out.sparkSession
         stored = [f.name for f in spark.table(target.table).schema.fields]
         rows = out.select(*stored)
         if table_provider(spark, target.table) not in FILE_FORMATS:
