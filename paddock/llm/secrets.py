@@ -30,10 +30,13 @@ class CharacterClass:
 
 
 #: From the narrowest alphabet to the widest; a candidate belongs to the first that covers it.
+#: Fewer symbols give less entropy: 20 random digits have about 3.0 bits each, 20 of a-z and 0-9 about 3.8.
 CLASSES = (
-    CharacterClass("0123456789", 4.0),
+    CharacterClass("0123456789", 2.5),
     CharacterClass("0123456789abcdef", 3.1),
     CharacterClass("0123456789ABCDEF", 3.1),
+    CharacterClass("abcdefghijklmnopqrstuvwxyz0123456789", 3.4),
+    CharacterClass("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 3.4),
     CharacterClass("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.8),
 )
 

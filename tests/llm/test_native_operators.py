@@ -157,6 +157,16 @@ def test_spans_of_invented_secrets(documents):
     assert (got[4].random[0].start, got[4].random[0].end) == (4, 4 + len(key))
 
 
+@pytest.mark.parametrize("alphabet", ["0123456789", "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"])
+def test_random_keys_of_small_alphabets_are_found(documents, alphabet):
+    # All keys here are made up for this test.
+    rng = random.Random(8)
+    keys = ["".join(rng.choices(alphabet, k=20 + i % 4)) for i in range(500)]
+    keys = [key for key in keys if set(key) & set("0123456789")]
+    got = secrets.scan_documents(documents([(i, f"see {key} here") for i, key in enumerate(keys)])).filter("size(random) = 1").count()
+    assert got >= 0.97 * len(keys)
+
+
 def test_window_entropy_matches_counting_each_window(spark):
     rng = random.Random(3)
     values = ["".join(rng.choice("0123456789abcdef"[: rng.randrange(1, 17)]) for _ in range(n)) for n in (5, 20, 21, 33, 80, 200)]
