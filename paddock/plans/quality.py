@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from paddock.functions.dates import VALID_DAY_SQL, event_date, midnight
 from paddock.schemas import PACKET_IDS, STREAMS
@@ -62,6 +63,17 @@ FROM {s} GROUP BY 1, 2"""
 )
 
 
+def content_hash(df: DataFrame) -> Column:
+    """A 64-bit hash of all columns of ``df`` that also tells where NULLs are and how long arrays are.
+
+    Spark's hash skips NULLs and runs on from one array into the next.
+    """
+    arrays = [f.name for f in df.schema if isinstance(f.dataType, ArrayType)]
+    shape = [F.col(c).isNull() for c in df.columns]
+    shape += [part for c in arrays for part in (F.size(c), F.transform(c, lambda x: x.isNull()))]
+    return F.xxhash64(*df.columns, *shape)
+
+
 def packet_counts_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per stream and valid day: rows, sessions, repeated rows and late arrivals.
 
@@ -73,7 +85,7 @@ def packet_counts_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     for stream in STREAMS:
         df = read_packets(spark, source_dir, stream)
         day = F.col("event_date")
-        content = F.xxhash64(*df.columns).alias("content")
+        content = content_hash(df).alias("content")
         dup = df.groupBy(event_date().alias("event_date"), "sessionUID", "frameIdentifier", "ingestTime", content).agg(
             F.count(F.lit(1)).alias("n")
         )
