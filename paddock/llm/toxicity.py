@@ -2,8 +2,8 @@
 
 Sequences of up to five characters are counted in toxic and in ordinary texts.
 Each model discounts its counts and backs off to shorter sequences; both end at
-the same character pairs, counted over every document, so that what neither
-class has seen weighs alike on both sides. A text's score compares its two
+the same model of three characters, counted over every document, so that what
+neither class has seen weighs alike on both sides. A text's score compares its two
 log-likelihoods per character, over the whole text and in its most toxic
 stretch.
 """
@@ -26,8 +26,8 @@ CHAR_BITS = 10
 DISCOUNT = 0.75
 #: Characters in the stretch whose mean is compared beside the whole text's.
 STRETCH = 12
-#: Labelled texts that the two class models and the final weights are fitted on, at most.
-LABELLED_TEXTS = 30_000
+#: Labelled texts of each class that the class models and the final weights are fitted on, at most.
+TEXTS_PER_CLASS = 30_000
 
 
 def sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -70,28 +70,38 @@ def _look_up(keys: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> np.ndarr
 
 
 class ClassModels:
-    """Interpolated Kneser-Ney models of two classes, with shared character pairs below."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray):
-        """``counts`` has a column per class; ``pair_counts`` are continuation counts over all texts."""
-        first, totals = _share(pairs >> CHAR_BITS, pair_counts[:, None].astype(float))
-        place = np.argsort(pairs)
-        self.pairs = pairs[place], pair_counts[place, None] / _look_up(first, totals, pairs[place] >> CHAR_BITS)
+    """Interpolated Kneser-Ney models of two classes, with a shared one of three characters below."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, triples: np.ndarray, triple_counts: np.ndarray):
+        """``counts`` has a column per class; ``triple_counts`` are continuation counts over all texts."""
+        triples, found = _share(triples, triple_counts[:, None].astype(float))
+        pairs, pair_counts = _share(triples & ((1 << 2 * CHAR_BITS) - 1), found)
+        self.pairs = pairs, pair_counts / _look_up(*_share(pairs >> CHAR_BITS, pair_counts), pairs >> CHAR_BITS)
+        self.triples = triples, found, *_share(triples >> CHAR_BITS, np.column_stack((found, found > 0)))
         self.orders = []
         for order in range(ORDER, 2, -1):
             contexts, sums = _share(grams >> CHAR_BITS, np.column_stack((counts, counts > 0)))
             self.orders.insert(0, (order, grams, counts.astype(np.float32), contexts, sums.astype(np.float32)))
             grams, counts = _share(grams & ((1 << CHAR_BITS * (order - 1)) - 1), counts > 0)
 
+    @staticmethod
+    def _interpolated(own: np.ndarray, likely: np.ndarray, known: np.ndarray, counts: np.ndarray, contexts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Discounted shares of the sequences ``own``, with what the discount leaves dealt out as ``likely`` says."""
+        found = _look_up(contexts, sums, own >> CHAR_BITS)
+        total, kinds = np.split(found, 2, axis=1)
+        discounted = np.maximum(_look_up(known, counts, own) - DISCOUNT, 0)
+        return np.where(total > 0, (discounted + DISCOUNT * kinds * likely) / np.maximum(total, 1), likely)
+
+    def shared(self, grams: np.ndarray) -> np.ndarray:
+        """P(last character | the two before it) over all texts."""
+        likely = np.maximum(_look_up(*self.pairs, grams & ((1 << 2 * CHAR_BITS) - 1)), 1e-6)
+        return self._interpolated(grams & ((1 << 3 * CHAR_BITS) - 1), likely, *self.triples)
+
     def log_ratio(self, grams: np.ndarray) -> np.ndarray:
         """log P(last character | others) in the first class minus that in the second."""
-        likely = np.maximum(_look_up(*self.pairs, grams & ((1 << 2 * CHAR_BITS) - 1)), 1e-6).repeat(2, axis=1)
+        likely = self.shared(grams).repeat(2, axis=1)
         for order, known, counts, contexts, sums in self.orders:
-            own = grams & ((1 << CHAR_BITS * order) - 1)
-            found = _look_up(contexts, sums, own >> CHAR_BITS)
-            total, kinds = np.maximum(found[:, :2], 1), found[:, 2:]
-            discounted = np.maximum(_look_up(known, counts, own) - DISCOUNT, 0)
-            likely = np.where(found[:, :2] > 0, (discounted + DISCOUNT * kinds * likely) / total, likely)
+            likely = self._interpolated(grams & ((1 << CHAR_BITS * order) - 1), likely, known, counts, contexts, sums)
         return np.log(likely[:, 0] / likely[:, 1])
 
 
@@ -122,20 +132,27 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Col
     """Fit the models and return a function from a text column to its toxicity (0 to 1, higher: more likely toxic).
 
     ``labels`` has ``doc_id`` and ``toxic`` (1, 0, or NULL, which is ignored) for
-    the rows to learn from; at most ``LABELLED_TEXTS`` of them, chosen by hash,
-    are used: four fifths for the class models, one fifth for the weights of
-    the two comparisons. Without labels of both kinds in either part every
+    the rows to learn from; at most ``TEXTS_PER_CLASS`` of each class, chosen by
+    hash, are used: four fifths for the class models, one fifth for the weights
+    of the two comparisons, whose intercept is then set for the classes' true shares. Without labels of both kinds in either part every
     score is 0. NULL texts count as empty.
     """
-    chosen = labels.filter("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_TEXTS)
+    sizes = {r["toxic"]: r["count"] for r in labels.filter("toxic IN (0, 1)").groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return lambda text: F.lit(0.0)
+    toxic, ordinary = (
+        labels.filter(F.col("toxic") == x).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TEXTS_PER_CLASS) for x in (1, 0)
+    )
+    chosen = toxic.union(ordinary)
+    shift = np.log(sizes[1] / sizes[0]) - np.log(min(sizes[1], TEXTS_PER_CLASS) / min(sizes[0], TEXTS_PER_CLASS))
     chosen = stored(chosen.withColumn("weighing", F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(5)) == 0), "toxicity-labels")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
     counted = texts.select(F.when(~F.col("weighing"), F.col("toxic")).cast("int").alias("toxic"), "text").mapInArrow(_count, "gram long, toxic long, ordinary long")
     counts = stored(counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "sequence-counts")
     seen = counts.filter("toxic + ordinary > 0").selectExpr("gram", "CAST(toxic AS INT)", "CAST(ordinary AS INT)").orderBy("gram").toPandas()
-    pairs = counts.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 2 * CHAR_BITS) - 1)).alias("pair")).count().toPandas()
+    triples = counts.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 3 * CHAR_BITS) - 1)).alias("triple")).count().toPandas()
     models = docs.sparkSession.sparkContext.broadcast(
-        ClassModels(seen["gram"].to_numpy(), seen[["toxic", "ordinary"]].to_numpy(), pairs["pair"].to_numpy(), pairs["count"].to_numpy())
+        ClassModels(seen["gram"].to_numpy(), seen[["toxic", "ordinary"]].to_numpy(), triples["triple"].to_numpy(), triples["count"].to_numpy())
     )
 
     @F.pandas_udf("struct<whole:double,stretch:double>")
@@ -147,6 +164,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Col
     if known["toxic"].nunique() < 2 or not (seen["toxic"].any() and seen["ordinary"].any()):
         return lambda text: F.lit(0.0)
     weights = logistic_fit(known[["whole", "stretch"]].to_numpy(), known["toxic"].to_numpy())
+    weights[2] += shift
 
     @F.pandas_udf("double")
     def toxicity(texts: pd.Series) -> pd.Series:

@@ -68,6 +68,27 @@ def test_toxic_words_are_learned_from_labels(spark, documents):
     assert docs.filter(unlabelled(F.col("text")) > 0).count() == 0
 
 
+def test_shared_model_learns_three_characters_from_all_texts():
+    grams, _ = toxicity.sequences(["abcd"])
+    triples, counts = np.unique(toxicity.sequences(["xbz ybq xbz xbz ybq"])[0] & ((1 << 3 * toxicity.CHAR_BITS) - 1), return_counts=True)
+    models = toxicity.ClassModels(grams, np.ones((len(grams), 2), int), triples, counts)
+    asked = toxicity.sequences(["xbz", "xbq"])[0]
+    ends = [g for g in asked if g & ((1 << toxicity.CHAR_BITS) - 1) in map(ord, "zq")]
+    after_x = models.shared(np.array(ends))[:, 0]
+    assert after_x[0] > 4 * after_x[1]  # pairs alone give z after b only 1.5 times the chance of q
+
+
+def test_rare_toxic_texts_are_all_learned_from(spark, documents, monkeypatch):
+    monkeypatch.setattr(toxicity, "TEXTS_PER_CLASS", 240)
+    docs = documents(invented_texts(2400, "vuxqa", 6))
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(2400) if i % 5 or i % 10 == 0], "doc_id long, toxic int")
+    fitted = []
+    fit = toxicity.logistic_fit
+    monkeypatch.setattr(toxicity, "logistic_fit", lambda x, y: fitted.append(y) or fit(x, y))
+    toxicity.toxicity_model(docs, labels)
+    assert 0.35 < np.mean(fitted[0]) < 0.65 and len(fitted[0]) > 60
+
+
 def test_network_slopes_match_differences():
     rng = np.random.default_rng(4)
     network = quality_model.Network.random(1)
