@@ -22,7 +22,9 @@ from paddock.llm.tables import corpus_table, stored
 from paddock.llm.tokens import batches_of_texts, runs_of_texts
 
 ORDER = 5
-CHAR_BITS = 10
+CHAR_BITS = 12
+#: Code points below this are one unit of ``CHAR_BITS``; the others, up to 0x10FFFF, take two.
+ONE_UNIT = (1 << CHAR_BITS) - (0x110000 >> CHAR_BITS)
 DISCOUNT = 0.75
 #: Characters in the stretch whose mean is compared beside the whole text's.
 STRETCH = 12
@@ -30,18 +32,32 @@ STRETCH = 12
 TEXTS_PER_CLASS = 30_000
 
 
+def units(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The text's characters as units of ``CHAR_BITS``, none alike for two characters, and where each character's begin.
+
+    Alphabets take one unit a character; Chinese characters and emoji take two, their high bits first.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+    wide = codes >= ONE_UNIT
+    begins = np.arange(len(codes)) + np.cumsum(wide) - wide
+    out = np.zeros(len(codes) + wide.sum(), np.int64)
+    out[begins] = np.where(wide, ONE_UNIT + (codes >> CHAR_BITS), codes)
+    out[begins[wide] + 1] = codes[wide] & ((1 << CHAR_BITS) - 1)
+    return out, begins
+
+
 def sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """All character sequences of the texts as packed integers, and where each text's begin.
+    """All sequences of ``ORDER`` units of the texts as packed integers, and where each text's begin.
 
     Letters are in lower case, white space is one space, and five spaces go
     before each text, so that even an empty one has a sequence.
     """
     clean = [" " * ORDER + " ".join((text or "").lower().split()) + " " for text in texts]
-    codes = np.frombuffer(("".join(clean) + " " * (ORDER - 1)).encode("utf-32-le"), "<u4").astype(np.int64) & ((1 << CHAR_BITS) - 1)
+    codes, begins = units("".join(clean) + " " * (ORDER - 1))
     packed = np.zeros(len(codes) - ORDER + 1, np.int64)
     for i in range(ORDER):
         packed = (packed << CHAR_BITS) | codes[i : i + len(packed)]
-    return packed, np.cumsum([0, *map(len, clean[:-1])])
+    return packed, begins[np.cumsum([0, *map(len, clean[:-1])])]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

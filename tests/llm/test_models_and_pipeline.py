@@ -68,6 +68,19 @@ def test_toxic_words_are_learned_from_labels(spark, documents):
     assert docs.filter(unlabelled(F.col("text")) > 0).count() == 0
 
 
+def test_characters_of_all_scripts_stay_apart():
+    texts = ["где", "345", "一二", "丁亂", "😀", "ab"]
+    packed, starts = toxicity.sequences(texts)
+    parts = [set(part.tolist()) for part in np.split(packed, starts[1:])]
+    whole = toxicity.sequences(["一二 где 😀"])[0]
+    # In common are at most the spaces before the text, and those with the high bits that 一 and 丁 share.
+    assert all(len(a & b) <= 1 + (i == 3 and j == 2) for i, a in enumerate(parts) for j, b in enumerate(parts[:i]))
+    assert len(whole) == toxicity.ORDER + 4 + 1 + 3 + 1 + 2 + 1 and (whole >= 0).all()
+    out, begins = toxicity.units("".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000))
+    second = np.where(np.diff(begins, append=len(out)) == 2, out[np.minimum(begins + 1, len(out) - 1)], -1)
+    assert len(np.unique(out[begins] * 8192 + second)) == 0x110000 - 0x800
+
+
 def test_shared_model_learns_three_characters_from_all_texts():
     grams, _ = toxicity.sequences(["abcd"])
     triples, counts = np.unique(toxicity.sequences(["xbz ybq xbz xbz ybq"])[0] & ((1 << 3 * toxicity.CHAR_BITS) - 1), return_counts=True)
