@@ -26,6 +26,16 @@ def test_quicker_setups_are_found(spark):
         assert r.weather == 0 and r.expected_gap < 0
 
 
+def test_drivers_without_a_complete_session_get_advice(spark):
+    rng = random.Random(7)
+    rows = [(f"d{i % 5}", 3, 0, i % 2, 80_000 + rng.randrange(900), rng.choice([10, 30]), 20, 56) for i in range(60)]
+    rows += [("no lap", 3, None, None, None, 10, 20, 56), ("d1", 8, 1, 0, 80_000, None, 20, 56)]
+    advice = {(r.driver, r.track_id): r for r in recommend_setups(spark.createDataFrame(rows, SESSIONS)).collect()}
+    assert set(advice) == {(f"d{i}", 3) for i in range(5)} | {("no lap", 3), ("d1", 8)}
+    assert all(None not in r for r in advice.values())
+    assert advice["no lap", 3].sessions == 0 == advice["d1", 8].sessions and advice["d1", 3].sessions == 12
+
+
 def test_no_sessions_give_no_advice(spark):
     assert recommend_setups(spark.createDataFrame([], SESSIONS)).count() == 0
 
