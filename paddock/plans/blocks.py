@@ -86,8 +86,9 @@ def sink_partitioned_append(
     """Append all valid days of telemetry to a day-partitioned table, those from ``split`` on second; read it back."""
     target = Target(path=join_path(new_run_dir(spark, "append"), "telemetry"))
     frames = read_streams(spark, source_dir, TELEMETRY.streams)
-    for lo, hi in ((dt.date(1970, 1, 1), split - dt.timedelta(days=1)), (split, dt.date(2999, 12, 31))):
-        append_days(load_days(spark, TELEMETRY, source_dir, lo, hi, frames), target, TELEMETRY.sort_within)
+    for days in (event_date() < F.lit(split), event_date() >= F.lit(split)):
+        rows = TELEMETRY.transform({name: df.where(days) for name, df in frames.items()})
+        append_days(rows, target, TELEMETRY.sort_within)
     return read_compacted(spark, target, TELEMETRY.columns)
 
 

@@ -45,7 +45,7 @@ from paddock.schemas import (
     TELEMETRY_COLUMNS,
 )
 from paddock.session import join_path, new_run_dir
-from paddock.sinks.tables import Target, committed_through, last_stored_day, read_target, record_commit, replace_days
+from paddock.sinks.tables import LoadLog, Target, append_days, last_stored_day, read_committed, read_target, replace_days
 from paddock.sources.packets import read_streams
 
 # First day loaded into an empty target.
@@ -132,12 +132,14 @@ def resume_day(spark: SparkSession, target: Target, default_start: dt.date = DEF
     """The day after the target's last completely stored day, or ``default_start`` if it has none.
 
     Days beyond the last recorded commit may be stored in part, by a run that
-    died while publishing; they are loaded again.
+    died while publishing, and so may days that a reload was replacing; they are
+    loaded again.
     """
-    last, committed = last_stored_day(spark, target), committed_through(spark, target)
+    last, log = last_stored_day(spark, target), LoadLog(spark, target)
     if last is None:
         return default_start
-    return min(last, committed or last) + dt.timedelta(days=1)
+    begun = [log.rebuilding] if log.rebuilding else []
+    return min([min(last, log.through or last) + dt.timedelta(days=1), *begun])
 
 
 def pending_range(
@@ -214,11 +216,14 @@ def run_incremental(
         return result
     # One listing of the raw files serves every commit batch of this run.
     frames = frames if frames is not None else read_streams(spark, source_dir, spec.streams)
-    if committed_through(spark, target) is None:  # so that a first batch that dies is not taken for stored
-        record_commit(spark, target, span[0] - dt.timedelta(days=1))
+    log, before = LoadLog(spark, target), span[0] - dt.timedelta(days=1)
+    if log.through is None or log.through > before:  # a first run, also after the table was dropped, or days to repair
+        if target.table is not None and not spark.catalog.tableExists(target.table):
+            append_days(load_days(spark, spec, source_dir, before, before, frames).limit(0), target)
+        log.record(before)
     for lo, hi in day_batches(span[0], span[1], days_per_commit):
         replace_days(load_days(spark, spec, source_dir, lo, hi, frames), target, spec.sort_within)
-        record_commit(spark, target, hi)
+        log.record(hi)
         result.committed.append((lo, hi))
         if on_commit is not None:
             on_commit(lo, hi)
@@ -231,8 +236,8 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_compacted(spark: SparkSession, target: Target, columns: Sequence[str], like: DataFrame | None = None) -> DataFrame:
-    """The target's rows with columns in stored order (partition columns are read last)."""
-    df = read_target(spark, target)
+    """The rows of the target's complete days with columns in stored order (partition columns are read last)."""
+    df = read_committed(spark, target)
     if df is None:
         if like is None:
             raise ValueError(f"target {target.label} holds no rows")

@@ -18,21 +18,24 @@ from paddock.plans.sessions import SESSION_ATTRIBUTES_SQL, SESSION_DRIVERS_SQL,
 from paddock.sources.packets import read_packets
 
 
-def completed_laps_from(laps: DataFrame) -> DataFrame:
-    """One row per completed lap: time, sectors, validity, pit flag and closing day.
+LAP_TOTALS = ("sessionUID", "lap", "close", "s1", "s2", "invalid", "pit")
 
-    Packets are reduced to one row per lap; its first packet closes the lap
-    before it, so these small rows then meet their neighbours.
-    """
+
+def lap_totals(laps: DataFrame) -> DataFrame:
+    """One row per lap with packets: greatest sector times, flags, and its first packet (``close``), which closes the lap before it."""
     rows = laps.where(F.col("sessionUID").isNotNull() & F.col("currentLapNum").isNotNull())
     first = F.struct("sessionTime", "frameIdentifier", "ingestTime", "lastLapTimeInMS", event_date().alias("event_date"))
-    per_lap = rows.groupBy("sessionUID", F.col("currentLapNum").alias("lap")).agg(
+    return rows.groupBy("sessionUID", F.col("currentLapNum").alias("lap")).agg(
         F.min(first).alias("close"),
         F.max("sector1TimeInMS").alias("s1"),
         F.max("sector2TimeInMS").alias("s2"),
         F.coalesce(F.bool_or(F.col("currentLapInvalid") == 1), F.lit(False)).alias("invalid"),
         F.coalesce(F.bool_or(F.col("pitStatus") > 0), F.lit(False)).alias("pit"),
     )
+
+
+def laps_from_totals(per_lap: DataFrame) -> DataFrame:
+    """One row per completed lap, from the totals of neighbouring laps."""
     closing = per_lap.select("sessionUID", (F.col("lap") - 1).alias("lap"), "close")
     done = closing.join(per_lap.drop("close"), ["sessionUID", "lap"], "left")
     lap_time = F.when(F.col("close.lastLapTimeInMS") != 0, F.col("close.lastLapTimeInMS"))
@@ -51,6 +54,14 @@ def completed_laps_from(laps: DataFrame) -> DataFrame:
     )
 
 
+def completed_laps_from(laps: DataFrame) -> DataFrame:
+    """One row per completed lap: time, sectors, validity, pit flag and closing day.
+
+    Packets are reduced to one row per lap before laps meet their neighbours.
+    """
+    return laps_from_totals(lap_totals(laps))
+
+
 def completed_laps(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per completed lap of every session."""
     return completed_laps_from(read_packets(spark, source_dir, "lap_data"))

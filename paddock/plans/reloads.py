@@ -29,7 +29,7 @@ from paddock.plans.compaction import (
 )
 from paddock.schemas import STREAMS
 from paddock.session import join_path, new_run_dir
-from paddock.sinks.tables import Target, last_stored_day, replace_days
+from paddock.sinks.tables import LoadLog, Target, clear_days, last_stored_day, replace_days
 from paddock.sources.packets import read_packets, read_streams
 
 
@@ -49,15 +49,21 @@ def recompute_days(
     """Rebuild exactly the named day partitions of a compacted table from raw packets.
 
     All named days are recomputed in one plan and swapped in with dynamic
-    partition overwrite; other days are untouched, and running it twice
-    gives the same table.
+    partition overwrite; a day without raw rows is emptied. Other days are
+    untouched, and running it twice gives the same table. If it stops midway,
+    the next nightly run loads everything from the first named day on again.
     """
     days = sorted({parse_day(d) for d in days})
     if not days:
         return
     raw = frames if frames is not None else read_streams(spark, source_dir, spec.streams)
-    window = {name: df.where(_days_filter(days)) for name, df in raw.items()}
-    replace_days(spec.transform(window).select(*spec.columns), target, spec.sort_within)
+    log = LoadLog(spark, target)
+    rows = spec.transform({name: df.where(_days_filter(days)) for name, df in raw.items()}).select(*spec.columns)
+    log.record(log.through, days[0])
+    replace_days(rows, target, spec.sort_within)
+    filled = {r[0] for r in rows.select(event_date()).distinct().collect()}
+    clear_days(spark, target, [day for day in days if day not in filled])
+    log.record(log.through)
 
 
 def rerun_day_overwrite(
@@ -157,17 +163,25 @@ def reload_and_append(
     since: dt.datetime | None,
     default_start: dt.date = DEFAULT_START,
     last_stored: dt.date | None = None,
+    log: LoadLog | None = None,
 ) -> list[dt.date]:
     """One run that rebuilds stored days with rows arrived since ``since`` and appends new days.
 
     ``frames`` are the raw rows visible to this run. The days to write are
     found with one aggregate (their number is bounded by the calendar) and
     written in one dynamic-overwrite job: changed stored days are replaced,
-    new days are added. Returns the days written. ``last_stored`` may pass the
-    target's last stored day when the caller already knows it (a loop of runs
-    in one process); otherwise it is read from the target.
+    new days are added. Returns the days written. ``last_stored`` and ``log`` may
+    pass the target's last stored day and its load log when the caller already
+    knows them (a loop of runs in one process); otherwise they are read. A run
+    that died is repaired by the next one, which starts from the first day it
+    was replacing.
     """
+    log = log or LoadLog(spark, target)
     last = last_stored if last_stored is not None else last_stored_day(spark, target)
+    if last is None:
+        log.through = default_start - dt.timedelta(days=1)
+    elif log.rebuilding:
+        last = min(last, log.rebuilding - dt.timedelta(days=1))
     end = as_of - dt.timedelta(days=1)
     start = last + dt.timedelta(days=1) if last is not None else default_start
     pieces = []
@@ -186,7 +200,9 @@ def reload_and_append(
     if not days:
         return []
     window = {name: df.where(_days_filter(days)) for name, df in frames.items()}
+    log.record(log.through, days[0])
     replace_days(spec.transform(window).select(*spec.columns), target, spec.sort_within)
+    log.record(max(filter(None, (log.through, end))))
     return days
 
 
@@ -206,10 +222,11 @@ def reload_late_days(
     raw = read_streams(spark, source_dir, TELEMETRY.streams)
     previous: dt.datetime | None = None
     last: dt.date | None = None
+    log = LoadLog(spark, target)
     for run in nightly_runs(parse_day(first_run), parse_day(last_run)):
         cutoff = dt.datetime.combine(run, dt.time())
         visible = {name: df.where(F.col("ingestTime") < ntz_literal(cutoff)) for name, df in raw.items()}
-        written = reload_and_append(spark, TELEMETRY, visible, target, run, previous, default_start, last)
+        written = reload_and_append(spark, TELEMETRY, visible, target, run, previous, default_start, last, log)
         if written:
             last = max(written) if last is None else max(last, max(written))
         previous = cutoff

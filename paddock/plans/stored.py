@@ -58,7 +58,8 @@ def compact_to_catalog_tables(
     return reduce(DataFrame.unionByName, [catalog_summary(spark, t.table) for t in targets.values()])
 
 
-_COMPACTED_SQL = {
+#: The rows of each compacted table, in DuckDB SQL.
+COMPACTED_SQL = {
     "telemetry": COMPACT_TELEMETRY_DAILY_SQL,
     "laps": COMPACT_LAPS_DAILY_SQL,
     "motion": COMPACT_MOTION_DAILY_SQL,
@@ -69,7 +70,7 @@ _COMPACTED_SQL = {
 COMPACT_TO_CATALOG_TABLES_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, 'orc' AS format, 'year,month,day' AS partition_columns, COUNT(*) AS rows,
   MIN({VALID_DAY_SQL}) AS first_day, MAX({VALID_DAY_SQL}) AS last_day FROM ({sql})"""
-    for name, sql in _COMPACTED_SQL.items()
+    for name, sql in COMPACTED_SQL.items()
 )
 
 
@@ -90,5 +91,5 @@ def stored_days(spark: SparkSession, targets: dict[str, Target]) -> DataFrame:
 STORED_DAYS_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS target, {VALID_DAY_SQL} AS event_date, SUM(n)::BIGINT AS rows, COUNT(*) AS distinct_rows
 FROM (SELECT *, COUNT(*) AS n FROM ({sql}) GROUP BY ALL) GROUP BY 2"""
-    for name, sql in _COMPACTED_SQL.items()
+    for name, sql in COMPACTED_SQL.items()
 )

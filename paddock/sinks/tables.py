@@ -94,34 +94,95 @@ def last_stored_day(spark: SparkSession, target: Target) -> dt.date | None:
     return row["last_date"] if row else None
 
 
-def _commit_log(target: Target) -> Target:
-    """The small table beside a target that records how far its loads have finished."""
+def beside(target: Target, name: str) -> Target:
+    """A small table of its own beside a target, such as its load log."""
     if target.table is not None:
-        return Target(table=f"{target.table}_commits", format=target.format)
-    return Target(path=f"{target.path.rstrip('/')}_commits", format=target.format)
+        return Target(table=f"{target.table}_{name}", format=target.format)
+    return Target(path=f"{target.path.rstrip('/')}_{name}", format=target.format)
+
+
+def read_beside(spark: SparkSession, target: Target, name: str, schema: str) -> DataFrame | None:
+    """The small table ``name`` beside a target, or None if it was never written."""
+    small = beside(target, name)
+    if small.table is not None:
+        return spark.table(small.table) if spark.catalog.tableExists(small.table) else None
+    try:
+        return spark.read.format(small.format).schema(schema).load(small.path)
+    except AnalysisException as err:
+        if _is_missing_path(err):
+            return None
+        raise
+
+
+def append_beside(rows: DataFrame, target: Target, name: str) -> None:
+    small = beside(target, name)
+    writer = rows.write.format(small.format).mode("append")
+    writer.saveAsTable(small.table) if small.table is not None else writer.save(small.path)
+
+
+class LoadLog:
+    """How far the loads of a target have finished; the last entry holds.
+
+    ``through`` is the last day up to which every day is completely stored.
+    ``rebuilding`` is the first of the days that a reload is replacing just now:
+    if it is set when the next load begins, that reload died, and its days may be
+    stored in part. One writer per target is assumed.
+    """
+
+    SCHEMA = "number long, through date, rebuilding date"
+
+    def __init__(self, spark: SparkSession, target: Target):
+        self.spark, self.target = spark, target
+        log = read_beside(spark, target, "commits", self.SCHEMA)
+        last = log.agg(F.max(F.struct(*(c.split()[0] for c in self.SCHEMA.split(", "))))).first()[0] if log is not None else None
+        self.number, self.through, self.rebuilding = last or (-1, None, None)
+
+    def record(self, through: dt.date | None, rebuilding: dt.date | None = None) -> None:
+        self.number, self.through, self.rebuilding = self.number + 1, through, rebuilding
+        entry = (F.lit(self.number).cast("long").alias("number"), F.lit(through).cast("date").alias("through"), F.lit(rebuilding).cast("date").alias("rebuilding"))
+        append_beside(self.spark.range(1).select(*entry), self.target, "commits")
+        if through is not None and self.target.table is not None and self.spark.catalog.tableExists(self.target.table):
+            _limit_view(self.spark, self.target.table, through)
+
+
+def _limit_view(spark: SparkSession, table: str, through: dt.date) -> None:
+    """Let the view ``<table>_ready`` show the days up to ``through``.
+
+    Formats that replace partitions by themselves publish all days of a load at once and need no view.
+    """
+    if table_provider(spark, table) in FILE_FORMATS:
+        y, m, d = through.year, through.month, through.day
+        days = f"year < {y} OR (year = {y} AND (month < {m} OR (month = {m} AND day <= {d})))"
+        spark.sql(f"CREATE OR REPLACE VIEW {table}_ready AS SELECT * FROM {table} WHERE {days}")
 
 
 def record_commit(spark: SparkSession, target: Target, through: dt.date) -> None:
     """Note that every day up to ``through`` is completely stored in the target."""
-    log, row = _commit_log(target), spark.range(1).select(F.lit(through).alias("through"))
-    if log.table is not None:
-        row.write.format(log.format).mode("append").saveAsTable(log.table)
-    else:
-        row.write.format(log.format).mode("append").save(log.path)
+    LoadLog(spark, target).record(through)
 
 
 def committed_through(spark: SparkSession, target: Target) -> dt.date | None:
     """The last day that a finished load has recorded, or None if the target has no log."""
-    log = read_target(spark, _commit_log(target))
-    return log.agg(F.max("through")).first()[0] if log is not None else None
+    return LoadLog(spark, target).through
 
 
 def read_committed(spark: SparkSession, target: Target) -> DataFrame | None:
-    """The rows of completely stored days; days that a load is still publishing stay out of sight."""
+    """The rows of completely stored days, as readers should see them.
+
+    Days that a load is still publishing stay out of sight, so no day appears
+    before the earlier ones. For catalog tables of plain files the view
+    ``<table>_ready`` shows the same rows.
+    """
     stored, through = read_target(spark, target), committed_through(spark, target)
     return stored if stored is None or through is None else stored.where(event_date() <= F.lit(through))
 
 
+def without_erased(df: DataFrame, target: Target) -> DataFrame:
+    """Leave out the sessions that were erased from the target for good."""
+    erased = read_beside(df.sparkSession, target, "erased", "sessionUID long") if "sessionUID" in df.columns else None
+    return df if erased is None else df.join(erased.distinct(), "sessionUID", "left_anti").select(*df.columns)
+
+
 def _last_listed_partition(spark: SparkSession, table: str) -> dt.date | None:
     """Greatest day among a catalog table's listed partitions (metadata only), if it lists them.
 
@@ -159,7 +220,7 @@ def append_days(
     An existing catalog table keeps its own format and layout: rows are
     inserted in its stored column order (partition columns may come last).
     """
-    out = _prepare(df, sort_within)
+    out = _prepare(without_erased(df, target), sort_within)
     if target.table is not None:
         spark = df.sparkSession
         if spark.catalog.tableExists(target.table):
@@ -184,7 +245,7 @@ def replace_days(
     if target.table is not None and not df.sparkSession.catalog.tableExists(target.table):
         append_days(df, target, sort_within, partition_cols)
     else:
-        overwrite_days(_prepare(df, sort_within), target, partition_cols)
+        overwrite_days(_prepare(without_erased(df, target), sort_within), target, partition_cols)
 
 
 def overwrite_days(out: DataFrame, target: Target, partition_cols: Sequence[str] = DATE_COLS) -> None:
@@ -213,3 +274,23 @@ def overwrite_days(out: DataFrame, target: Target, partition_cols: Sequence[str]
             .partitionBy(*partition_cols)
             .save(target.path)
         )
+
+
+def clear_days(spark: SparkSession, target: Target, days: Sequence[dt.date]) -> None:
+    """Leave no rows in the given stored days; other days stay untouched."""
+    stored = read_target(spark, target) if days else None
+    if stored is None:
+        return
+    nothing = spark.createDataFrame([], stored.drop(*DATE_COLS).schema)
+    if target.table is None:
+        for day in days:
+            folder = f"{target.path.rstrip('/')}/year={day.year}/month={day.month}/day={day.day}"
+            nothing.write.format(target.format).mode("overwrite").save(folder)
+    elif table_provider(spark, target.table) in FILE_FORMATS:
+        for day in days:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {target.table} PARTITION (year = {day.year}, month = {day.month}, day = {day.day}) SELECT * FROM {{nothing}}",
+                nothing=nothing,
+            )
+    else:
+        spark.createDataFrame([], stored.schema).writeTo(target.table).overwrite(event_date().isin(*days))

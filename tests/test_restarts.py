@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.plans.compaction import LAPS, load_days, run_incremental
+from paddock.functions.dates import event_date
+from paddock.plans.blocks import sink_partitioned_append
+from paddock.plans.compaction import DEFAULT_AS_OF, LAPS, load_days, run_incremental
 from paddock.plans.learning import lap_time_regression
-from paddock.plans.reloads import _days_filter
+from paddock.plans.reloads import _days_filter, recompute_days, reload_and_append
 from paddock.sinks.snapshots import MARKER, SnapshotTable
 from paddock.sinks.tables import Target, last_stored_day, read_committed, record_commit, replace_days
 from paddock.sources.packets import read_packets
@@ -98,3 +101,86 @@ def test_days_beyond_the_last_finished_batch_can_be_hidden(spark, sf0001, tmp_pa
     replace_days(load_days(spark, LAPS, sf0001, dt.date(2024, 9, 19), dt.date(2024, 10, 5)), target)
     assert last_stored_day(spark, target) > dt.date(2024, 9, 25)
     assert read_committed(spark, target).agg(F.max(F.make_date("year", "month", "day"))).first()[0] <= dt.date(2024, 9, 25)
+
+
+def test_a_dropped_table_is_rebuilt_completely_though_its_first_rebuild_dies(spark, sf0001, tmp_path, monkeypatch):
+    whole, dropped = (Target(path=str(tmp_path / name)) for name in ("whole", "dropped"))
+    run_incremental(spark, LAPS, sf0001, whole)
+    run_incremental(spark, LAPS, sf0001, dropped)
+    shutil.rmtree(dropped.path)  # its load log stays
+
+    def publish_some_days(df, target, sort_within=()):
+        replace_days(df.where("day % 3 = 0"), target, sort_within)
+        raise RuntimeError("executor lost")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="executor lost"):
+        patched.setattr("paddock.plans.compaction.replace_days", publish_some_days)
+        run_incremental(spark, LAPS, sf0001, dropped)
+    run_incremental(spark, LAPS, sf0001, dropped)
+    assert rows_by_day(spark, dropped) == rows_by_day(spark, whole)
+
+
+@pytest.mark.parametrize("next_run", ["reload", "nightly"])
+def test_days_of_a_reload_that_dies_are_loaded_again(spark, sf0001, tmp_path, monkeypatch, next_run):
+    whole, torn = (Target(path=str(tmp_path / name)) for name in ("whole", "torn"))
+    frames = {"lap_data": read_packets(spark, sf0001, "lap_data")}
+    run_incremental(spark, LAPS, sf0001, whole)
+    run_incremental(spark, LAPS, sf0001, torn, as_of=dt.date(2024, 10, 6))
+
+    def publish_some_days(df, target, sort_within=()):
+        replace_days(df.where("day % 3 = 0 AND lap_data_half"), target, sort_within)
+        raise RuntimeError("executor lost")
+
+    def halved(df, target, sort_within=()):
+        publish_some_days(df.withColumn("lap_data_half", F.col("frameIdentifier") % 2 == 0), target, sort_within)
+
+    since = dt.datetime(2024, 9, 20)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="executor lost"):
+        patched.setattr("paddock.plans.reloads.replace_days", halved)
+        reload_and_append(spark, LAPS, frames, torn, DEFAULT_AS_OF, since)
+    if next_run == "reload":
+        reload_and_append(spark, LAPS, frames, torn, DEFAULT_AS_OF, since)
+    else:
+        run_incremental(spark, LAPS, sf0001, torn)
+    assert rows_by_day(spark, torn) == rows_by_day(spark, whole)
+
+
+@pytest.mark.parametrize("catalog", [False, True])
+def test_readers_never_see_a_day_before_the_earlier_ones(spark, sf0001, tmp_path, monkeypatch, catalog):
+    target = Target(table="ordered_laps") if catalog else Target(path=str(tmp_path / "laps"))
+    seen = []
+
+    def days():
+        if catalog and not spark.catalog.tableExists("ordered_laps_ready"):
+            return []
+        rows = spark.table("ordered_laps_ready") if catalog else read_committed(spark, target)
+        return sorted(r[0] for r in rows.select(F.make_date("year", "month", "day")).distinct().collect()) if rows is not None else []
+
+    def latest_days_first(df, target, sort_within=()):
+        replace_days(df.where("day > 15"), target, sort_within)
+        seen.append(days())
+        replace_days(df, target, sort_within)
+
+    monkeypatch.setattr("paddock.plans.compaction.replace_days", latest_days_first)
+    run_incremental(spark, LAPS, sf0001, target, as_of=dt.date(2024, 10, 20), days_per_commit=10)
+    everything = days()
+    assert len(seen) > 2 and everything
+    assert all(part == everything[: len(part)] for part in seen) and seen[0] == []
+
+
+def test_a_named_day_without_raw_rows_is_emptied(spark, sf0001, tmp_path):
+    raw = read_packets(spark, sf0001, "lap_data")
+    for target in (Target(path=str(tmp_path / "laps")), Target(table="emptied_laps")):
+        run_incremental(spark, LAPS, sf0001, target, frames={"lap_data": raw})
+        before = read_committed(spark, target).groupBy("year", "month", "day").count().collect()
+        gone = before[0]
+        day = dt.date(gone.year, gone.month, gone.day)
+        recompute_days(spark, LAPS, sf0001, target, [day], {"lap_data": raw.where(event_date() != F.lit(day))})
+        after = read_committed(spark, target).groupBy("year", "month", "day").count().collect()
+        assert sorted(map(tuple, after)) == sorted(map(tuple, before[1:]))
+
+
+def test_days_of_any_year_are_stored(spark, sf0001, tmp_path):
+    old = read_packets(spark, sf0001, "car_telemetry").limit(3).withColumn("year", F.lit(1969)).withColumn("month", F.lit(7)).withColumn("day", F.lit(20))
+    old.write.parquet(str(tmp_path / "car_telemetry.parquet"))
+    assert sink_partitioned_append(spark, str(tmp_path)).count() == 3
