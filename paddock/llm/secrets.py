@@ -91,19 +91,24 @@ def highest_window_entropy(value: Column, alphabet: str, window: int = 20) -> Co
     window: one character enters and one leaves at each step. Shorter strings
     have no window and give 0.
     """
-    def step(state: Column, i: Column) -> Column:
-        entering = F.instr(F.lit(alphabet), F.substring(value, i, F.lit(1))) - 1
-        leaving = F.when(i > window, F.instr(F.lit(alphabet), F.substring(value, i - window, F.lit(1))) - 1).otherwise(-1)
-        rows_in = F.get(state["counts"], entering)
-        left = F.when(leaving == entering, rows_in + 1).otherwise(F.get(state["counts"], leaving))
+    def step(state: Column, moved: Column) -> Column:
+        entering, leaving = moved["entering"], moved["leaving"]
+        rows_in = F.element_at(state["counts"], entering)
+        left = F.when(leaving == entering, rows_in + 1).otherwise(F.get(state["counts"], leaving - 1))
         total = state["total"] + _n_log_n(rows_in + 1) - _n_log_n(rows_in)
-        total = F.when(leaving >= 0, total + _n_log_n(left - 1) - _n_log_n(left)).otherwise(total)
-        bits = F.when(i >= window, math.log2(window) - total / window).otherwise(0.0)
-        counts = F.transform(state["counts"], lambda n, j: n + (j == entering).cast("int") - (j == leaving).cast("int"))
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["best"], bits).alias("best"))
-
-    start = F.struct(F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda state: state["best"])
+        total = F.when(leaving > 0, total + _n_log_n(left - 1) - _n_log_n(left)).otherwise(total)
+        bits = F.when(state["seen"] + 1 >= window, math.log2(window) - total / window).otherwise(0.0)
+        counts = F.transform(state["counts"], lambda n, j: n + (j + 1 == entering).cast("int") - (j + 1 == leaving).cast("int"))
+        return F.struct((state["seen"] + 1).alias("seen"), counts.alias("counts"), total.alias("total"), F.greatest(state["best"], bits).alias("best"))
+
+    # The string as numbers of its characters in the alphabet, each beside the one that leaves the window.
+    characters = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.instr(F.lit(alphabet), c))
+    behind = F.concat(F.array_repeat(F.lit(0), window), characters)
+    moves = F.zip_with(characters, F.slice(behind, F.lit(1), F.size(characters)), lambda e, l: F.struct(e.alias("entering"), l.alias("leaving")))
+    start = F.struct(
+        F.lit(0).alias("seen"), F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best")
+    )
+    return F.aggregate(moves, start, step, lambda state: state["best"])
 
 
 def _looks_random(value: Column, window: int) -> Column:
