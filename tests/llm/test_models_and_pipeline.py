@@ -106,16 +106,16 @@ def test_network_slopes_match_differences():
     rng = np.random.default_rng(4)
     network = quality_model.Network.random(1)
     network.weights = {n: w.astype(np.float64) for n, w in network.weights.items()}
-    chunks, labels = rng.integers(97, 110, (3, 2, 40)).astype(np.uint8), np.array([0.0, 1.0, 1.0])
+    chunks, sizes, labels = rng.integers(97, 110, (6, 40)).astype(np.uint8), np.array([1, 3, 2]), np.array([0.0, 1.0, 1.0])
 
     def loss():
-        w, data = network.weights, chunks.reshape(-1, 40)
-        pooled = (network._windows(data) @ w["filters"]).max(axis=1) + w["filter_bias"]
-        mean = np.maximum(pooled @ w["hidden"] + w["hidden_bias"], 0).reshape(3, 2, -1).mean(axis=1)
-        z = mean @ w["out"] + w["out_bias"]
+        w = network.weights
+        pooled = (network._windows(chunks) @ w["filters"]).max(axis=1) + w["filter_bias"]
+        hidden = np.maximum(pooled @ w["hidden"] + w["hidden_bias"], 0)
+        z = np.array([part.mean(axis=0) for part in np.split(hidden, [1, 4])]) @ w["out"] + w["out_bias"]
         return np.mean(np.logaddexp(0, z) - labels * z)
 
-    for name, slope in network.slopes(chunks, labels).items():
+    for name, slope in network.slopes(chunks, sizes, labels).items():
         place = np.unravel_index(np.abs(slope).argmax(), slope.shape)
         network.weights[name][place] += 1e-6
         above = loss()
@@ -124,6 +124,24 @@ def test_network_slopes_match_differences():
         network.weights[name][place] += 1e-6
 
 
+def test_the_score_of_a_whole_text_is_that_of_all_its_chunks():
+    network, rng = quality_model.Network.random(2), np.random.default_rng(0)
+    texts = ["", None, "short", *("".join(map(chr, rng.integers(97, 123, n))) for n in (248, 249, 512, 513, 5000))]
+    w = network.weights
+    for text, logit in zip(texts, network.logits(texts)):
+        pooled = np.stack([(network._windows(chunk[None])[0] @ w["filters"]).max(axis=0) for chunk in quality_model.chunks_of(text)]) + w["filter_bias"]
+        hidden = np.maximum(pooled @ w["hidden"] + w["hidden_bias"], 0).mean(axis=0)
+        assert np.isclose(hidden @ w["out"] + w["out_bias"][0], logit, atol=1e-4)
+
+
+def test_a_passage_deep_in_a_long_text_is_learned():
+    rng = np.random.default_rng(5)
+    filler = ["".join(rng.choice(list("abcdefgh "), 3000)) for _ in range(300)]
+    texts = [text[:1400] + "QZ#QZ#QZ#" * 30 * (i % 2) + text[1400:] for i, text in enumerate(filler)]
+    network = quality_model.fit(texts[:240], np.arange(240) % 2 * 1.0, passes=30, rate=1e-2)
+    assert ((network.logits(texts[240:]) > 0) == np.arange(60) % 2).mean() > 0.95
+
+
 def test_quality_of_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = quality_model.quality_of_documents(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
