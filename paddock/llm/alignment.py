@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.tables import corpus_table, stored
-from paddock.llm.tokens import batches_of_texts
+from paddock.llm.tokens import text_runs
 
 #: Where words begin: at a space after anything but white space. Tokens of either side never reach across.
 WORD_START = re.compile(r"(?<=\S)(?= )")
-#: Words that one Python worker remembers, and characters of a long text that are aligned at once.
-REMEMBERED_WORDS = 1_000_000
-CHARACTERS_AT_ONCE = 1_000_000
+#: Words that one Python worker remembers, and characters that are aligned at once (or one longer word).
+REMEMBERED_WORDS = 300_000
+CHARACTERS_AT_ONCE = 500_000
+#: New words that are encoded as one text.
+WORDS_AT_ONCE = 1000
 
 
 def byte_level_characters() -> dict[str, int]:
@@ -50,22 +52,39 @@ class Side:
         self.clear()
 
     def clear(self) -> None:
-        self.ids, self.first = np.zeros(0, np.int64), np.zeros(1, np.int64)
+        self.ids, self.first = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def learn(self, words: list[str]) -> list[bool]:
-        """Remember the tokens of new words; False where their bytes are not the word's."""
-        encoded = self.encode(words)
-        self.first = np.append(self.first, self.first[-1] + np.cumsum([len(ids) for ids in encoded], dtype=np.int64))
-        self.ids = np.concatenate((self.ids, np.fromiter((i for ids in encoded for i in ids), np.int64)))
-        return [b"".join([self.token_bytes[i] for i in ids]) == word.encode() for word, ids in zip(words, encoded, strict=True)]
+    def learn(self, words: list[str]) -> np.ndarray:
+        """Remember the tokens of new words; False where their bytes are not the word's.
 
-    def tokens(self, words: np.ndarray, documents: np.ndarray) -> pd.DataFrame:
-        """``document``, ``start``, ``end`` and ``id`` of the tokens of words in a row."""
+        Words that do not end in white space are encoded as one text, in which
+        tokens end where words do.
+        """
+        sound, counts, ids = np.ones(len(words), bool), np.zeros(len(words), np.int64), []
+        joined = self.by_word and not any(word[-1].isspace() for word in words)
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            some = words[start : start + WORDS_AT_ONCE]
+            encoded = self.encode(["".join(some)] if joined else some)
+            flat = np.concatenate([np.array(x, np.int32) for x in encoded])
+            if joined and b"".join(map(self.token_bytes.__getitem__, encoded[0])) == "".join(some).encode():
+                ends = np.cumsum([len(word.encode()) for word in some])
+                until = np.searchsorted(np.cumsum(self.lengths[flat]), ends, "right")
+                counts[start : start + len(some)] = np.diff(until, prepend=0)
+            else:
+                encoded = self.encode(some) if joined else encoded
+                flat = np.concatenate([np.array(x, np.int32) for x in encoded])
+                counts[start : start + len(some)] = [len(x) for x in encoded]
+                sound[start : start + len(some)] = [b"".join([self.token_bytes[i] for i in x]) == word.encode() for word, x in zip(some, encoded, strict=True)]
+            ids.append(flat)
+        self.first = np.concatenate((self.first, self.first[-1] + np.cumsum(counts)))
+        self.ids = np.concatenate((self.ids, *ids))
+        return sound
+
+    def tokens(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids and ends of the tokens of words in a row, and each word's number of tokens."""
         size = self.first[words + 1] - self.first[words]
-        place = np.arange(size.sum()) + np.repeat(self.first[words] - np.cumsum(size) + size, size)
-        ids = self.ids[place]
-        end = np.cumsum(self.lengths[ids])
-        return pd.DataFrame({"document": np.repeat(documents, size), "start": end - self.lengths[ids], "end": end, "id": ids})
+        ids = self.ids[np.arange(size.sum()) + np.repeat(self.first[words] - np.cumsum(size) + size, size)]
+        return ids, np.cumsum(self.lengths[ids]), size
 
 
 def byte_level_side(path: str) -> Side:
@@ -103,15 +122,19 @@ def digits(largest: int) -> np.ndarray:
     return np.array([str(i).encode() for i in range(largest + 1)], f"S{width}").view(np.uint8).reshape(-1, width)
 
 
-def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """Every overlapping pair of tokens once: ``id_a``, ``end_a``, ``id_b``, ``end_b``.
+def overlaps(start_a: np.ndarray, start_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers (a, b) of every overlapping pair of tokens, once.
 
-    The token that starts later finds the one that covers its start.
+    The token that starts later finds the one that covers its start. Starts
+    count through all texts, so that those of one document lie together.
     """
-    later_a = pd.merge_asof(a, b.assign(begun=b["start"]), on="start", by="document", suffixes=("_a", "_b"))
-    later_b = pd.merge_asof(b, a.assign(begun=a["start"]), on="start", by="document", suffixes=("_b", "_a"))
-    columns = ["id_a", "end_a", "id_b", "end_b"]
-    return pd.concat((later_a[columns], later_b.loc[later_b["begun"] < later_b["start"], columns]), ignore_index=True)
+    def covering(later: np.ndarray, other: np.ndarray) -> np.ndarray:
+        tokens = pd.DataFrame({"start": other, "token": np.arange(len(other))})
+        return pd.merge_asof(pd.DataFrame({"start": later}), tokens, on="start")["token"].to_numpy()
+
+    a = covering(start_b, start_a)
+    earlier = np.flatnonzero(start_a[a] < start_b)
+    return np.concatenate((np.arange(len(start_a)), a[earlier])), np.concatenate((covering(start_a, start_b), earlier))
 
 
 class Aligner:
@@ -134,8 +157,12 @@ class Aligner:
             self.sound = np.zeros(0, bool)
         new = list(set(words).difference(self.numbers))
         if new:
+            plain, spaced = [word for word in new if not word[-1].isspace()], [word for word in new if word[-1].isspace()]
+            new = plain + spaced
             self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
-            self.sound = np.append(self.sound, np.logical_and(self.a.learn(new), self.b.learn(new)))
+            for some in (plain, spaced):
+                if some:
+                    self.sound = np.append(self.sound, self.a.learn(some) & self.b.learn(some))
         return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
     def align(self, texts: list[list[str]]) -> list[tuple[int, int, bytes, np.ndarray] | None]:
@@ -146,24 +173,30 @@ class Aligner:
         words = self._numbered([word for text in texts for word in text])
         of = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
         sound = np.bincount(of[~self.sound[words]], minlength=len(texts)) == 0
+        if not sound.any():
+            return [None] * len(texts)
         words, of = words[sound[of]], of[sound[of]]
-        a, b = self.a.tokens(words, of), self.b.tokens(words, of)
-        pairs = overlaps(a, b)
-        linked = pairs[pairs["end_a"] == pairs["end_b"]].sort_values("end_a")
-        ends = linked["end_a"].to_numpy()
-        links = linked["id_a"].to_numpy() * len(self.b.lengths) + linked["id_b"].to_numpy()
-        # Tokens in the order of the groups' text, each with the mark that follows it.
-        group = [np.searchsorted(ends, side["start"].to_numpy(), "right") for side in (a, b)]
-        order = np.argsort(np.concatenate((2 * group[0], 2 * group[1] + 1)), kind="stable")
-        marks = [np.where(np.isin(side["end"], ends), last, ord(",")) for side, last in ((a, ord("|")), (b, ord(";")))]
-        letters = np.column_stack((self.digits[np.concatenate((a["id"], b["id"]))[order]], np.concatenate(marks)[order].astype(np.uint8)))
-        written = letters.ravel()[letters.ravel() != 0].tobytes()
-        document = np.concatenate((a["document"], b["document"]))[order]
-        stops = np.cumsum(np.bincount(document, (letters != 0).sum(axis=1), len(texts))).astype(int)
-        n_a, n_b = (np.bincount(side["document"], minlength=len(texts)) for side in (a, b))
-        last_link = np.cumsum(np.bincount(a["document"].to_numpy()[np.isin(a["end"], ends)], minlength=len(texts)))
+        (id_a, end_a, size_a), (id_b, end_b, size_b) = self.a.tokens(words), self.b.tokens(words)
+        a, b = overlaps(end_a - self.a.lengths[id_a], end_b - self.b.lengths[id_b])
+        linked = end_a[a] == end_b[b]
+        last_a, last_b = np.zeros(len(id_a), bool), np.zeros(len(id_b), bool)
+        last_a[a[linked]], last_b[b[linked]] = True, True
+        link_a, link_b = last_a.nonzero()[0], last_b.nonzero()[0]
+        links = id_a[link_a].astype(np.int64) * len(self.b.lengths) + id_b[link_b]
+        # The groups' text has each group's tokens of a, then those of b, each with the mark that follows it.
+        place_a = np.arange(len(id_a)) + np.append(0, link_b + 1)[np.cumsum(last_a) - last_a]
+        place_b = np.arange(len(id_b)) + (link_a + 1)[np.cumsum(last_b) - last_b]
+        letters = np.zeros((len(id_a) + len(id_b), self.digits.shape[1] + 1), np.uint8)
+        for place, ids, last, mark in ((place_a, id_a, last_a, "|"), (place_b, id_b, last_b, ";")):
+            letters[place, :-1] = self.digits[ids]
+            letters[place, -1] = np.where(last, ord(mark), ord(","))
+        stops = np.append(0, np.cumsum(np.count_nonzero(letters, axis=1)))
+        written = letters[letters != 0].tobytes()
+        n_a, n_b = (np.bincount(of, size, len(texts)).astype(np.int64) for size in (size_a, size_b))
+        until = np.append(0, np.cumsum(n_a + n_b))
+        link_until = np.append(0, np.cumsum(last_a))[np.append(0, np.cumsum(n_a))]
         return [
-            (int(n_a[i]), int(n_b[i]), written[stops[i - 1] if i else 0 : stops[i] - 1], links[last_link[i - 1] if i else 0 : last_link[i]]) if sound[i] else None
+            (int(n_a[i]), int(n_b[i]), written[stops[until[i]] : stops[until[i + 1]] - 1], links[link_until[i] : link_until[i + 1]]) if sound[i] else None
             for i in range(len(texts))
         ]
 
@@ -204,7 +237,7 @@ def aligned_tokens(docs: DataFrame, a: str, b: str, id_col: str = "doc_id", text
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(a, b)
         for batch in batches:
-            for ids, texts in batches_of_texts(batch.column(0), batch.column(1)):
+            for ids, texts in text_runs(batch, CHARACTERS_AT_ONCE):
                 full = [i for i, text in enumerate(texts) if text]
                 words = [both.words(texts[i]) for i in full]
                 if len(full) == 1:
@@ -218,24 +251,20 @@ def aligned_tokens(docs: DataFrame, a: str, b: str, id_col: str = "doc_id", text
                 columns = zip(*rows, strict=True)
                 arrays = [pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)]
                 arrays[2] = arrays[2].cast(pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array(ids, batch.column(0).type), *arrays], names=[id_col, "n_a", "n_b", "groups", "links"])
+                yield pa.RecordBatch.from_arrays([ids, *arrays], names=[id_col, "n_a", "n_b", "groups", "links"])
 
     rows = docs.select(id_col, text_col)
     return rows.mapInArrow(align, f"{id_col} {rows.schema[id_col].dataType.simpleString()}, n_a long, n_b long, groups string, links binary")
 
 
-def _links(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The links of all rows of a batch, and how many each row has."""
-    rows = column.to_pylist()
-    return np.frombuffer(b"".join(rows), "<u8").astype(np.int64), np.array([len(row) // 8 for row in rows], np.int64)
-
-
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each ``link`` occurs in all rows (``count``)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links, counts = np.unique(_links(batch.column(0))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], names=["link", "count"])
+            for start in range(0, batch.num_rows, 1000):
+                rows = batch.column(0).slice(start, 1000).to_pylist()
+                links, counts = np.unique(np.frombuffer(b"".join(rows), "<u8"), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(links.astype(np.int64)), pa.array(counts)], names=["link", "count"])
 
     return aligned.select("links").mapInArrow(count, "link long, count long").groupBy("link").agg(F.sum("count").alias("count"))
 

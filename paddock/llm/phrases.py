@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.tables import corpus_table, stored, text_or_empty
-from paddock.llm.tokens import runs_of_texts
+from paddock.llm.tokens import text_runs
 
 #: A-Z in lower case, and every mark that ends a piece as a byte that no UTF-8 text holds.
 LETTERS = bytes(range(256)).lower().translate(bytes.maketrans(b".,;:!?\n\x0b\x0c\r", b"\xff" * 10))
+#: Characters in a block of the occurrence relation, at most (or one longer text).
+CHARACTERS = 3_000_000
 #: Slots of the filter that stands for a set of frequent phrases, 64 bits each: 16 MB whatever the corpus.
 FILTER_SLOTS = 1 << 21
 
@@ -58,9 +60,10 @@ def word_occurrences(docs: DataFrame, salt: str = "") -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy(zero_copy_only=False)
-            for lang in dict.fromkeys(langs):
-                for run in runs_of_texts(texts[langs == lang].tolist(), 4_000_000):
+            for some, texts in text_runs(batch, CHARACTERS, rows=1000):
+                langs = np.array(some.to_pylist(), object)
+                for lang in dict.fromkeys(langs):
+                    run = [text for text, of in zip(texts, langs, strict=True) if of == lang]
                     words, places, phrases = word_places(run)
                     codes = np.array([xxh64_intdigest(word + end, 42) for word in words], np.uint64)
                     counts = np.bincount(phrases, minlength=len(words))
@@ -103,6 +106,12 @@ def phrase_filter(frequent: DataFrame, length: int) -> Broadcast:
     return frequent.sparkSession.sparkContext.broadcast(bits)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The blocks in a batch, one at a time."""
+    for i in range(batch.num_rows):
+        yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _extended(row: dict, length: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One block's occurrences of phrases one word longer: places, phrase numbers, and the codes of each phrase.
 
@@ -126,7 +135,7 @@ def extended_counts(occurrences: DataFrame, length: int, frequent: Broadcast) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 _, phrases, codes = _extended(row, length, frequent.value)
                 columns = [pa.array(column.view(np.int64)) for column in codes.T.copy()]
                 f = pa.array(np.bincount(phrases, minlength=len(codes)))
@@ -140,7 +149,7 @@ def extended_occurrences(occurrences: DataFrame, length: int, frequent: Broadcas
     """The occurrence relation of frequent phrases of ``length + 1`` words."""
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 places, phrases, codes = _extended(row, length, frequent.value)
                 slots, masks = _bits(row["lang"], codes)
                 known = (longer_frequent.value[slots] & masks) == masks

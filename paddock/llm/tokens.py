@@ -89,6 +89,15 @@ def batches_of_texts(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[list, lis
         start += len(run)
 
 
+def text_runs(batch: pa.RecordBatch, characters: int, rows: int = 500) -> Iterator[tuple[pa.Array, list[str | None]]]:
+    """The first column and the texts in the second one, in runs of bounded text; few texts at a time become Python strings."""
+    for first in range(0, batch.num_rows, rows):
+        start = first
+        for run in runs_of_texts(batch.column(1).slice(first, rows).to_pylist(), characters):
+            yield batch.column(0).slice(start, len(run)), run
+            start += len(run)
+
+
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``ids`` (binary, little-endian unsigned 32-bit) of every row, ``end_id`` last.
 
