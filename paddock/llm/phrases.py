@@ -29,30 +29,30 @@ CHARACTERS = 3_000_000
 #: Slots of the filter that stands for a set of frequent phrases, 64 bits each: 16 MB whatever the corpus.
 FILTER_SLOTS = 1 << 21
 
-OCCURRENCES = "lang string, places binary, phrases binary, codes binary"
+OCCURRENCES = "lang string, width long, phrases binary, codes binary"
 WORDS = f"{OCCURRENCES}, words array<string>, counts array<long>"
 
 
-def word_places(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Distinct words, and the place and word number of every occurrence in order.
-
-    Places count words, and one more between two pieces, so that neighbouring
-    places always lie in one piece.
-    """
+def numbered_words(texts: list[str]) -> tuple[list[bytes], np.ndarray]:
+    """Distinct words, and the number of the word at every place, from 1; the places between pieces hold 0."""
     number: dict[bytes, int] = {b"\xff": 0}
     flat = b" \xff ".join([text.encode().translate(LETTERS) for text in texts]).replace(b"\xff", b" \xff ").split()
     for word in set(flat).difference(number):
         number[word] = len(number)
-    words = np.fromiter(map(number.__getitem__, flat), np.int64, len(flat))
-    places = words.nonzero()[0]
-    return list(number)[1:], places, words[places] - 1
+    return list(number)[1:], np.fromiter(map(number.__getitem__, flat), np.int64, len(flat))
+
+
+def packed(numbers: np.ndarray) -> list:
+    """The numbers' width in bytes, 2 or 4, and the numbers."""
+    width = 2 if numbers.max(initial=0) < 1 << 16 else 4
+    return [width, numbers.astype(f"<u{width}").tobytes()]
 
 
 def word_occurrences(docs: DataFrame, salt: str = "") -> DataFrame:
     """Blocks of the occurrence relation of single words, with the words and their counts.
 
     ``codes`` has the 64-bit hash of each of ``words`` with ``salt`` behind it;
-    ``phrases`` holds numbers of words.
+    ``phrases`` has the number of the word at every place, 0 where there is none.
     """
     from xxhash import xxh64_intdigest
 
@@ -64,12 +64,12 @@ def word_occurrences(docs: DataFrame, salt: str = "") -> DataFrame:
                 langs = np.array(some.to_pylist(), object)
                 for lang in dict.fromkeys(langs):
                     run = [text for text, of in zip(texts, langs, strict=True) if of == lang]
-                    words, places, phrases = word_places(run)
+                    words, phrases = numbered_words(run)
                     codes = np.array([xxh64_intdigest(word + end, 42) for word in words], np.uint64)
-                    counts = np.bincount(phrases, minlength=len(words))
-                    row = [lang, places.astype("<u4").tobytes(), phrases.astype("<u4").tobytes(), codes.tobytes()]
+                    counts = np.bincount(phrases, minlength=len(words) + 1)[1:]
+                    row = [lang, *packed(phrases), codes.tobytes()]
                     lists = pa.array([words], pa.list_(pa.binary())).cast(pa.list_(pa.string())), pa.array([counts])
-                    yield pa.RecordBatch.from_arrays([*(pa.array([x]) for x in row), *lists], names=["lang", "places", "phrases", "codes", "words", "counts"])
+                    yield pa.RecordBatch.from_arrays([*(pa.array([x]) for x in row), *lists], names=["lang", "width", "phrases", "codes", "words", "counts"])
 
     return docs.select("lang", "text").mapInArrow(read, WORDS)
 
@@ -113,20 +113,21 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _extended(row: dict, length: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One block's occurrences of phrases one word longer: places, phrase numbers, and the codes of each phrase.
+    """One block's occurrences of phrases one word longer: the phrase number at every place, from 1, and each one's codes and count.
 
     Occurrences of rare phrases go first; the others meet the one at the next
     place, whose last word is added.
     """
-    places, phrases = (np.frombuffer(row[name], "<u4").astype(np.int64) for name in ("places", "phrases"))
+    phrases = np.frombuffer(row["phrases"], f"<u{row['width']}").astype(np.int64)
     codes = np.frombuffer(row["codes"], np.uint64).reshape(-1, length)
     slots, masks = _bits(row["lang"], codes)
-    kept = ((frequent[slots] & masks) == masks)[phrases]
-    places, phrases = places[kept], phrases[kept]
-    met = np.flatnonzero(np.diff(places) == 1)
-    pairs, longer = np.unique(phrases[met] * len(codes) + phrases[met + 1], return_inverse=True)
-    first, second = np.divmod(pairs, max(1, len(codes)))
-    return places[met], longer, np.column_stack((codes[first], codes[second, -1]))
+    phrases *= np.append(False, (frequent[slots] & masks) == masks)[phrases]
+    met = np.flatnonzero((phrases[:-1] > 0) & (phrases[1:] > 0))
+    pairs, number, counts = np.unique(phrases[met] * (len(codes) + 1) + phrases[met + 1], return_inverse=True, return_counts=True)
+    first, second = np.divmod(pairs, len(codes) + 1)
+    longer = np.zeros_like(phrases)
+    longer[met] = number + 1
+    return longer, np.column_stack((codes[first - 1], codes[second - 1, -1])), counts
 
 
 def extended_counts(occurrences: DataFrame, length: int, frequent: Broadcast) -> DataFrame:
@@ -136,13 +137,12 @@ def extended_counts(occurrences: DataFrame, length: int, frequent: Broadcast) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in _rows(batch):
-                _, phrases, codes = _extended(row, length, frequent.value)
+                _, codes, counts = _extended(row, length, frequent.value)
                 columns = [pa.array(column.view(np.int64)) for column in codes.T.copy()]
-                f = pa.array(np.bincount(phrases, minlength=len(codes)))
-                yield pa.RecordBatch.from_arrays([pa.array([row["lang"]] * len(codes), pa.string()), *columns, f], names=["lang", *names, "f"])
+                yield pa.RecordBatch.from_arrays([pa.array([row["lang"]] * len(codes), pa.string()), *columns, pa.array(counts)], names=["lang", *names, "f"])
 
     schema = ", ".join(["lang string", *(f"{name} long" for name in names), "f long"])
-    return occurrences.select("lang", "places", "phrases", "codes").mapInArrow(count, schema).groupBy("lang", *names).agg(F.sum("f").alias("f"))
+    return occurrences.select("lang", "width", "phrases", "codes").mapInArrow(count, schema).groupBy("lang", *names).agg(F.sum("f").alias("f"))
 
 
 def extended_occurrences(occurrences: DataFrame, length: int, frequent: Broadcast, longer_frequent: Broadcast) -> DataFrame:
@@ -150,14 +150,14 @@ def extended_occurrences(occurrences: DataFrame, length: int, frequent: Broadcas
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in _rows(batch):
-                places, phrases, codes = _extended(row, length, frequent.value)
+                phrases, codes, _ = _extended(row, length, frequent.value)
                 slots, masks = _bits(row["lang"], codes)
                 known = (longer_frequent.value[slots] & masks) == masks
-                kept, number = known[phrases], np.cumsum(known) - 1
-                out = [row["lang"], places[kept].astype("<u4").tobytes(), number[phrases[kept]].astype("<u4").tobytes(), codes[known].tobytes()]
-                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in out], names=["lang", "places", "phrases", "codes"])
+                number = np.append(0, np.cumsum(known) * known)
+                out = [row["lang"], *packed(number[phrases]), codes[known].tobytes()]
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in out], names=["lang", "width", "phrases", "codes"])
 
-    return occurrences.select("lang", "places", "phrases", "codes").mapInArrow(extend, OCCURRENCES)
+    return occurrences.select("lang", "width", "phrases", "codes").mapInArrow(extend, OCCURRENCES)
 
 
 def counted_words(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
