@@ -9,7 +9,6 @@ from decimal import Decimal
 
 import pytest
 
-from paddock.schemas import STREAMS
 from paddock.session import local_session
 
 
@@ -44,8 +43,10 @@ def duck_connection(source_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for stream in STREAMS:
-        con.sql(f"CREATE VIEW {stream} AS SELECT * FROM read_parquet('{source_dir}/{stream}.parquet')")
+    for file in os.listdir(source_dir):
+        name, suffix = os.path.splitext(file)
+        if suffix == ".parquet":
+            con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{file}')")
     return con
 
 
