@@ -12,6 +12,8 @@ from paddock.session import join_path, new_run_dir
 from paddock.sources.packets import read_packets
 
 REASONS = ("wrong_packet_id", "null_session", "bad_date", "ok")
+#: How packets are written as JSON: arrival times keep their microseconds.
+PACKET_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def packet_reason(stream: str):
@@ -38,7 +40,7 @@ def validate_streams(spark: SparkSession, source_dir: str, quarantine_path: str)
             df.select(
                 F.lit(stream).alias("table_name"),
                 packet_reason(stream).alias("reason"),
-                F.to_json(F.struct(*df.columns)).alias("row"),
+                F.to_json(F.struct(*df.columns), PACKET_JSON).alias("row"),
             )
         )
     rows = tagged[0]
