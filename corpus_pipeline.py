@@ -36,9 +36,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Whole documents as often as the mix of their sources takes them."""
-    sized = stored(docs.withColumn("size", word_count("text")), "sized-documents")
-    return mix_sources(sized).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*docs.columns)
+    """Whole documents as often as the mix of their sources takes them.
+
+    A document travels as one value, so that none of its columns can clash with those of the mix.
+    """
+    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("document")), "sized-documents")
+    return mix_sources(sized).select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
