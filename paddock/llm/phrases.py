@@ -230,8 +230,12 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered_per
         i -> array_join(slice(split(phrase, ' '), i, n), ' '))))""")
     inside = candidates.filter("length > 2").select("lang", F.explode(inner).alias("phrase"), F.col("a").alias("longer")).groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     free = lowest.join(inside, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("longer") < covered_percent * F.col("a"), F.lit(True)))
-    best = Window.partitionBy("lang").orderBy(F.col("cut.score").desc(), F.col("a").desc(), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most)
+    best = F.col("cut.score").desc(), F.col("a").desc(), F.col("phrase")
+    # A language may hold most phrases: each of its parts names its best first.
+    parts = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+    ranked = free
+    for group in (parts, Window.partitionBy("lang")):
+        ranked = ranked.withColumn("rank", F.row_number().over(group.orderBy(*best))).filter(F.col("rank") <= most)
     return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
