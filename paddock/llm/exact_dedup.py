@@ -67,16 +67,16 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The input rows with one row of each group of equal texts, all columns kept."""
+    """The input rows with one row of each group of equal texts, all columns kept, whatever their names."""
     def row_key(digest: Column) -> Column:
         return F.concat_ws(":", F.col(id_col).cast("string"), digest)
 
     kept = duplicate_groups(docs, id_col, text_col).filter("kept").select(row_key(F.col("text_sha256")).alias("_row_key"))
     return (
-        docs.withColumn("_row_key", row_key(text_digest(F.col(text_col))))
+        docs.select(row_key(text_digest(F.col(text_col))).alias("_row_key"), F.struct("*").alias("document"))
         .join(kept, "_row_key", "left_semi")
         .dropDuplicates(["_row_key"])
-        .select(*docs.columns)
+        .select("document.*")
     )
 
 

@@ -190,7 +190,7 @@ def drop_near_duplicates(docs: DataFrame, distance: int = 4, shingle: int = 4) -
     of their group has one.
     """
     kept = near_duplicates(docs, distance, shingle).filter("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

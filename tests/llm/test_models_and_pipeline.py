@@ -174,6 +174,19 @@ def test_pipeline_on_odd_documents(spark):
         before = count
 
 
+def test_every_stage_keeps_columns_that_its_own_names_clash_with(spark, documents):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    names = "size target copies taken source_size rank digest fingerprint document _kept _row_key _group _order piece ids length start offset id kept".split()
+    docs = documents(ODD_ROWS).withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names})
+    for name, stage in corpus_pipeline.STAGES:
+        rows = stage(spark, docs, folder)
+        if name == "packing":
+            assert rows.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+        else:
+            assert rows.columns == docs.columns and 0 < rows.count()
+            assert rows.distinct().exceptAll(docs.distinct()).isEmpty()
+
+
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, documents):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     for docs in (documents(ODD_ROWS), documents([])):
