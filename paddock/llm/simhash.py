@@ -1,8 +1,8 @@
 """Near-duplicate texts by SimHash and a Gray-order hierarchical index.
 
-Fingerprints that differ in at most d of 64 bits agree on one of d + 1 blocks of
-bits. Each distinct fingerprint is therefore dealt d + 1 times, by its value in
-one block, and links are searched where the values meet. There fingerprints are
+Fingerprints that differ in at most d of 64 bits agree on two of d + 2 blocks of
+bits. Each distinct fingerprint is therefore dealt once for every two blocks, by
+its value there (21 bits for d = 4), and links are searched where the values meet. There fingerprints are
 sorted by Gray rank, which keeps those with common leading bits together. Upper
 nodes of the index hold the bits that all their fingerprints share; two nodes
 are compared by the differences on these bits alone, and all pairs below them
@@ -12,6 +12,7 @@ are dropped at once when these exceed d.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -44,12 +45,13 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
     starts = np.concatenate(([0], ends[:-1]))
     width = min(shingle, len(words)) - 1
-    spans = list(zip(starts[: len(words) - width].tolist(), (ends[width:] - 1).tolist(), strict=True))
+    starts, ends = starts[: len(words) - width], ends[width:] - 1
     ones = np.zeros(64, np.int64)
-    for i in range(0, len(spans), 16384):
-        hashes = np.array([xxh64_intdigest(joined[a:b], 42) for a, b in spans[i : i + 16384]], "<u8")
+    for i in range(0, len(starts), 16384):
+        spans = zip(starts[i : i + 16384].tolist(), ends[i : i + 16384].tolist(), strict=True)
+        hashes = np.array([xxh64_intdigest(joined[a:b], 42) for a, b in spans], "<u8")
         ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(spans), bitorder="little").view("<u8")[0])
+    return int(np.packbits(2 * ones > len(starts), bitorder="little").view("<u8")[0])
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -69,8 +71,9 @@ class GrayIndex:
     """
 
     def __init__(self, codes: np.ndarray, root_bits: int):
-        self.codes = codes[np.argsort(gray_rank(codes), kind="stable")]
-        prefixes = list(range(root_bits, 40, LEVEL_BITS))
+        self.order = np.argsort(gray_rank(codes), kind="stable")
+        self.codes = codes[self.order]
+        prefixes = [root_bits, *range(root_bits + LEVEL_BITS, 40, LEVEL_BITS)]
         starts = [np.flatnonzero(np.concatenate(([True], np.diff(self.codes >> np.uint64(64 - bits)) != 0))) for bits in prefixes]
         self.levels = []
         for depth, start in enumerate(starts):
@@ -128,36 +131,43 @@ def merge_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             label = label[label]
 
 
+def leading_blocks(codes: np.ndarray, blocks: list[tuple[int, int]]) -> np.ndarray:
+    """The codes with their blocks of bits, each (first bit, end) from the top, in the given order."""
+    out = np.zeros_like(codes)
+    for first, end in blocks:
+        size = np.uint64(end - first)
+        out = (out << size) | ((codes << np.uint64(first)) >> (np.uint64(64) - size))
+    return out
+
+
 def near_fingerprints(fingerprints: DataFrame, distance: int = 4) -> DataFrame:
     """Links ``a``, ``b`` between distinct ``fingerprint`` values that connect all those within ``distance`` bits.
 
     Each task returns a link from every fingerprint to one representative of
     its group there, not all pairs.
     """
-    blocks = distance + 1
-    offsets = [round(64 * i / blocks) for i in range(blocks + 1)]
-
-    def rotated(value: str, by: int) -> str:
-        return f"(shiftleft({value}, {by}) | shiftrightunsigned({value}, {64 - by}))" if by else value
-
-    copies = F.expr(f"array({', '.join(f'struct({i} AS block, {rotated("fingerprint", offsets[i])} AS code)' for i in range(blocks))})")
-    least = min(b - a for a, b in zip(offsets, offsets[1:], strict=False))
-    dealt = fingerprints.select(F.inline(copies)).repartition("block", F.shiftrightunsigned("code", 64 - least))
+    edges = [round(64 * i / (distance + 2)) for i in range(distance + 3)]
+    blocks = list(zip(edges[:-1], edges[1:], strict=True))
+    chosen = list(combinations(blocks, 2))
+    masks = [sum((1 << (64 - first)) - (1 << (64 - end)) for first, end in two) for two in chosen]
+    signed = np.array(masks, np.uint64).view(np.int64).tolist()
+    copies = F.array(*(F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("shared")) for i, m in enumerate(signed)))
+    dealt = fingerprints.select("fingerprint", F.inline(copies)).repartition("mask", "shared").select("mask", "fingerprint")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dealt = [(batch["block"].to_numpy(), batch["code"].to_numpy().view(np.uint64)) for batch in batches]
-        for block in range(blocks):
-            mine = np.concatenate([np.empty(0, np.uint64), *(code[of == block] for of, code in dealt)])
+        dealt = [(batch["mask"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)) for batch in batches]
+        for i, two in enumerate(chosen):
+            mine = np.concatenate([np.empty(0, np.uint64), *(code[of == i] for of, code in dealt)])
             if len(mine) < 2:
                 continue
-            index = GrayIndex(mine, root_bits=least)
+            order = [*two, *(block for block in blocks if block not in two)]
+            index = GrayIndex(leading_blocks(mine, order), root_bits=masks[i].bit_count())
             label = np.arange(len(mine))
             for a, b in index.links(distance):
                 label = merge_labels(label, a, b)
             member = np.flatnonzero(label != np.arange(len(mine)))
-            back = np.uint64(offsets[block])
-            codes = index.codes if not back else (index.codes >> back) | (index.codes << (np.uint64(64) - back))
-            yield pa.RecordBatch.from_arrays([pa.array(codes[x].view(np.int64)) for x in (member, label[member])], names=["a", "b"])
+            codes = mine[index.order].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(codes[x]) for x in (member, label[member])], names=["a", "b"])
 
     return dealt.mapInArrow(search, "a long, b long")
 
@@ -167,7 +177,8 @@ def near_duplicates(docs: DataFrame, distance: int = 4, shingle: int = 4, id_col
 
     Fingerprints link at ``distance`` differing bits or fewer; ``component_id``
     is the smallest id that links lead to (NULL only where no row has an id).
-    NULL and empty texts have fingerprint 0, linked like any other. An empty
+    NULL and empty texts have fingerprint 0, linked like any other. Repeated
+    rows are repeated in the result, very long texts count whole, and an empty
     table gives no rows.
     """
     @F.pandas_udf("long")

@@ -59,6 +59,17 @@ def test_index_connects_what_all_pairs_connect():
                 assert (label[own] == own[smallest_reachable(index.codes[own])]).all()
 
 
+@pytest.mark.parametrize("distance", [0, 1, 4, 7])
+def test_links_connect_all_within_any_distance(spark, distance):
+    rng = random.Random(distance)
+    centres = [rng.getrandbits(64) for _ in range(40)]
+    codes = sorted({c ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(2 * distance + 2))) for c in rng.choices(centres, k=600)})
+    place = {code: i for i, code in enumerate(np.array(codes, np.uint64).view(np.int64).tolist())}
+    found = simhash.near_fingerprints(spark.createDataFrame([(code,) for code in place], "fingerprint long"), distance).collect()
+    a, b = (np.array([place[r[side]] for r in found], int) for side in (0, 1))
+    assert (simhash.merge_labels(np.arange(len(codes)), a, b) == smallest_reachable(codes, distance)).all()
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(9)
     chain = [(i, i + 1) for i in range(100, 180)]
