@@ -3,7 +3,8 @@
 Sequences of up to five characters are counted in toxic and in ordinary texts.
 Each model discounts its counts and backs off to shorter sequences; both end at
 the same model of three characters, counted over every document, so that what
-neither class has seen weighs alike on both sides. A text's score compares its two
+neither class has seen weighs alike on both sides. The shared model cancels out
+there, so only its values for sequences of labelled texts leave the executors. A text's score compares its two
 log-likelihoods per character, over the whole text and in its most toxic
 stretch.
 """
@@ -30,6 +31,8 @@ DISCOUNT = 0.75
 STRETCH = 12
 #: Labelled texts of each class that the class models and the final weights are fitted on, at most.
 TEXTS_PER_CLASS = 30_000
+#: Sequences of a text that are scored at once, to bound memory.
+SEQUENCES_AT_ONCE = 1 << 20
 
 
 def units(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -85,15 +88,36 @@ def _look_up(keys: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> np.ndarr
     return rows[place] * (keys[place] == wanted)[:, None]
 
 
+def _last(units: int, sequence: str) -> Column:
+    return F.col(sequence).bitwiseAND(F.lit((1 << units * CHAR_BITS) - 1))
+
+
+def shared_model(counts: DataFrame) -> DataFrame:
+    """``likely``: P(last unit | the two before it) over all texts, for each ``triple`` of units in a labelled text.
+
+    ``counts`` has one row per ``gram`` of ``ORDER`` units in any text, with its
+    occurrences in ``toxic`` and ``ordinary`` ones. A triple weighs as much as
+    there are different grams that end in it.
+    """
+    labelled = F.bool_or(F.col("toxic") + F.col("ordinary") > 0).alias("labelled")
+    triples = stored(counts.groupBy(_last(3, "gram").alias("triple")).agg(F.count("*").alias("found"), labelled), "shared-triples")
+    context, pair, middle = F.shiftright("triple", CHAR_BITS), _last(2, "triple"), F.shiftright("pair", CHAR_BITS)
+    contexts = triples.groupBy(context.alias("context")).agg(F.sum("found").alias("total"), F.count("*").alias("kinds"))
+    pairs = triples.groupBy(pair.alias("pair")).agg(F.sum("found").alias("pair_found"))
+    middles = pairs.groupBy(middle.alias("middle")).agg(F.sum("pair_found").alias("middle_found"))
+    wanted = triples.filter("labelled").withColumns({"context": context, "pair": pair}).withColumn("middle", middle)
+    after_one = F.col("pair_found") / F.col("middle_found")
+    likely = (F.col("found") - DISCOUNT + DISCOUNT * F.col("kinds") * after_one) / F.col("total")
+    return wanted.join(contexts, "context").join(pairs, "pair").join(middles, "middle").select("triple", likely.alias("likely"))
+
+
 class ClassModels:
     """Interpolated Kneser-Ney models of two classes, with a shared one of three characters below."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, triples: np.ndarray, triple_counts: np.ndarray):
-        """``counts`` has a column per class; ``triple_counts`` are continuation counts over all texts."""
-        triples, found = _share(triples, triple_counts[:, None].astype(float))
-        pairs, pair_counts = _share(triples & ((1 << 2 * CHAR_BITS) - 1), found)
-        self.pairs = pairs, pair_counts / _look_up(*_share(pairs >> CHAR_BITS, pair_counts), pairs >> CHAR_BITS)
-        self.triples = triples, found, *_share(triples >> CHAR_BITS, np.column_stack((found, found > 0)))
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, triples: np.ndarray, likely: np.ndarray):
+        """``counts`` has a column per class; ``likely`` is the shared model's value for each triple that ends a gram."""
+        order = np.argsort(triples)
+        self.triples = triples[order], likely[order, None]
         self.orders = []
         for order in range(ORDER, 2, -1):
             contexts, sums = _share(grams >> CHAR_BITS, np.column_stack((counts, counts > 0)))
@@ -109,9 +133,9 @@ class ClassModels:
         return np.where(total > 0, (discounted + DISCOUNT * kinds * likely) / np.maximum(total, 1), likely)
 
     def shared(self, grams: np.ndarray) -> np.ndarray:
-        """P(last character | the two before it) over all texts."""
-        likely = np.maximum(_look_up(*self.pairs, grams & ((1 << 2 * CHAR_BITS) - 1)), 1e-6)
-        return self._interpolated(grams & ((1 << 3 * CHAR_BITS) - 1), likely, *self.triples)
+        """P(last character | the two before it) over all texts; 1 where it would cancel out, as neither class has the three."""
+        likely = _look_up(*self.triples, grams & ((1 << 3 * CHAR_BITS) - 1))
+        return np.where(likely > 0, likely, 1.0)
 
     def log_ratio(self, grams: np.ndarray) -> np.ndarray:
         """log P(last character | others) in the first class minus that in the second."""
@@ -124,8 +148,10 @@ class ClassModels:
 def text_features(texts: list[str | None], models: ClassModels) -> np.ndarray:
     """Per text: mean log ratio per character, and the highest mean of any stretch."""
     packed, starts = sequences(texts)
-    distinct, place = np.unique(packed, return_inverse=True)
-    ratio = models.log_ratio(distinct)[place]
+    ratio = np.empty(len(packed))
+    for i in range(0, len(packed), SEQUENCES_AT_ONCE):
+        distinct, place = np.unique(packed[i : i + SEQUENCES_AT_ONCE], return_inverse=True)
+        ratio[i : i + SEQUENCES_AT_ONCE] = models.log_ratio(distinct)[place]
     sizes = np.diff(np.append(starts, len(ratio)))
     sums = np.append(0, np.cumsum(ratio))
     stretch_starts = np.maximum(np.arange(1, len(sums)) - STRETCH, np.repeat(starts, sizes))
@@ -151,7 +177,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Col
     the rows to learn from; at most ``TEXTS_PER_CLASS`` of each class, chosen by
     hash, are used: four fifths for the class models, one fifth for the weights
     of the two comparisons, whose intercept is then set for the classes' true shares. Without labels of both kinds in either part every
-    score is 0. NULL texts count as empty.
+    score is 0. NULL texts count as empty, very long ones whole, and repeated
+    rows each time.
     """
     sizes = {r["toxic"]: r["count"] for r in labels.filter("toxic IN (0, 1)").groupBy("toxic").count().collect()}
     if len(sizes) < 2:
@@ -166,9 +193,9 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Col
     counted = texts.select(F.when(~F.col("weighing"), F.col("toxic")).cast("int").alias("toxic"), "text").mapInArrow(_count, "gram long, toxic long, ordinary long")
     counts = stored(counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "sequence-counts")
     seen = counts.filter("toxic + ordinary > 0").selectExpr("gram", "CAST(toxic AS INT)", "CAST(ordinary AS INT)").orderBy("gram").toPandas()
-    triples = counts.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 3 * CHAR_BITS) - 1)).alias("triple")).count().toPandas()
+    shared = shared_model(counts).toPandas()
     models = docs.sparkSession.sparkContext.broadcast(
-        ClassModels(seen["gram"].to_numpy(), seen[["toxic", "ordinary"]].to_numpy(), triples["triple"].to_numpy(), triples["count"].to_numpy())
+        ClassModels(seen["gram"].to_numpy(), seen[["toxic", "ordinary"]].to_numpy(), shared["triple"].to_numpy(), shared["likely"].to_numpy())
     )
 
     @F.pandas_udf("struct<whole:double,stretch:double>")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -81,14 +82,71 @@ def test_characters_of_all_scripts_stay_apart():
     assert len(np.unique(out[begins] * 8192 + second)) == 0x110000 - 0x800
 
 
-def test_shared_model_learns_three_characters_from_all_texts():
-    grams, _ = toxicity.sequences(["abcd"])
-    triples, counts = np.unique(toxicity.sequences(["xbz ybq xbz xbz ybq"])[0] & ((1 << 3 * toxicity.CHAR_BITS) - 1), return_counts=True)
-    models = toxicity.ClassModels(grams, np.ones((len(grams), 2), int), triples, counts)
-    asked = toxicity.sequences(["xbz", "xbq"])[0]
-    ends = [g for g in asked if g & ((1 << toxicity.CHAR_BITS) - 1) in map(ord, "zq")]
-    after_x = models.shared(np.array(ends))[:, 0]
-    assert after_x[0] > 4 * after_x[1]  # pairs alone give z after b only 1.5 times the chance of q
+def slow_log_ratios(text, toxic, ordinary, others):
+    """log P(toxic) - log P(ordinary) of each character but the padding, by Kneser-Ney's formulas on strings."""
+    n, d = toxicity.ORDER, toxicity.DISCOUNT
+
+    def grams(texts):
+        padded = [" " * n + t + " " for t in texts]
+        joined = "".join(padded) + " " * (n - 1)
+        return Counter(joined[i : i + n] for i in range(sum(map(len, padded))))
+
+    def shorter(counts):
+        return Counter(gram[1:] for gram in counts)
+
+    def likely(levels, gram, below):
+        """Interpolates the level of ``gram``'s length with ``below`` of the gram without its first character."""
+        counts = levels[len(gram)]
+        after = [c for g, c in counts.items() if g[:-1] == gram[:-1]]
+        return (max(counts[gram] - d, 0) + d * len(after) * below) / sum(after) if after else below
+
+    everything = Counter(gram[-3:] for gram in grams(toxic + ordinary + others))
+    pairs = Counter()
+    for gram, count in everything.items():
+        pairs[gram[1:]] += count
+    out = []
+    text = " " * n + text + " " * n
+    for i in range(len(text) - n + 1):
+        gram = text[i : i + n]
+        first = sum(c for g, c in pairs.items() if g[0] == gram[-2])
+        p = likely({3: everything}, gram[-3:], max(pairs[gram[-2:]] / first if first else 0, 1e-6))
+        ratio = []
+        for texts in (toxic, ordinary):
+            levels = {n: grams(texts)}
+            for size in range(n - 1, 2, -1):
+                levels[size] = shorter(levels[size + 1])
+            q = p
+            for size in range(3, n + 1):
+                q = likely(levels, gram[-size:], q)
+            ratio.append(np.log(q))
+        out.append(ratio[0] - ratio[1])
+    return np.array(out)
+
+
+def test_log_ratios_match_the_formulas_on_strings(spark):
+    toxic, ordinary, others = ["bad worm", "a bad bad ape"], ["a good worm", "an ape"], ["worms and apes do good", "zebra"]
+    rows = Counter()
+    for column, texts in enumerate((toxic, ordinary, others)):
+        for gram in toxicity.sequences(texts)[0].tolist():
+            rows[gram, column] += 1
+    table = [(gram, rows[gram, 0], rows[gram, 1]) for gram in sorted({gram for gram, _ in rows})]
+    shared = toxicity.shared_model(spark.createDataFrame(table, "gram long, toxic long, ordinary long")).toPandas()
+    seen = np.array([row for row in table if row[1] + row[2]])
+    models = toxicity.ClassModels(seen[:, 0], seen[:, 1:], shared["triple"].to_numpy(), shared["likely"].to_numpy())
+    for text in ("bad ape", "good apes", "zebra", "quite new", ""):
+        packed, _ = toxicity.sequences([text])
+        want = slow_log_ratios(text, toxic, ordinary, others)[: len(packed)]
+        assert np.allclose(models.log_ratio(packed), want, atol=1e-5)
+
+
+def test_a_long_text_scored_in_parts_has_the_same_features(monkeypatch):
+    grams, counts = np.unique(toxicity.sequences(["some words and others"])[0], return_counts=True)
+    triples = np.unique(grams & ((1 << 3 * toxicity.CHAR_BITS) - 1))
+    models = toxicity.ClassModels(grams, np.column_stack((counts, counts[::-1])), triples, np.full(len(triples), 0.1))
+    texts = ["others and words " * 50, None, "some"]
+    whole = toxicity.text_features(texts, models)
+    monkeypatch.setattr(toxicity, "SEQUENCES_AT_ONCE", 7)
+    assert np.allclose(toxicity.text_features(texts, models), whole)
 
 
 def test_rare_toxic_texts_are_all_learned_from(spark, documents, monkeypatch):

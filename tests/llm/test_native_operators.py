@@ -7,11 +7,13 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from paddock.llm import exact_dedup, mixing, secrets, sharding
 from tests.llm.conftest import ODD_ROWS
@@ -70,6 +72,38 @@ def test_changed_weights_move_documents_only_into_or_out_of_their_subtree(spark)
     assert abs(share - 3 / 8) < 0.02
 
 
+def slow_shard(doc_id, shards):
+    """Descends region, rack and shard by the best weighted draw of each."""
+    key = xxh64_intdigest("null" if doc_id is None else str(doc_id), 42)
+
+    def best(weights):
+        def draw(name):
+            value = xxh64_intdigest(name, key)
+            return math.log((value - (value >> 63 << 64)) / 2**64 + 0.5) / weights[name]
+
+        return max(weights, key=draw)
+
+    tree = sharding.cluster_tree(shards)
+    region = best({r: sum(sum(s.values()) for s in racks.values()) for r, racks in tree.items()})
+    rack = best({f"{region}/{r}": sum(s.values()) for r, s in tree[region].items()})
+    return int(best({f"{rack}/{s}": w for s, w in tree[region][rack.split("/")[1]].items()}).split("/")[-1])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_documents_on_shards_match_a_plain_descent(spark, folder):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    want = []
+    for doc_id, text in duckdb.sql(f"SELECT doc_id, text FROM '{folder}/documents.parquet'").fetchall():
+        data = (text or "").encode()
+        want.append((doc_id, len(data) + 1, zlib.crc32(data), "key", slow_shard(doc_id, 16), slow_shard(doc_id, 17)))
+    got = sharding.documents_on_shards(spark, folder)
+    assert sorted(tuples(got.drop("slot")), key=repr) == sorted(want, key=repr)
+    slots = defaultdict(list)
+    for r in got.collect():
+        slots[r.shard].append(r.slot)
+    assert all(sorted(numbers) == list(range(len(numbers))) for numbers in slots.values())
+
+
 def test_slots_are_gapless_on_every_shard(spark, documents):
     placed = documents(ODD_ROWS + [(i, "t") for i in range(100, 900)]).withColumn("shard", sharding.shard_of(F.col("doc_id"), sharding.cluster_tree(5)))
     by_shard = defaultdict(list)
