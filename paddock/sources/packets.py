@@ -9,6 +9,7 @@ files is an error rather than a column of NULLs.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from paddock.schemas import RAW_SCHEMAS
 from paddock.session import is_packet_type_folder, table_path
+from paddock.sources.footers import first_incomplete_file
 
 
 class MissingColumnsError(ValueError):
@@ -40,8 +42,8 @@ def read_packets(
 ) -> DataFrame:
     """Read one raw packet stream with its declared schema.
 
-    ``validate`` compares the declared schema with the files' own (a footer
-    read, no data scan). ``base_path`` keeps partition columns that exist only
+    ``validate`` compares the declared schema with every file's own (footers
+    are read, no data; once per path and process). ``base_path`` keeps partition columns that exist only
     as folder names, such as ``packetId=6``, when reading below them.
     """
     schema = RAW_SCHEMAS[stream]
@@ -55,13 +57,20 @@ def read_packets(
     if validate and (path, base_path) not in _VALIDATED:
         found = reader.parquet(path).schema
         check_columns(schema, found, stream)
+        if not _is_local_file(path) and (incomplete := first_incomplete_file(spark, path, schema.fieldNames())):
+            file, missing = incomplete
+            raise MissingColumnsError(f"{stream}: declared columns missing from {file}: {', '.join(missing)}")
         _VALIDATED.add((path, base_path))
     # Partition columns (from folder names) are read last; restore the declared order.
     return reader.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def _is_local_file(path: str) -> bool:
+    return "://" not in path and os.path.isfile(path)
+
+
 # Paths whose files were already checked against their declared schema in this
-# process; inferring a schema lists every file, which is costly on large datasets.
+# process; this lists every file and opens its footer, which is costly on large datasets.
 _VALIDATED: set[tuple[str, str | None]] = set()
 
 
@@ -77,13 +86,11 @@ def stream_packets(spark: SparkSession, source_dir: str, stream: str, max_files_
     is picked out of its folder with a file-name filter; a folder per stream
     is watched as a whole.
     """
-    import os
-
     schema = RAW_SCHEMAS[stream]
     path = table_path(source_dir, stream)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
+    if _is_local_file(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
