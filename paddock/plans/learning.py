@@ -220,15 +220,19 @@ def pit_window_forecast(spark: SparkSession, source_dir: str, num_trees: int = 4
     Training examples are the stints of training sessions that ended in the
     pit. Every session's last stint that has not ended in the pit gets a
     forecast pit lap: its first lap plus the predicted length, never earlier
-    than the lap after the laps already driven.
+    than the lap after the laps already driven. Without any training example
+    the predicted length is NULL and the forecast is that next lap.
     """
     rows = materialize(stint_rows(spark, source_dir))
-    model = fit_stint_model(rows.where(F.col("ends_in_pit") & ~held_out()), num_trees, seed)
+    finished = rows.where(F.col("ends_in_pit") & ~held_out())
     w = F.max("stint_number").over(Window.partitionBy("sessionUID"))
     open_stints = rows.withColumn("last_stint", F.col("stint_number") == w).where(
         F.col("last_stint") & ~F.col("ends_in_pit")
     )
-    scored = model.transform(open_stints)
+    if finished.isEmpty():
+        scored = open_stints.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = fit_stint_model(finished, num_trees, seed).transform(open_stints)
     forecast = F.greatest(
         F.col("last_lap") + 1, F.col("first_lap") + F.round(F.col("prediction")).cast("int") - 1
     ).cast("int")

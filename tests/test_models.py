@@ -47,6 +47,14 @@ def test_pit_window_forecast_is_after_laps_driven(spark, sf001):
     assert out.where(F.col("forecast_pit_lap") <= F.col("current_lap")).count() == 0
 
 
+def test_pit_window_forecast_without_finished_stints(spark, sf001, monkeypatch):
+    rows = L.stint_rows(spark, sf001).where("NOT ends_in_pit")
+    monkeypatch.setattr(L, "stint_rows", lambda *_: rows)
+    out = L.pit_window_forecast(spark, sf001)
+    assert out.count() > 0
+    assert out.where("predicted_stint_laps IS NOT NULL OR forecast_pit_lap <> current_lap + 1").count() == 0
+
+
 def test_anomaly_scores_match_brute_force(spark, sf001):
     out = T.telemetry_anomaly_detection(spark, sf001).toPandas()
     assert (out.score >= 0).all()
