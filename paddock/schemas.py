@@ -1,4 +1,4 @@
-"""Declared schemas of the six raw packet streams and the compacted outputs.
+"""Declared schemas of the raw packet streams and the compacted outputs.
 
 Raw packets are read with these schemas rather than inferred ones, so a
 producer that drops or renames a column fails loudly instead of silently
@@ -74,6 +74,22 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ]
         + _COMMON_TAIL
     ),
+    "car_status": _struct(
+        _COMMON_HEAD
+        + [
+            ("fuelMix", INT),
+            ("pitLimiterStatus", INT),
+            ("fuelInTank", DOUBLE),
+            ("fuelRemainingLaps", DOUBLE),
+            ("tyreCompound", INT),
+            ("tyresAgeLaps", INT),
+            ("tyresWear", WHEEL_ARRAY),
+            ("ersStoreEnergy", DOUBLE),
+            ("ersDeployMode", INT),
+            ("ersDeployedThisLap", DOUBLE),
+        ]
+        + _COMMON_TAIL
+    ),
     "lap_data": _struct(
         _COMMON_HEAD
         + [
