@@ -6,7 +6,9 @@ to level, every vector lies within the radius of its node's centre, and a
 centre stays a centre in all lower levels. Two trees are compared from the top:
 a pair of nodes further apart than their covering radii and the threshold is
 dropped whole, one that lies within the threshold altogether is linked whole,
-and only the others are opened. The result is exact.
+and only the others are opened. Where vectors lie apart, upper levels drop
+nothing; the traversal then begins at a lower one, whose nodes are compared by
+matrix products. The result is exact.
 """
 
 from __future__ import annotations
@@ -29,6 +31,12 @@ from paddock.llm.vector_search import usable
 SAMPLE = 1024
 #: Node pairs compared at once, to bound memory.
 PAIRS_AT_ONCE = 1_000_000
+#: Nodes of either side that one matrix product compares.
+TILE = 512
+#: Work of opening one node pair, in comparisons by matrix product.
+OPENING = 50
+#: Allowance for rounding in single-precision products of unit vectors.
+ROUNDING = 1e-5
 #: Allowance for rounding when whole nodes are dropped or linked; single pairs are compared exactly.
 SLACK = 1e-7
 NO_LINKS = pa.table({name: pa.array([], pa.int64()) for name in ("key", "links", "root")})
@@ -40,7 +48,8 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     sizes = column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
     out = np.zeros((len(sizes), max(sizes.max(initial=0), 1)))
     out[np.arange(out.shape[1]) < sizes[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
-    return np.ldexp(out, -np.frexp(np.abs(out).max(axis=1, keepdims=True))[1])
+    most = np.maximum(out.max(axis=1, keepdims=True), -out.min(axis=1, keepdims=True))
+    return np.ldexp(out, -np.frexp(most)[1], out=out)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -50,21 +59,25 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 def cover(points: np.ndarray, radius: float, at_once: int = 256) -> np.ndarray:
     """Each point's centre: points become centres in their order unless one within ``radius`` already is."""
     near, left, centre = 1 - radius**2 / 2, np.arange(len(points)), np.zeros(len(points), np.int64)
+    if radius > 0.05:
+        points, near = points.astype(np.float32), np.float32(near + ROUNDING)
     while len(left):
         some, left = left[:at_once], left[at_once:]
         reached = points[some] @ points[some].T >= near
-        free, new = np.ones(len(some), bool), []
-        for i in range(len(some)):
+        np.fill_diagonal(reached, True)
+        free, new = np.ones(len(some), bool), reached.sum(axis=1) == 1
+        centre[some[new]] = some[new]
+        for i in np.flatnonzero(~new):
             if free[i]:
-                new.append(some[i])
-                reached[i, i] = True
+                new[i] = True
                 centre[some[free & reached[i]]] = some[i]
                 free &= ~reached[i]
-        dots = points[left] @ points[new].T
-        best = dots.argmax(axis=1)
-        covered = dots[np.arange(len(left)), best] >= near
-        centre[left[covered]] = np.array(new)[best[covered]]
-        left = left[~covered]
+        if len(left):
+            dots = points[left] @ points[some[new]].T
+            best = dots.argmax(axis=1)
+            covered = dots[np.arange(len(left)), best] >= near
+            centre[left[covered]] = some[new][best[covered]]
+            left = left[~covered]
     return centre
 
 
@@ -99,7 +112,7 @@ class CoverTree:
         for depth in range(len(radii(distance)) + 1):
             start = np.flatnonzero(level <= depth)
             size = np.diff(np.append(start, len(level)))
-            apart = distances((self.points * self.points[np.repeat(start, size)]).sum(axis=1))
+            apart = distances(dots_of(self.points, self.points, np.arange(len(level)), np.repeat(start, size)))
             apart[start] = 0
             self.levels.append((start, size, np.maximum.reduceat(apart, start)))
 
@@ -114,26 +127,78 @@ def distances(dots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * dots, 0))
 
 
+def dots_of(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray, at_once: int = 4096) -> np.ndarray:
+    """Products of rows ``a`` of x with rows ``b`` of y; few rows at a time are copied."""
+    out = np.empty(len(a))
+    for i in range(0, len(a), at_once):
+        np.einsum("ij,ij->i", x[a[i : i + at_once]], y[b[i : i + at_once]], out=out[i : i + at_once])
+    return out
+
+
+def first_depth(x: CoverTree, y: CoverTree, reach: float, sample: int = 512) -> int:
+    """The level at which comparing all nodes, and then opening those within reach, takes least work, by a sample of nodes.
+
+    Where vectors lie in tight groups, that is a level of one node per group; where they lie apart, the last one.
+    """
+    rng, work = np.random.default_rng(0), []
+    for depth, ((start_x, _, radius_x), (start_y, _, radius_y)) in enumerate(zip(x.levels, y.levels, strict=True)):
+        a, b = rng.integers(len(start_x), size=sample), rng.integers(len(start_y), size=sample)
+        apart, spread = distances(x.points[start_x[a]] @ y.points[start_y[b]].T), np.add.outer(radius_x[a], radius_y[b])
+        opened = (apart <= spread + reach) & (apart + spread > reach)
+        last = depth == len(x.levels) - 1
+        pairs = 1 if last else np.multiply.outer(x.children(depth)[1][a], y.children(depth)[1][b])
+        work.append(len(start_x) * len(start_y) * (1 + OPENING * (opened * pairs).mean()))
+    return int(np.argmin(work))
+
+
+def near_nodes(x: CoverTree, y: CoverTree, depth: int, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of all node pairs of a level that can hold a linked pair, and some more.
+
+    Nodes are compared in tiles of similar radius, by single-precision products with one bound per tile.
+    """
+    (start_x, _, radius_x), (start_y, _, radius_y) = x.levels[depth], y.levels[depth]
+    order_x, order_y = np.argsort(radius_x, kind="stable"), np.argsort(radius_y, kind="stable")
+    points_x, points_y = x.points[start_x[order_x]].astype(np.float32), y.points[start_y[order_y]].astype(np.float32)
+    points_y = np.pad(points_y, ((0, -len(points_y) % 8), (0, 0)))  # comparisons are read eight at a time
+    found, many = [], 0
+    for i in range(0, len(order_x), TILE):
+        rows = points_x[i : i + TILE]
+        for j in range(i if x is y else 0, len(order_y), TILE):
+            columns = points_y[j : j + TILE]
+            bound = radius_x[order_x[i + len(rows) - 1]] + radius_y[order_y[min(j + TILE, len(order_y)) - 1]] + reach
+            near = (rows @ columns.T >= np.float32(1 - bound**2 / 2 - ROUNDING)).ravel()
+            eights = np.flatnonzero(near.view(np.uint64))
+            if not len(eights):
+                continue
+            places = (eights[:, None] * 8 + np.arange(8)).ravel()
+            places = places[near[places]]
+            a, b = i + places // len(columns), j + places % len(columns)
+            kept = (b < len(order_y)) & ((a <= b) if x is y else True)
+            a, b = order_x[a[kept]], order_y[b[kept]]
+            found.append((np.minimum(a, b), np.maximum(a, b)) if x is y else (a, b))
+            many += len(a)
+            if many > PAIRS_AT_ONCE:
+                yield tuple(map(np.concatenate, zip(*found, strict=True)))
+                found, many = [], 0
+    if many:
+        yield tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
 def linked_nodes(x: CoverTree, y: CoverTree, cosine: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Depth and numbers of node pairs whose vectors are all linked; together they hold every linked pair once.
 
     A tree against itself gives each pair in one direction, and nodes with themselves.
     """
     reach = math.sqrt(2 - 2 * cosine)
-    (start_x, _, radius_x), (start_y, _, radius_y) = x.levels[0], y.levels[0]
-    rows = max(1, PAIRS_AT_ONCE // len(start_y))
-    for i in range(0, len(start_x), rows):
-        dots = x.points[start_x[i : i + rows]] @ y.points[start_y].T
-        bound = np.add.outer(radius_x[i : i + rows] + (reach + SLACK), radius_y)
-        a, b = np.nonzero(dots >= 1 - bound**2 / 2)
-        a += i
-        yield from _open(x, y, 0, *((a[a <= b], b[a <= b]) if x is y else (a, b)), cosine)
+    depth = first_depth(x, y, reach)
+    for a, b in near_nodes(x, y, depth, reach + SLACK):
+        yield from _open(x, y, depth, a, b, cosine)
 
 
 def _open(x: CoverTree, y: CoverTree, depth: int, a: np.ndarray, b: np.ndarray, cosine: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     reach = math.sqrt(2 - 2 * cosine)
     (start_x, _, radius_x), (start_y, _, radius_y) = x.levels[depth], y.levels[depth]
-    dots = (x.points[start_x[a]] * y.points[start_y[b]]).sum(axis=1)
+    dots = dots_of(x.points, y.points, start_x[a], start_y[b])
     if depth == len(x.levels) - 1:
         close = np.abs(dots - cosine) < 1e-12  # rounding of the unit vectors could decide these
         v, w = x.vectors[start_x[a[close]]], y.vectors[start_y[b[close]]]
@@ -245,7 +310,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id
     Vectors are dealt to the nearest of at most ``SAMPLE`` cells, the upper nodes
     of a tree over a sample, and cells to blocks of about ``block_rows``; every
     block meets those of all cells within reach. By default blocks grow with the
-    square root of the table, up to 65,536 vectors.
+    square root of the table, up to 65,536 vectors. Where nothing can be dropped,
+    the work grows with the square of the table.
     """
     spark, reach = vectors.sparkSession, math.sqrt(2 - 2 * cosine)
     vector = F.col("vector")
@@ -254,7 +320,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id
     groups = rows.filter(sound).groupBy("vector").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
     distinct = stored(groups.withColumn("key", F.monotonically_increasing_id()), "distinct-vectors")
     total = distinct.count()
-    block_rows = block_rows or min(65_536, max(4096, 32 * math.isqrt(total)))
+    block_rows = block_rows or min(65_536, max(4096, 64 * math.isqrt(total)))
     placed = distinct.select("key", "copies", "vector")
     sample = placed.orderBy(F.xxhash64("key"), "key").limit(SAMPLE).select("vector").toArrow()
     cells = cells_of(matrix(sample["vector"]), reach, min(SAMPLE, max(1, total // block_rows))) if total else np.zeros((1, 1))

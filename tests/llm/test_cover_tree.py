@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm.cover_tree import near_duplicate_embeddings, near_vectors, nested_levels, radii, unit
+from paddock.llm import cover_tree
+from paddock.llm.cover_tree import CoverTree, link_totals, near_duplicate_embeddings, near_vectors, nested_levels, radii, unit
 
 
 def brute_force(ids, vectors, cosine=0.95):
@@ -66,6 +67,29 @@ def test_nodes_lie_within_the_radius_of_their_centre(clustered):
             assert np.linalg.norm(points[order[start:end]] - points[order[start]], axis=1).max() <= radius + 1e-9
 
 
+def test_vectors_that_lie_apart_are_not_opened_pair_by_pair(monkeypatch):
+    rng, opened, original = np.random.default_rng(8), [], cover_tree._open
+    points = np.repeat(rng.normal(size=(400, 64)), 5, axis=0) + rng.normal(size=(2000, 64)) * 0.6  # loose groups, none linked
+    points = np.concatenate((points, points[:500] + rng.normal(size=(500, 64)) * 0.2))
+    points = unit(rng.permutation(points))
+    sides = []
+    for half in (points[:1300], points[1300:]):
+        order, level = nested_levels(half, 0.1**0.5)
+        sides.append(CoverTree(half[order], level, 0.1**0.5))
+
+    def counting(x, y, depth, a, b, cosine):
+        opened.append(len(a))
+        return original(x, y, depth, a, b, cosine)
+
+    monkeypatch.setattr(cover_tree, "_open", counting)
+    for x, y in ((sides[0], sides[0]), (sides[0], sides[1])):
+        links, _ = link_totals(x, y, np.ones(len(x.points), int), np.ones(len(y.points), int), 0.95)
+        linked = x.points @ y.points.T >= 0.95
+        want = linked.sum(axis=1) if x is y else np.concatenate((linked.sum(axis=1), linked.sum(axis=0)))
+        assert links.tolist() == want.tolist()
+    assert sum(opened) < 20 * len(points)
+
+
 def test_all_embeddings(spark, odd):
     rows = spark.read.parquet(f"{odd}/embeddings.parquet").select("vec_id", "embedding").collect()
     ids = [r[0] for r in rows]
