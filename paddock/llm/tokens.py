@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -12,13 +13,19 @@ from pyspark.sql import DataFrame
 
 #: Memory that one Python worker may use to remember encoded words.
 REMEMBERED_BYTES = 150_000_000
+#: Punctuation that can be encoded apart from a word before it; an apostrophe can belong to the word, a bar to a special token.
+PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~"
+#: Latin letters beyond ASCII in UTF-8, U+00C0 to U+023F.
+LATIN_AT_END = re.compile(rb"\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|[\xc4-\xc8][\x80-\xbf]")
 
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
     Tokenizers that drop white space encode each word on its own, so words met
-    before are looked up. Other tokenizers get the whole text.
+    before are looked up. Where the tokenizer allows it, words that differ only
+    in A-Z and a-z are one word, and punctuation behind a word is looked up apart.
+    Other tokenizers get the whole text.
     """
 
     def __init__(self, path: str):
@@ -30,6 +37,14 @@ class TextEncoder:
         bar, apart = self._ids(["|", "a|b | c\n\n d"])
         self.by_word = len(bar) == 1 and apart == [i for part in self._ids(["a|b", "|", "c", "d"]) for i in part]
         self.bar = bar
+        upper, lower = self._ids(["A B C D E F G H I J K L M N O P Q R S T U V W X Y Z THE", "a b c d e f g h i j k l m n o p q r s t u v w x y z the"])
+        self.any_case = upper == lower
+        signs = PUNCTUATION.decode()
+        endings = [*signs, "...", "),", '."', "***", "-"]
+        stems = ["the", "7", "é"]
+        whole = self._ids([stem + ending for stem in stems for ending in endings])
+        apart = dict(zip([*stems, *endings], self._ids([*stems, *endings]), strict=True))
+        self.by_sign = whole == [apart[stem] + apart[ending] for stem in stems for ending in endings]
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -40,12 +55,33 @@ class TextEncoder:
         if self.size > REMEMBERED_BYTES:
             self.words.clear()
             self.size = 0
-        split = [(text or "").encode().split() for text in texts]
+        split = [self._words(text or "") for text in texts]
         self._learn(set().union(*split).difference(self.words))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
+    def _words(self, text: str) -> list[bytes]:
+        """Words in lower case where that can't matter: special tokens have bars, and some letters compose with a mark in one case alone."""
+        raw = text.encode()
+        plain = self.any_case and b"|" not in raw and b"\xcc" not in raw and b"\xcd" not in raw
+        return (raw.lower() if plain else raw).split()
+
     def _learn(self, new: set[bytes]) -> None:
-        """Encode new words, a hundred at a time with bars between them."""
+        """Find the ids of new words; those that end in punctuation are put together from two parts."""
+        if not self.by_sign:
+            self._encode_words(new)
+            return
+        ending = {}
+        for word in new:
+            stem = word.rstrip(PUNCTUATION)
+            if len(stem) < len(word) and (stem[-1:].isalnum() or LATIN_AT_END.search(stem[-2:])) and b"|" not in word:
+                ending[word] = stem, word[len(stem) :]
+        self._encode_words(new.difference(ending).union(*ending.values()).difference(self.words))
+        for word, (stem, signs) in ending.items():
+            self.words[word] = self.words[stem] + self.words[signs]
+        self._count(ending)
+
+    def _encode_words(self, new: set[bytes]) -> None:
+        """Encode words, a hundred at a time with bars between them."""
         plain = [w for w in new if b"|" not in w]
         lines = [plain[i : i + 100] for i in range(0, len(plain), 100)]
         for line, ids in zip(lines, self._ids([b" | ".join(line).decode() for line in lines]), strict=True):
@@ -58,7 +94,10 @@ class TextEncoder:
         barred = [w for w in new if b"|" in w]
         for word, ids in zip(barred, self._ids([w.decode() for w in barred]), strict=True):
             self.words[word] = np.array(ids, "<u4").tobytes()
-        self.size += sum(len(w) + len(self.words[w]) + 170 for w in new)
+        self._count(new)
+
+    def _count(self, new: Collection[bytes]) -> None:
+        self.size += sum(map(len, new)) + sum(map(len, map(self.words.__getitem__, new))) + 170 * len(new)
 
 
 @lru_cache(maxsize=2)

@@ -38,6 +38,20 @@ def test_remembered_words_give_the_ids_of_whole_texts(name):
     assert encoder.by_word == name.startswith("word")
 
 
+def test_known_words_need_no_encoding_in_other_case_or_before_punctuation(monkeypatch):
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    original, asked = encoder._ids, []
+    encoder.encode(["word é , )."])
+    monkeypatch.setattr(encoder, "_ids", lambda texts: asked.extend(texts) or original(texts))
+    encoder.encode(["Word, WORD). word, é,"])
+    assert asked == []
+    stems = ["Word", "É", "H\u0331", "T\u0308", "h\u0331", "e\u0301", "×", "…", "rock'", "don'T", "'S", "7", "ΑΣ", "ß", "中", "a\u0344", "T\u0344", "\u212a", "<|ENDOFTEXT|>", "<|endoftext|>"]
+    texts = [stem + sign for stem in stems for sign in ("", ",", ").", "'", "',", "|", "-x", "…,", "<", "<\u0338")]
+    texts += [" ".join(texts[i::7]) for i in range(7)]
+    want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+
+
 def test_boundaries_are_found_one_by_one():
     rng = random.Random(2)
     for lengths in ([1], [5], [1] * 200, [rng.randrange(1, 3000) for _ in range(1000)], [1] * 90 + [10**7] + [2] * 90):
