reload_late_days: read the raw packets once, not twice a night

Symptom: Each nightly run scanned all raw telemetry to find its days and again to rebuild them, so reading grew with nights times packets.
Evidence: On sf0.01 the job read 1,357,072 rows in 248 jobs; on ten times sf0.1 103.9 million rows in 311 jobs, for a table of 1.5 million.
Fix: Packets are kept by event day once, one aggregate tells which days each night's arrivals touch, and a night opens only the day folders it rebuilds.
Effect: at 1 GB of input CPU 2622 -> 898 s, shuffle 2.91 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 9.35 -> 2.31 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 168 -> 201 MB; at 6 GB of input CPU 8871 -> 3293 s, shuffle 17.32 -> 20.30 GB, spill 0.00 -> 0.00 GB, read 55.27 -> 13.53 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 2658 -> 998 s, shuffle 2.92 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 9.32 -> 2.29 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 168 -> 201 MB.

@@ -16,7 +16,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.dates import VALID_DAY_SQL, day_equals, event_date, ntz_literal, parse_day
+from paddock.functions.dates import VALID_DAY_SQL, day_equals, day_range, event_date, ntz_literal, parse_day
 from paddock.plans.compaction import (
     DEFAULT_AS_OF,
     DEFAULT_START,
@@ -29,7 +29,7 @@ from paddock.plans.compaction import (
 )
 from paddock.schemas import STREAMS
 from paddock.session import join_path, new_run_dir
-from paddock.sinks.tables import LoadLog, Target, clear_days, last_stored_day, replace_days
+from paddock.sinks.tables import LoadLog, Target, append_days, clear_days, last_stored_day, replace_days
 from paddock.sources.packets import read_packets, read_streams
 
 
@@ -154,6 +154,37 @@ def late_rows_missed_by_daily_runs(
     return missed_by_nightly_runs(spark, arrivals, parse_day(first_run), parse_day(last_run), default_start)
 
 
+def days_with_rows(frames: dict[str, DataFrame], first: dt.date, last: dt.date, since: dt.datetime | None) -> dict[dt.date, bool]:
+    """The event days from ``first`` to ``last`` that have rows, each with whether some of these arrived since ``since``."""
+    late = F.col("ingestTime") >= ntz_literal(since) if since is not None else F.lit(False)
+    rows = reduce(DataFrame.unionByName, [df.select(event_date().alias("event_date"), late.alias("late")) for df in frames.values()])
+    days = rows.where(F.col("event_date").between(F.lit(first), F.lit(last))).groupBy("event_date").agg(F.max("late").alias("late"))
+    return {r["event_date"]: bool(r["late"]) for r in days.collect()}
+
+
+def days_by_first_run(frames: dict[str, DataFrame], first_run: dt.date) -> dict[dt.date, set[dt.date]]:
+    """Per nightly run, the event days of the rows which that run is the first to see.
+
+    A row is seen from the midnight after its arrival on. The result is bounded by the calendar.
+    """
+    run = F.greatest(F.date_add(F.to_date("ingestTime"), 1), F.lit(first_run))
+    rows = reduce(DataFrame.unionByName, [df.select(run.alias("run"), event_date().alias("event_date")) for df in frames.values()])
+    days: dict[dt.date, set[dt.date]] = {}
+    for r in rows.distinct().collect():
+        days.setdefault(r["run"], set()).add(r["event_date"])
+    return days
+
+
+def kept_by_day(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` once below the checkpoint folder, partitioned by event day, and read them back.
+
+    Loads that each take a few days then open only the folders of these days.
+    """
+    kept = Target(path=new_run_dir(rows.sparkSession, label))
+    append_days(rows, kept)
+    return rows.sparkSession.read.schema(rows.schema).parquet(kept.path)
+
+
 def reload_and_append(
     spark: SparkSession,
     spec: Compaction,
@@ -164,14 +195,16 @@ def reload_and_append(
     default_start: dt.date = DEFAULT_START,
     last_stored: dt.date | None = None,
     log: LoadLog | None = None,
+    arrivals: dict[dt.date, bool] | None = None,
 ) -> list[dt.date]:
     """One run that rebuilds stored days with rows arrived since ``since`` and appends new days.
 
     ``frames`` are the raw rows visible to this run. The days to write are
     found with one aggregate (their number is bounded by the calendar) and
     written in one dynamic-overwrite job: changed stored days are replaced,
-    new days are added. Returns the days written. ``last_stored`` and ``log`` may
-    pass the target's last stored day and its load log when the caller already
+    new days are added. Returns the days written. ``last_stored``, ``log`` and
+    ``arrivals`` may pass the target's last stored day, its load log and the
+    event days of ``frames`` (as ``days_with_rows`` gives them) when the caller already
     knows them (a loop of runs in one process); otherwise they are read. A run
     that died is repaired by the next one, which starts from the first day it
     was replacing.
@@ -184,19 +217,9 @@ def reload_and_append(
         last = min(last, log.rebuilding - dt.timedelta(days=1))
     end = as_of - dt.timedelta(days=1)
     start = last + dt.timedelta(days=1) if last is not None else default_start
-    pieces = []
-    for df in frames.values():
-        d = df.select(event_date().alias("d"), "ingestTime")
-        new_days = F.col("d").between(F.lit(start), F.lit(end))
-        cond = new_days
-        if last is not None and since is not None:
-            changed = (F.col("d") >= F.lit(default_start)) & (F.col("d") <= F.lit(last)) & (F.col("ingestTime") >= ntz_literal(since))
-            cond = new_days | changed
-        pieces.append(d.where(cond).select("d"))
-    todo = pieces[0]
-    for p in pieces[1:]:
-        todo = todo.unionByName(p)
-    days = sorted(r["d"] for r in todo.distinct().collect())
+    if arrivals is None:
+        arrivals = days_with_rows(frames, min(start, default_start), max(end, last or end), since)
+    days = sorted(day for day, late in arrivals.items() if start <= day <= end or (late and last is not None and default_start <= day <= last))
     if not days:
         return []
     window = {name: df.where(_days_filter(days)) for name, df in frames.items()}
@@ -216,17 +239,24 @@ def reload_late_days(
     """Nightly telemetry runs that also rebuild stored days which received late rows.
 
     Each run sees only rows that arrived before its midnight. The final table
-    equals a single compaction over the complete raw table.
+    equals a single compaction over the complete raw table. The raw packets are
+    read once and kept by event day, as every run rebuilds only a few days.
     """
+    first_run, last_run = parse_day(first_run), parse_day(last_run)
     target = Target(path=join_path(new_run_dir(spark, "reload-late"), "telemetry"))
     raw = read_streams(spark, source_dir, TELEMETRY.streams)
+    loadable = day_range(parse_day(default_start), last_run - dt.timedelta(days=1)) & (F.col("ingestTime") < ntz_literal(last_run))
+    raw = {name: kept_by_day(df.where(loadable).select(*TELEMETRY.columns, "ingestTime"), name) for name, df in raw.items()}
+    first_seen, days = days_by_first_run(raw, first_run), set()
     previous: dt.datetime | None = None
     last: dt.date | None = None
     log = LoadLog(spark, target)
-    for run in nightly_runs(parse_day(first_run), parse_day(last_run)):
+    for run in nightly_runs(first_run, last_run):
         cutoff = dt.datetime.combine(run, dt.time())
         visible = {name: df.where(F.col("ingestTime") < ntz_literal(cutoff)) for name, df in raw.items()}
-        written = reload_and_append(spark, TELEMETRY, visible, target, run, previous, default_start, last, log)
+        late = first_seen.get(run, set())
+        days |= late
+        written = reload_and_append(spark, TELEMETRY, visible, target, run, previous, default_start, last, log, {day: day in late for day in days})
         if written:
             last = max(written) if last is None else max(last, max(written))
         previous = cutoff

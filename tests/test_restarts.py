@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import shutil
 
 import pytest
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from paddock.functions.dates import event_date
 from paddock.plans.blocks import sink_partitioned_append
-from paddock.plans.compaction import DEFAULT_AS_OF, LAPS, load_days, run_incremental
+from paddock.plans.compaction import DEFAULT_AS_OF, LAPS, TELEMETRY, load_days, run_incremental
 from paddock.plans.learning import lap_time_regression
-from paddock.plans.reloads import _days_filter, recompute_days, reload_and_append
+from paddock.plans.reloads import _days_filter, recompute_days, reload_and_append, reload_late_days
 from paddock.sinks.snapshots import MARKER, SnapshotTable
 from paddock.sinks.tables import Target, last_stored_day, read_committed, record_commit, replace_days
 from paddock.sources.packets import read_packets
@@ -145,6 +146,31 @@ def test_days_of_a_reload_that_dies_are_loaded_again(spark, sf0001, tmp_path, mo
     assert rows_by_day(spark, torn) == rows_by_day(spark, whole)
 
 
+def test_nightly_reloads_open_only_the_days_they_rebuild(spark, sf0001, tmp_path, monkeypatch):
+    """The added rows are invented: repeated ones, and some without a day, a session, or an arrival time."""
+    raw = read_packets(spark, sf0001, "car_telemetry").where("month = 9")
+    few = raw.where("frameIdentifier % 5 = 0")
+    odd = [few, few.withColumn("day", F.lit(None).cast("int")), few.withColumn("day", F.lit(31)), few.withColumn("ingestTime", F.lit(None).cast("timestamp_ntz"))]
+    odd += [few.withColumns({"speed": F.lit(None).cast("int"), "ingestTime": F.lit(f"{day} 00:00:00").cast("timestamp_ntz")}) for day in ("2024-09-27", "2024-09-29", "9999-12-31")]
+    for rows in odd:
+        raw = raw.unionByName(rows)
+    raw.write.parquet(str(tmp_path / "car_telemetry.parquet"))
+    first, last, opened = dt.date(2024, 9, 24), dt.date(2024, 9, 29), []
+
+    def noted(df, target, sort_within=()):
+        by_day = re.findall(r"PartitionFilters: \[[^\]]*day", df._jdf.queryExecution().executedPlan().toString())
+        opened.append(len(by_day) == 1 and not any("car_telemetry.parquet" in file for file in df.inputFiles()))
+        replace_days(df, target, sort_within)
+
+    with monkeypatch.context() as patched:
+        patched.setattr("paddock.plans.reloads.replace_days", noted)
+        got = reload_late_days(spark, str(tmp_path), first, last)
+    assert len(opened) > 2 and all(opened)
+    rows = read_packets(spark, str(tmp_path), "car_telemetry").where(F.col("ingestTime") < F.lit("2024-09-29").cast("timestamp_ntz"))
+    want = load_days(spark, TELEMETRY, "", dt.date(2024, 9, 19), dt.date(2024, 9, 28), {"car_telemetry": rows})
+    assert got.count() > 0 and got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
 @pytest.mark.parametrize("catalog", [False, True])
 def test_readers_never_see_a_day_before_the_earlier_ones(spark, sf0001, tmp_path, monkeypatch, catalog):
     target = Target(table="ordered_laps") if catalog else Target(path=str(tmp_path / "laps"))
