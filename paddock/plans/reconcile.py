@@ -5,21 +5,31 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.dates import event_date
 from paddock.plans.compaction import ALL_COMPACTIONS, DEFAULT_AS_OF, DEFAULT_START, Compaction, load_days
+from paddock.schemas import DATE_COLS
 from paddock.session import join_path, new_run_dir
 from paddock.sinks.tables import Target, read_committed, without_erased
 
 
-def row_differences(expected: DataFrame, stored: DataFrame, parts: tuple[str, ...]) -> DataFrame:
+def _any_of(column: str, values: set) -> Column:
+    """Rows whose ``column`` holds one of ``values``, which may include None; a plain test that reaches the scan."""
+    known = F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else known
+
+
+def row_differences(expected: DataFrame, stored: DataFrame, parts: tuple[str, ...], bounded: tuple[str, ...] = ()) -> DataFrame:
     """Whole rows that ``stored`` lost or added, as multisets: the columns, ``change`` and the number of such ``rows``.
 
     Both sides are first summed up per value of ``parts``: the number of rows
     and a sum of their hashes, which does not depend on their order. Only parts
     whose sums differ are compared row by row. NULL equals NULL, NaN equals NaN.
+    These parts are found and kept first, so that the rows of all others are dropped
+    before any shuffle. ``bounded`` names columns of ``parts`` with few values, such
+    as the date parts; files and folders without the values in question aren't read again.
     """
     columns = expected.columns
     missing = F.concat(*(F.col(c).isNull().cast("string") for c in columns))  # the hash skips NULLs
@@ -30,6 +40,13 @@ def row_differences(expected: DataFrame, stored: DataFrame, parts: tuple[str, ..
 
     totals = sums(expected, 1).unionByName(sums(stored, -1)).groupBy(*parts).agg(F.sum("rows").alias("rows"), F.sum("digest").alias("digest"))
     suspect = totals.where("rows <> 0 OR digest <> 0").select(*(F.col(c).alias(f"_{c}") for c in parts))
+    kept = new_run_dir(expected.sparkSession, "differing-parts")
+    suspect.write.parquet(kept)
+    suspect = expected.sparkSession.read.schema(suspect.schema).parquet(kept)
+    if bounded:
+        found = suspect.select(*(f"_{c}" for c in bounded)).distinct().collect()
+        near = reduce(lambda a, b: a & b, (_any_of(c, {r[f"_{c}"] for r in found}) for c in bounded))
+        expected, stored = expected.where(near), stored.where(near)
     same_part = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in parts))
     signed = [rows.select(*columns, F.lit(sign).alias("_sign")).join(suspect, same_part, "left_semi") for rows, sign in ((expected, -1), (stored, 1))]
     surplus = signed[0].unionByName(signed[1]).groupBy(*columns).agg(F.sum("_sign").alias("_surplus")).where("_surplus <> 0")
@@ -46,7 +63,7 @@ def reconcile(spark: SparkSession, spec: Compaction, source_dir: str, target: Ta
     expected = without_erased(load_days(spark, spec, source_dir, start, as_of - dt.timedelta(days=1)), target)
     stored = read_committed(spark, target)
     stored = expected.limit(0) if stored is None else stored.select(*expected.columns)
-    differences = row_differences(expected, stored, ("year", "month", "day", "sessionUID"))
+    differences = row_differences(expected, stored, (*DATE_COLS, "sessionUID"), DATE_COLS)
     differences.write.parquet(report)
     return spark.read.schema(differences.schema).parquet(report)
 

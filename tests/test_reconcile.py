@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from paddock.plans.compaction import CAR_SETUP, LAPS, run_all
 from paddock.plans.reconcile import reconcile_tables, row_differences
 from paddock.sinks.tables import Target
@@ -19,6 +21,21 @@ def test_multisets_with_nulls_nan_and_repeats(spark):
     )
 
 
+def test_only_rows_of_differing_days_are_shuffled(spark, tmp_path):
+    days = [(2024, 9, 1), (2024, 9, 2), (2024, 10, 2), (2024, 9, None), (None, None, None)]
+    rows = [(i, *day) for i in range(3) for day in days]
+    schema = "a int, year int, month int, day int"
+    spark.createDataFrame([*rows, (9, 2024, 9, None), (9, 2024, 9, 31)], schema).write.partitionBy("year", "month", "day").parquet(str(tmp_path / "stored"))
+    stored = spark.read.schema(schema).parquet(str(tmp_path / "stored")).select("a", "year", "month", "day")
+    date = ("year", "month", "day")
+    found = row_differences(spark.createDataFrame([*rows, (8, 2024, 9, 2)], schema), stored, date, date)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and re.search(r"PartitionFilters: \[[^\]]*day", plan)
+    assert {tuple(r) for r in found.collect()} == {(9, 2024, 9, None, "added", 1), (9, 2024, 9, 31, "added", 1), (8, 2024, 9, 2, "lost", 1)}
+    same = row_differences(stored, stored, date, date)
+    assert same.collect() == []
+
+
 def test_undamaged_tables_give_no_rows_and_a_missing_one_all(spark, sf0001, tmp_path):
     targets = {spec.name: Target(path=str(tmp_path / spec.name)) for spec in (LAPS, CAR_SETUP)}
     run_all(spark, sf0001, targets, specs=(LAPS, CAR_SETUP))
